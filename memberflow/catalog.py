@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from memberflow.plans import contacts, renewals
+from memberflow.plans import chapters, contacts, renewals
 
 JOBS = {
     "postal_renewal_segments": renewals.postal_renewal_segments,
@@ -24,4 +24,24 @@ JOBS = {
     "organization_contact": contacts.organization_contact,
     "employee_address_fallback": contacts.employee_address_fallback,
     "address_blocks": contacts.address_blocks,
+    "chapter_directory": chapters.chapter_directory,
+    "chapter_directory_violations": chapters.chapter_directory_violations,
+    "chapter_members": chapters.chapter_members,
+    "territory_addresses": chapters.territory_addresses,
+    "chapter_cohort": chapters.chapter_cohort,
+    "region_by_postal_prefix": chapters.region_by_postal_prefix,
+    "chapter_list_distribution": chapters.chapter_list_distribution,
+    "territory_membership_stats": chapters.territory_membership_stats,
+    "chapter_onboarding_preview": chapters.chapter_onboarding_preview,
+    "duplicate_memberships": chapters.duplicate_memberships,
+    "cancel_duplicate_memberships": chapters.cancel_duplicate_memberships,
+    "consolidate_membership_dates": chapters.consolidate_membership_dates,
+    "register_chapter_option": chapters.register_chapter_option,
+    "backfill_import_source": chapters.backfill_import_source,
+    "tag_source_contacts": chapters.tag_source_contacts,
+    "rename_chapter_labels": chapters.rename_chapter_labels,
+    "chapter_list_codes": chapters.chapter_list_codes,
+    "option_value_upsert": chapters.option_value_upsert,
+    "member_chapter_attribution": chapters.member_chapter_attribution,
+    "patrol_attribution": chapters.patrol_attribution,
 }
