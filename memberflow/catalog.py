@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from memberflow.plans import chapters, contacts, renewals
+from memberflow.plans import chapters, contacts, fulfilment, renewals
 
 JOBS = {
     "postal_renewal_segments": renewals.postal_renewal_segments,
@@ -44,4 +44,19 @@ JOBS = {
     "option_value_upsert": chapters.option_value_upsert,
     "member_chapter_attribution": chapters.member_chapter_attribution,
     "patrol_attribution": chapters.patrol_attribution,
+    "inhouse_donation_queue": fulfilment.inhouse_donation_queue,
+    "vendor_donation_queue": fulfilment.vendor_donation_queue,
+    "inhouse_dues_queue": fulfilment.inhouse_dues_queue,
+    "patrol_dues_queue": fulfilment.patrol_dues_queue,
+    "vendor_dues_queue": fulfilment.vendor_dues_queue,
+    "fulfilment_templates": fulfilment.fulfilment_templates,
+    "donation_thankyou_letters": fulfilment.donation_thankyou_letters,
+    "thankyou_stamp": fulfilment.thankyou_stamp,
+    "membership_welcome_letters": fulfilment.membership_welcome_letters,
+    "membership_for_payment": fulfilment.membership_for_payment,
+    "contribution_detail": fulfilment.contribution_detail,
+    "short_type_labels": fulfilment.short_type_labels,
+    "payment_region_normalization": fulfilment.payment_region_normalization,
+    "gift_stock_report": fulfilment.gift_stock_report,
+    "amount_level_lists": fulfilment.amount_level_lists,
 }
