@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from memberflow.plans import chapters, contacts, fulfilment, renewals
+from memberflow.plans import audiences, chapters, contacts, dedupe, fulfilment, renewals, revenue
 
 JOBS = {
     "postal_renewal_segments": renewals.postal_renewal_segments,
@@ -59,4 +59,17 @@ JOBS = {
     "payment_region_normalization": fulfilment.payment_region_normalization,
     "gift_stock_report": fulfilment.gift_stock_report,
     "amount_level_lists": fulfilment.amount_level_lists,
+    "reassignable_contributions": revenue.reassignable_contributions,
+    "revenue_split": revenue.revenue_split,
+    "reassign_chapter_revenue": revenue.reassign_chapter_revenue,
+    "backfill_contribution_regions": revenue.backfill_contribution_regions,
+    "unassigned_revenue_by_region": revenue.unassigned_revenue_by_region,
+    "newsletter_audiences": audiences.newsletter_audiences,
+    "never_member_donors": audiences.never_member_donors,
+    "newsletter_mailing_list": audiences.newsletter_mailing_list,
+    "merge_pair_validation": dedupe.merge_pair_validation,
+    "merge_contact_map": dedupe.merge_contact_map,
+    "merge_duplicate_contacts": dedupe.merge_duplicate_contacts,
+    "move_emails": dedupe.move_emails,
+    "merge_memberships": dedupe.merge_memberships,
 }
