@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from memberflow.plans import audiences, chapters, contacts, dedupe, fulfilment, renewals, revenue
+from memberflow.plans import audiences, chapters, contacts, dedupe, fulfilment, mailings, renewals, revenue
 
 JOBS = {
     "postal_renewal_segments": renewals.postal_renewal_segments,
@@ -72,4 +72,11 @@ JOBS = {
     "merge_duplicate_contacts": dedupe.merge_duplicate_contacts,
     "move_emails": dedupe.move_emails,
     "merge_memberships": dedupe.merge_memberships,
+    "postal_renewal_list": mailings.postal_renewal_list,
+    "renewal_mailing_files": mailings.renewal_mailing_files,
+    "contribution_snapshot": mailings.contribution_snapshot,
+    "donation_vendor_feed": mailings.donation_vendor_feed,
+    "membership_vendor_feed": mailings.membership_vendor_feed,
+    "pending_thanks_stream": mailings.pending_thanks_stream,
+    "contribution_ingest_stream": mailings.contribution_ingest_stream,
 }
