@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from memberflow.plans import audiences, chapters, contacts, dedupe, fulfilment, mailings, renewals, revenue
+from memberflow.plans import (audiences, chapters, contacts, dedupe, fulfilment, mailings, maintenance, renewals,
+                              revenue)
 
 JOBS = {
     "postal_renewal_segments": renewals.postal_renewal_segments,
@@ -79,4 +80,9 @@ JOBS = {
     "membership_vendor_feed": mailings.membership_vendor_feed,
     "pending_thanks_stream": mailings.pending_thanks_stream,
     "contribution_ingest_stream": mailings.contribution_ingest_stream,
+    "onboard_chapter": maintenance.onboard_chapter,
+    "rename_chapter": maintenance.rename_chapter,
+    "group_size_report": maintenance.group_size_report,
+    "export_tables": maintenance.export_tables,
+    "import_tables": maintenance.import_tables,
 }

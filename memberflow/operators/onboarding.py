@@ -218,3 +218,86 @@ def apply_upsert(option_value: DataFrame, mapping: DataFrame) -> DataFrame:
         F.col("option_id").alias("id"), "option_group_id", "label", F.col("label").alias("value"),
         F.col("label").alias("name"), F.lit(0).cast("int").alias("weight"), F.lit(True).alias("is_active"))
     return option_value.unionByName(new)
+
+
+def tag_cohort(t: Tables, spec: ChapterSpec, cohort_ids: DataFrame) -> DataFrame:
+    """Next region and chapter list of the given cohort: placeholders cleared, chapter appended."""
+    c = t.contact.join(cohort_ids.select(F.col("contact_id").alias("id")), "id", "left_semi")
+    chap = F.lit(spec.label)
+    has = F.coalesce(F.array_contains(F.col("chapters"), chap), F.lit(False))
+    cleared = F.filter(F.coalesce(F.col("chapters"), F.array().cast("array<string>")),
+                       lambda x: ~x.isin(config.AT_LARGE, config.UNASSIGNED, ""))
+    chapters = F.when(has, F.col("chapters")).otherwise(F.concat(cleared, F.array(chap)))
+    region = F.when(has, F.col("region")).otherwise(F.lit(spec.region))
+    action = F.when(has, F.lit("unchanged")).otherwise(F.lit("tagged"))
+    return c.select(F.col("id").alias("contact_id"), region.alias("region"), chapters.alias("chapters"),
+                    action.alias("action"))
+
+
+def onboarding_run(t: Tables, spec: ChapterSpec, as_of: dt.date, active_since: dt.date) -> DataFrame:
+    """Counts of every onboarding step and membership statistics before and after it.
+
+    Steps: register the chapter option, backfill blank import sources, tag the cohort (id prefix and
+    territory), cancel duplicate memberships and consolidate the remaining ones' dates.
+    """
+    def count(df: DataFrame, step: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).cast("bigint").alias("value")).select(F.lit(step).alias("step"), "value")
+
+    def stats(tables: Tables, when: str) -> DataFrame:
+        s = territory_membership_stats(tables, spec, as_of, active_since)
+        return s.select(F.concat_ws("_", F.lit(when), F.col("rule"), F.lit("active")).alias("step"),
+                        F.col("active").cast("bigint").alias("value")).unionByName(
+            s.select(F.concat_ws("_", F.lit(when), F.col("rule"), F.lit("expired")).alias("step"),
+                     F.col("expired").cast("bigint").alias("value")))
+
+    added = register_option(t.option_value, spec.label).join(
+        t.option_value.select("id"), "id", "left_anti")
+    cohort = chapter_cohort(t, spec).select("contact_id")
+    tagged = tag_cohort(t, spec, cohort).filter(F.col("action") == "tagged")
+    cancelled = cancel_duplicates(t, spec)
+    after_cancel = apply_cancellations(t.membership, cancelled)
+    consolidated = consolidate_dates(t, spec, after_cancel)
+    fixed = consolidated.select(F.col("membership_id").alias("id"), F.col("join_date").alias("_j"),
+                                F.col("start_date").alias("_s"), F.col("end_date").alias("_e"),
+                                F.col("status_id").alias("_st"), F.col("is_override").alias("_o"))
+    repl = {"join_date": "_j", "start_date": "_s", "end_date": "_e", "status_id": "_st", "is_override": "_o"}
+    new_membership = after_cancel.join(fixed, "id", "left").select(
+        *[F.coalesce(F.col(repl[c]), F.col(c)).alias(c) if c in repl else F.col(c) for c in t.membership.columns])
+    after = t.with_table("membership", new_membership)
+    parts = [count(added, "options_added"), count(backfill_source(t, spec), "sources_backfilled"),
+             count(cohort, "cohort_contacts"), count(tagged, "contacts_tagged"),
+             count(cancelled, "memberships_cancelled"), count(consolidated, "memberships_consolidated"),
+             stats(t, "before"), stats(after, "after")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def rename_impact(t: Tables, old: str, new: str) -> DataFrame:
+    """Rows renamed exactly, plus rows that only mention the old label and stay as they are."""
+    renamed = rename_labels(t, old, new).withColumn("change", F.lit("renamed"))
+    needle = old.lower()
+    opt = t.option_value.filter((F.col("option_group_id") == config.GROUP_CHAPTER_LIST) & (F.col("label") != old)
+                                & F.lower(F.col("label")).contains(needle)).select(
+        F.lit("option_value").alias("table_name"), F.col("id").alias("row_id"), F.col("label").alias("chapter"),
+        F.lit(None).cast("array<string>").alias("chapters"))
+    cont = t.contact.filter(~F.array_contains(F.col("chapters"), F.lit(old))
+                            & F.exists("chapters", lambda x: F.lower(x).contains(needle))).select(
+        F.lit("contact").alias("table_name"), F.col("id").alias("row_id"), F.lit(None).cast("string").alias("chapter"),
+        "chapters")
+    pays = t.contribution.filter((F.col("chapter") != old) & F.lower(F.col("chapter")).contains(needle)).select(
+        "id", "chapter").distinct().select(F.lit("contribution").alias("table_name"), F.col("id").alias("row_id"),
+                                           "chapter", F.lit(None).cast("array<string>").alias("chapters"))
+    mentions = opt.unionByName(cont).unionByName(pays).withColumn("change", F.lit("mention_only"))
+    return renamed.unionByName(mentions)
+
+
+def group_sizes(t: Tables) -> DataFrame:
+    """Number of live contacts in every chapter mailing group; empty groups count 0."""
+    groups = t.option_value.filter(F.col("option_group_id") == config.GROUP_CHAPTER_LIST).select(
+        F.col("label").alias("group_name")).distinct()
+    members = t.contact.filter(~F.col("is_deleted")).select(
+        F.col("id").alias("contact_id"), F.explode(F.array_distinct("chapters")).alias("group_name"))
+    return groups.join(members, "group_name", "left").groupBy("group_name").agg(
+        F.count_distinct("contact_id").alias("contacts"))
