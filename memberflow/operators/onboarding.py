@@ -48,8 +48,9 @@ def membership_counts(t: Tables, cohort: DataFrame, active: Column) -> DataFrame
 
 
 def one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Side by side columns of two single-row aggregates (joined on a constant key)."""
-    return a.withColumn("_one", F.lit(1)).join(F.broadcast(b.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    """Side by side columns of two single-row aggregates: stacked, then folded into one row."""
+    cols = a.columns + [c for c in b.columns if c not in a.columns]
+    return a.unionByName(b, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in cols])
 
 
 def territory_membership_stats(t: Tables, spec: ChapterSpec, as_of: dt.date, active_since: dt.date) -> DataFrame:
