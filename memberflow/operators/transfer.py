@@ -24,10 +24,13 @@ EXPORT_SCHEMA = T.StructType([
 
 
 def portable_options(option_value: DataFrame) -> DataFrame:
-    """Active code-list rows with their own id dropped and the list kept as its natural key."""
-    return option_value.filter(F.col("is_active")).select(
-        F.col("option_group_id").alias("option_group"), "label", "value", "name", "weight").dropDuplicates(
-        ["option_group", "label"])
+    """Active code-list rows with their own id dropped and the list kept as its natural key.
+
+    A natural key repeated in the source is exported once, from its lowest-id row.
+    """
+    rows = option_value.filter(F.col("is_active")).groupBy("option_group_id", "label").agg(
+        F.min(F.struct("id", "value", "name", "weight")).alias("_r"))
+    return rows.select(F.col("option_group_id").alias("option_group"), "label", "_r.value", "_r.name", "_r.weight")
 
 
 def export_options(option_value: DataFrame, path: str) -> None:
