@@ -133,3 +133,68 @@ def merged_memberships(t: Tables, owners: DataFrame) -> DataFrame:
         F.when(F.col("id") == F.col("survivor_id"), F.col("last_end")).alias("end_date"),
         F.when(action == "payments_moved", F.col("survivor_id")).alias("payments_to"),
     ).filter(F.col("action") != "unchanged")
+
+
+def move_chapter_fields(contact: DataFrame, owners: DataFrame) -> DataFrame:
+    """Next contact version: a kept contact without chapter fields takes those of a contact merged
+    into it (the lowest such contact id); kept contacts that have chapter fields keep them."""
+    has_fields = F.col("chapters").isNotNull() | F.col("region").isNotNull()
+    donors = contact.filter(has_fields).join(owners, F.col("id") == owners.contact_id).groupBy("final_contact_id").agg(
+        F.min(F.struct(F.col("id"), F.col("region"), F.col("chapters"))).alias("_d"))
+    donors = donors.select(F.col("final_contact_id").alias("id"), F.col("_d.region").alias("_dr"),
+                           F.col("_d.chapters").alias("_dc"))
+    out = contact.join(donors, "id", "left")
+    take = ~has_fields & (F.col("_dc").isNotNull() | F.col("_dr").isNotNull())
+    return out.select(*[F.when(take, F.col("_dr")).otherwise(F.col("region")).alias("region") if c == "region"
+                        else F.when(take, F.col("_dc")).otherwise(F.col("chapters")).alias("chapters") if c == "chapters"
+                        else F.col(c) for c in contact.columns])
+
+
+def apply_merge(t: Tables, owners: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Next versions of every table a merge touches; row counts never change and no contact is removed.
+
+    Payments, both ends of relationships and membership owners follow the final-owner map; e-mails
+    move without their primary and billing flags; addresses stay where they are; chapter fields move
+    only to kept contacts without them; memberships of one type combine as :func:`merged_memberships`
+    describes, and bridge rows of merged-away memberships point at the survivor.
+    """
+    owners = merge_owner_map(t) if owners is None else owners
+    moved = owners.select(F.col("contact_id").alias("_c"), F.lit(True).alias("_moved"))
+    email = t.email.join(moved, t.email.contact_id == moved._c, "left").select(
+        *[F.when(F.col("_moved"), F.lit(False)).otherwise(F.col(c)).alias(c) if c in ("is_primary", "is_billing")
+          else F.col(c) for c in t.email.columns])
+    email = repoint(email, "contact_id", owners)
+    relationship = repoint(repoint(t.relationship, "contact_id_a", owners), "contact_id_b", owners)
+    plan = merged_memberships(t, owners)
+    survivors = plan.filter(F.col("action") == "survivor").select(
+        F.col("membership_id").alias("id"), F.col("join_date").alias("_j"), F.col("start_date").alias("_s"),
+        F.col("end_date").alias("_e"), F.lit(True).alias("_surv"))
+    moved_alone = plan.filter(F.col("action") == "moved").select(
+        F.col("membership_id").alias("id"), F.col("new_contact_id").alias("_to"))
+    envelope = {"join_date": "_j", "start_date": "_s", "end_date": "_e"}
+
+    def merged(c: str):
+        if c == "contact_id":
+            return F.coalesce(F.col("_to"), F.col(c)).alias(c)
+        if c in envelope:
+            return F.when(F.col("_surv"), F.col(envelope[c])).otherwise(F.col(c)).alias(c)
+        if c == "status_id":
+            return F.when(F.col("_surv"), F.lit(None).cast("int")).otherwise(F.col(c)).alias(c)
+        return F.col(c)
+
+    membership = t.membership.join(survivors, "id", "left").join(moved_alone, "id", "left").select(
+        *[merged(c) for c in t.membership.columns])
+    to_survivor = plan.filter(F.col("action") == "payments_moved").select(
+        F.col("membership_id").alias("_from"), F.col("payments_to").alias("_to"))
+    bridge = t.membership_payment.join(to_survivor, F.col("membership_id") == F.col("_from"), "left").select(
+        F.coalesce(F.col("_to"), F.col("membership_id")).alias("membership_id"), "contribution_id")
+    return {
+        "contribution": repoint(t.contribution, "contact_id", owners),
+        "email": email,
+        "relationship": relationship,
+        "membership": membership,
+        "membership_payment": bridge,
+        "contact": move_chapter_fields(t.contact, owners),
+        "address": t.address,
+        "rejected_pairs": validate_pairs(t).filter(F.col("status") != "ok"),
+    }

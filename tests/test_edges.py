@@ -229,3 +229,33 @@ def test_donation_batch_order_and_stamp(spark, segment):
     batch = {r.contribution_id for r in rows}
     rerun = {r.contribution_id for r in fu.inhouse_donation_queue(t.with_table("contribution", stamped), segment).collect()}
     assert not (batch & rerun)
+
+
+def test_apply_merge_keeps_row_counts_and_moves_children(spark):
+    contacts = [{"id": 1, "chapters": None}, {"id": 2, "chapters": ["Alder"], "region": "MIDWEST"},
+                {"id": 3, "chapters": ["Birch"], "region": "X"}, {"id": 4}]
+    reqs = [{"seq": 10, "pair": "2:3"}, {"seq": 20, "pair": "1:2"}, {"seq": 30, "pair": "4:4"}]
+    pays = [{"id": 1, "contact_id": 3}, {"id": 2, "contact_id": 2}, {"id": 3, "contact_id": 4}]
+    mails = [{"id": 1, "contact_id": 3, "email": "c@example.org"}, {"id": 2, "contact_id": 1, "email": "a@example.org"}]
+    rels = [{"id": 1, "contact_id_a": 3, "contact_id_b": 2}]
+    mem = [{"id": 1, "contact_id": 1, "end_date": D(2013, 1, 1), "join_date": D(2010, 1, 1)},
+           {"id": 2, "contact_id": 3, "end_date": D(2014, 1, 1), "join_date": D(2009, 1, 1)},
+           {"id": 3, "contact_id": 2, "membership_type_id": 5, "end_date": D(2013, 6, 1)}]
+    bridge = [{"membership_id": 2, "contribution_id": 1}]
+    addr = [{"id": 1, "contact_id": 3}]
+    t = Tables(spark, write_tables(spark, contact=contacts, merge_request=reqs, contribution=pays, email=mails,
+                                   relationship=rels, membership=mem, membership_payment=bridge, address=addr))
+    out = mg.apply_merge(t)
+    for name in ("contribution", "email", "relationship", "membership", "membership_payment", "contact", "address"):
+        assert out[name].count() == getattr(t, name).count()
+    assert {r.id: r.contact_id for r in out["contribution"].collect()} == {1: 1, 2: 1, 3: 4}
+    assert {(r.contact_id, r.is_primary) for r in out["email"].collect()} == {(1, False), (1, True)}
+    assert [(r.contact_id_a, r.contact_id_b) for r in out["relationship"].collect()] == [(1, 1)]
+    m = {r.id: r for r in out["membership"].collect()}
+    assert m[1].contact_id == 1 and m[1].status_id is None and m[1].end_date == D(2014, 1, 1)
+    assert m[1].join_date == D(2009, 1, 1) and m[2].contact_id == 3 and m[3].contact_id == 1
+    assert [(r.membership_id, r.contribution_id) for r in out["membership_payment"].collect()] == [(1, 1)]
+    c = {r.id: r for r in out["contact"].collect()}
+    assert list(c[1].chapters) == ["Alder"] and c[1].region == "MIDWEST" and list(c[3].chapters) == ["Birch"]
+    assert [r.seq for r in out["rejected_pairs"].collect()] == [30]
+    assert out["address"].first().contact_id == 3

@@ -104,3 +104,28 @@ def test_territory_layouts(spark):
             fh.write(text)
     got = {name: sorted(r.zip for r in read_territory(spark, f"{base}/{name}", name).collect()) for name in layouts}
     assert got == {"chapter": ["02045", "80302"], "map": ["80302", "98101"], "map_quoted": ["2139"]}
+
+
+def test_letters_print_in_seq_order(spark):
+    rows = [("a", s, f"<p>letter {s}</p>") for s in (3, 1, 2)] + [("c", 1, "<p>only</p>")]
+    df = spark.createDataFrame(rows, "segment string, seq int, html string").repartition(3)
+    path = os.path.join(tempfile.mkdtemp(prefix="letters-"), "batch")
+    files.write_letters(df, path)
+    part = next(os.path.join(dp, f) for dp, _, fs in os.walk(os.path.join(path, "segment=a")) for f in fs
+                if f.startswith("part-") and os.path.getsize(os.path.join(dp, f)) > 0)
+    lines = open(part).read().splitlines()
+    assert lines == [f'<section class="page"><p>letter {s}</p></section>' for s in (1, 2, 3)]
+
+
+def test_gift_report_and_audit_extract_files(spark):
+    from memberflow.plans import fulfilment
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    report = fulfilment.gift_stock_report(spark, tables)
+    base = tempfile.mkdtemp(prefix="report-")
+    files.write_report(report, f"{base}/stock", sep="\t")
+    back = spark.read.option("header", True).option("sep", "\t").csv(f"{base}/stock")
+    assert back.columns == report.columns and back.count() == report.count()
+    summary = spark.createDataFrame([("preview", 3)], "step string, value bigint")
+    files.append_run_summary(summary, f"{base}/runs")
+    files.append_run_summary(summary, f"{base}/runs")
+    assert spark.read.parquet(f"{base}/runs").count() == 2
