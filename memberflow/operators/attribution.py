@@ -1,6 +1,6 @@
 """Crediting members to regions and chapters.
 
-The directory is a small dimension (one row per chapter), so it is broadcast.  A contact's chapter
+The directory is a small dimension (one row per chapter), broadcast after a size check.  A contact's chapter
 list is exploded, matched against the directory and folded back per contact, which keeps the work
 linear in the total length of the lists.
 """
@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from memberflow import config
 from memberflow.operators.chapters import chapter_directory
 from memberflow.operators.memberships import last_payment_per_membership
-from memberflow.sources.tables import Tables
+from memberflow.sources.tables import Tables, broadcast_if_small
 
 
 def contact_directory_matches(t: Tables, directory: DataFrame) -> DataFrame:
-    """Per contact: how many distinct list elements are directory labels, and the smallest one."""
-    d = F.broadcast(directory.select(F.col("label").alias("_el"), F.col("region").alias("_dregion")))
+    """Per contact: how many distinct list elements are directory labels, and the smallest one.
+
+    ``directory`` should already carry its broadcast decision (see :func:`attribute_chapters`).
+    """
+    d = directory.select(F.col("label").alias("_el"), F.col("region").alias("_dregion"))
     elements = t.contact.select(F.col("id").alias("contact_id"),
                                 F.explode(F.array_distinct(F.array_remove("chapters", ""))).alias("_el"))
     matched = elements.join(d, "_el")
@@ -34,10 +37,11 @@ def attribute_chapters(t: Tables, memberships: DataFrame, directory: DataFrame |
     5. several of the contact's chapters are labels; 6. otherwise home region, unassigned.
     """
     directory = chapter_directory(t) if directory is None else directory
+    directory = broadcast_if_small(directory)
     pay = last_payment_per_membership(t).select(
         F.col("membership_id").alias("_mid"), F.col("region").alias("_pregion"), F.col("chapter").alias("_pchapter"))
-    d = F.broadcast(directory.select(F.col("label").alias("_pchapter"), F.col("region").alias("_pdir_region"),
-                               F.lit(True).alias("_pdir_matched")))
+    d = directory.select(F.col("label").alias("_pchapter"), F.col("region").alias("_pdir_region"),
+                         F.lit(True).alias("_pdir_matched"))
     contacts = t.contact.select(F.col("id").alias("contact_id"), F.col("region").alias("_cregion"),
                                 F.array_remove("chapters", "").alias("_list"))
     matches = contact_directory_matches(t, directory)
@@ -89,7 +93,7 @@ def patrol_attribution(t: Tables, memberships: DataFrame | None = None) -> DataF
         memberships = t.membership.filter(F.col("membership_type_id").isin(config.PATROLLER, config.AMBASSADOR)) \
             .select(F.col("id").alias("membership_id"), "contact_id")
     pay = last_payment_per_membership(t).select(F.col("membership_id").alias("_mid"), F.col("chapter").alias("_group"))
-    groups = F.broadcast(patrol_groups(t).withColumn("_is_group", F.lit(True)))
+    groups = broadcast_if_small(patrol_groups(t).withColumn("_is_group", F.lit(True)))
     m = memberships.join(pay, memberships.membership_id == pay._mid, "left").join(groups, "_group", "left")
     return m.select("membership_id", "contact_id", F.lit(config.HOME_REGION).alias("region"),
                     F.when(F.col("_is_group"), F.col("_group")).otherwise(F.lit(config.NO_GROUP)).alias("patrol_group"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from memberflow import config
 from memberflow.config import ChapterSpec
 from memberflow.functions.text import blank, chapter_label, zip_number
-from memberflow.sources.tables import Tables, options
+from memberflow.sources.tables import Tables, broadcast_if_small, options
 
 
 class DirectoryError(RuntimeError):
@@ -142,7 +142,7 @@ def region_by_postal_prefix(t: Tables, max_prefix_len: int | None = None) -> Dat
     lengths = F.sequence(F.lit(1), F.least(longest, F.lit(max(int(max_prefix_len), 1))))
     expanded = prim.select("address_id", "contact_id", "postal_code",
                            F.explode(F.transform(lengths, lambda n: F.substring(F.col("_code"), 1, n))).alias("prefix"))
-    matched = expanded.join(F.broadcast(prefixes), "prefix")
+    matched = expanded.join(broadcast_if_small(prefixes), "prefix")
     return matched.groupBy("address_id", "contact_id", "postal_code").agg(
         F.min(F.struct("region_id", "region")).alias("b")).select(
         "address_id", "contact_id", "postal_code", F.col("b.region_id").alias("region_id"),

@@ -100,3 +100,18 @@ def distinct_payments(contribution: DataFrame) -> DataFrame:
 def options(option_value: DataFrame, group: int) -> DataFrame:
     """Rows of one code list; code lists are small fixed catalogues."""
     return F.broadcast(option_value.filter(F.col("option_group_id") == group))
+
+
+# Largest dimension (in rows) that a job broadcasts on its own initiative.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast a dimension derived from a growing table only after checking its size.
+
+    The check counts at most ``max_rows + 1`` rows; a larger side is left to the planner, which then
+    shuffles both sides (or converts at run time when adaptive execution sees it is small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
