@@ -3,7 +3,8 @@
 Pairs apply one after another: applying ``keep:drop`` hands everything currently owned by ``drop``
 to ``keep``.  So a contact's records follow a chain of pairs: the first pair that drops the contact,
 then the first later pair that drops that pair's keeper, and so on.  Each pair's successor is found
-with a running minimum over the pairs that touch one contact, and chains are resolved by pointer
+with a running minimum over the pairs that touch one contact, split into seq ranges so that a
+contact in a large share of the pairs is spread over many tasks, and chains are resolved by pointer
 jumping (each round halves every remaining chain), so the work is set-based and the number of
 rounds is logarithmic in the longest chain.  No contact row is ever deleted.
 """
@@ -43,21 +44,41 @@ def validate_pairs(t: Tables) -> DataFrame:
     return out.select("seq", "keep_id", "drop_id", status.alias("status"))
 
 
-def _successors(pairs: DataFrame) -> DataFrame:
-    """For each pair, the seq of the first later pair that drops this pair's keeper."""
+def _successors(pairs: DataFrame, blocks: int = 1024) -> DataFrame:
+    """For each pair, the seq of the first later pair that drops this pair's keeper.
+
+    The answer is a running minimum over the pairs that touch the keeper, taken from the latest seq
+    backwards.  One contact may take part in a large share of all pairs, so the running minimum is
+    split into at most ``blocks`` seq ranges: inside a (contact, range) cell the window holds only
+    that cell's rows, and the carry from later ranges is a second running minimum over one summary
+    row per cell.  No task ever holds all pairs of one contact.
+    """
     as_query = pairs.select(F.col("keep_id").alias("_key"), "seq", F.lit(None).cast("bigint").alias("_target"))
     as_target = pairs.select(F.col("drop_id").alias("_key"), "seq", F.col("seq").alias("_target"))
-    w = Window.partitionBy("_key").orderBy(F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = as_query.unionByName(as_target).withColumn("_next", F.min("_target").over(w))
-    return ranked.filter(F.col("_target").isNull()).select("seq", "_next")
-
-
-def merge_owner_map(t: Tables, spark: SparkSession | None = None, max_rounds: int = 64) -> DataFrame:
+    lo, hi = pairs.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None:
+        return pairs.select("seq", F.lit(None).cast("bigint").alias("_next"))
+    width = max(1, -(-(hi - lo + 1) // blocks))
+    rows = as_query.unionByName(as_target).withColumn(
+        "_block", F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    inside = Window.partitionBy("_key", "_block").orderBy(F.col("seq").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    ranked = rows.withColumn("_in", F.min("_target").over(inside)).filter(F.col("_target").isNull())
+    cells = rows.groupBy("_key", "_block").agg(F.min("_target").alias("_cell_min"))
+    across = Window.partitionBy("_key").orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = cells.select("_key", "_block", F.min("_cell_min").over(across).alias("_later"))
+    return ranked.join(later, ["_key", "_block"]).select(
+        "seq", F.coalesce(F.col("_in"), F.col("_later")).alias("_next"))
+
+
+def merge_owner_map(t: Tables, spark: SparkSession | None = None, max_rounds: int = 64,
+                    blocks: int = 1024) -> DataFrame:
     """Final owner of every contact whose records move, after all valid pairs in order."""
     spark = spark or t.spark
     checkpoint_root(spark)
-    pairs = validate_pairs(t).filter(F.col("status") == "ok").select("seq", "keep_id", "drop_id")
-    nodes = pairs.join(_successors(pairs), "seq").select(
+    # The valid pairs feed four plans; writing them once keeps the contact lookups from re-running.
+    pairs = validate_pairs(t).filter(F.col("status") == "ok").select("seq", "keep_id", "drop_id").checkpoint()
+    nodes = pairs.join(_successors(pairs, blocks), "seq").select(
         "seq", F.col("_next").alias("ptr"), F.when(F.col("_next").isNull(), F.col("keep_id")).alias("final"))
     nodes = nodes.checkpoint()
     for _ in range(max_rounds):

@@ -153,6 +153,19 @@ def test_merge_map_equals_pair_by_pair_model(spark):
         assert got == _simulate(valid, range(1, 9))
 
 
+def test_merge_map_with_hot_keeper_split_into_blocks(spark):
+    rnd = random.Random(11)
+    pairs = []
+    for _ in range(40):
+        pairs.append((1, rnd.randint(2, 9)) if rnd.random() < 0.6 else (rnd.randint(1, 9), 1))
+    valid = [(k, d) for k, d in pairs if k != d]
+    expected = _simulate(valid, range(1, 10))
+    for blocks in (1, 3, 7, 1024):
+        t = _merge_tables(spark, pairs, 9)
+        got = {r.contact_id: r.final_contact_id for r in mg.merge_owner_map(t, blocks=blocks).collect()}
+        assert got == expected
+
+
 def test_merge_pair_validation(spark):
     contacts = [{"id": 1}, {"id": 2}, {"id": 3, "contact_type": "Organization"}]
     reqs = [{"seq": 1, "pair": "1:1"}, {"seq": 2, "pair": "1:x"}, {"seq": 3, "pair": "1:99"}, {"seq": 4, "pair": "1:3"},
