@@ -46,8 +46,14 @@ def directory_violations(t: Tables, directory: DataFrame | None = None) -> DataF
     return found.unionByName(empty)
 
 
+def directory_of(t: Tables) -> DataFrame:
+    """The chapter directory of a table set, written once and broadcast after a size check."""
+    return t.derived("chapter_directory", lambda: chapter_directory(t))
+
+
 def require_valid_directory(t: Tables, directory: DataFrame | None = None) -> None:
     """Stop when the directory has any violation (a tiny action on a tiny result)."""
+    directory = directory_of(t) if directory is None else directory
     bad = directory_violations(t, directory).limit(5).collect()
     if bad:
         raise DirectoryError("chapter directory is not usable: " + "; ".join(f"{r.label}: {r.reason}" for r in bad))

@@ -65,18 +65,15 @@ def postal_renewal_list(t: Tables, as_of: dt.date) -> DataFrame:
     mail = ct.primary_email(t.email).select("contact_id", "email")
     labels = options(t.option_value, config.GROUP_MEMBERSHIP_TYPE).select(
         F.col("value").alias("_tv"), F.col("label").alias("membership_name"))
-    level = ms.last_payment_per_membership(t).select("membership_id", "amount_level")
+    level = ms.last_payment_per_membership(t).select(
+        "membership_id", "amount_level", F.col("region").alias("_pay_region"), F.col("chapter").alias("_pay_chapter"))
     amount = ms.latest_membership_payment(t).select("contact_id", "membership_type_id", F.col("amount").alias("total_amount"))
-    members = seg.select("membership_id", "contact_id")
-    credit = at.attribute_chapters(t, members).select("membership_id", "region", "chapter", "chapter_from")
-    patrol = at.patrol_attribution(t, members).select(
-        "membership_id", F.col("region").alias("_pr"), F.col("patrol_group").alias("_pg"))
     out = (seg.join(addr, "contact_id").join(who, "contact_id", "left").join(mail, "contact_id", "left")
            .join(labels, F.col("membership_type_id").cast("string") == F.col("_tv"), "left")
-           .join(level, "membership_id", "left").join(amount, ["contact_id", "membership_type_id"], "left")
-           .join(credit.withColumnRenamed("region", "_cr").withColumnRenamed("chapter", "_cc")
-                 .withColumnRenamed("chapter_from", "_cf"), "membership_id", "left")
-           .join(patrol, "membership_id", "left"))
+           .join(level, "membership_id", "left").join(amount, ["contact_id", "membership_type_id"], "left"))
+    paid = ("_pay_region", "_pay_chapter")
+    out = at.with_chapter_credit(t, out, names=("_cr", "_cc", "_cf"), paid=paid)
+    out = at.with_patrol_credit(t, out, names=("_pr", "_pg"), paid=paid)
     t15 = F.col("membership_type_id").isin(*config.INDIVIDUAL_OR_FAMILY)
     t23 = F.col("membership_type_id").isin(config.PATROLLER, config.AMBASSADOR)
     region = F.when(t15, F.col("_cr")).when(t23, F.col("_pr")).otherwise(F.lit(config.HOME_REGION))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberflow import schemas
+from memberflow.session import checkpoint_root
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -84,10 +86,22 @@ class Tables:
     def merge_request(self) -> DataFrame:
         return self._t("merge_request")
 
+    def derived(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A small table derived from these tables (chapter directory, patrol groups), written once.
+
+        The first call materializes ``build()`` with :func:`small_dimension`; later calls for the
+        same key reuse it, so a job's checks, size test and joins all read one small copy instead of
+        re-deriving it from the large tables.
+        """
+        memo = self.__dict__.setdefault("_derived", {})
+        if key not in memo:
+            memo[key] = small_dimension(build())
+        return memo[key]
+
     def with_table(self, name: str, df: DataFrame) -> "Tables":
-        """A copy of this set with one table replaced by a new version."""
+        """A copy of this set with one table replaced by a new version (derived tables are rebuilt)."""
         other = Tables(self.spark, self.root)
-        other.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("spark", "root")})
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("spark", "root", "_derived")})
         other.__dict__[name] = df
         return other
 
@@ -115,3 +129,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def small_dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Write a derived dimension once to the shared checkpoint folder, then broadcast it if small.
+
+    The reliable checkpoint survives the loss of executors and cuts the lineage back to the large
+    tables, so the size test and every later join read the small written copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return broadcast_if_small(df.checkpoint(eager=True), max_rows)
