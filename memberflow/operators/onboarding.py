@@ -15,6 +15,7 @@ from memberflow import config
 from memberflow.config import ChapterSpec
 from memberflow.operators.chapters import chapter_cohort, territory_addresses
 from memberflow.operators.ids import max_id, number_rows
+from memberflow.session import checkpoint_root
 from memberflow.sources.tables import Tables, options
 
 
@@ -53,13 +54,24 @@ def one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in cols])
 
 
-def territory_membership_stats(t: Tables, spec: ChapterSpec, as_of: dt.date, active_since: dt.date) -> DataFrame:
-    """Cohort size and active/expired memberships under both definitions of active."""
-    cohort = chapter_cohort(t, spec).select("contact_id")
-    by_status = membership_counts(t, cohort, F.col("status_id").isin(*config.ACTIVE_STATUSES)) \
-        .withColumn("rule", F.lit("status"))
-    by_end = membership_counts(t, cohort, F.col("end_date") >= F.lit(active_since)).withColumn("rule", F.lit("end_date"))
-    return by_status.unionByName(by_end).select("rule", "contacts", "active", "expired")
+def territory_membership_stats(t: Tables, spec: ChapterSpec, as_of: dt.date, active_since: dt.date,
+                               cohort: DataFrame | None = None) -> DataFrame:
+    """Cohort size and active/expired memberships under both definitions of active.
+
+    Both definitions are counted in one pass over the cohort's memberships; ``cohort`` may be given
+    when the caller has already derived it.
+    """
+    cohort = chapter_cohort(t, spec).select("contact_id") if cohort is None else cohort.select("contact_id")
+    contacts = cohort.agg(F.count(F.lit(1)).alias("contacts"))
+    m = t.membership.filter(F.col("membership_type_id").isin(*config.INDIVIDUAL_OR_FAMILY)) \
+        .join(cohort, "contact_id", "left_semi")
+    counts = m.agg(F.count_if(F.col("status_id").isin(*config.ACTIVE_STATUSES)).alias("_by_status"),
+                   F.count_if(F.col("end_date") >= F.lit(active_since)).alias("_by_end"),
+                   F.count_if(F.col("status_id") == config.EXPIRED_STATUS).alias("expired"))
+    both = one_row_join(contacts, counts)
+    rules = F.array(F.struct(F.lit("status").alias("rule"), F.col("_by_status").alias("active")),
+                    F.struct(F.lit("end_date").alias("rule"), F.col("_by_end").alias("active")))
+    return both.select("contacts", "expired", F.inline(rules)).select("rule", "contacts", "active", "expired")
 
 
 def chapter_list_distribution(t: Tables, cohort: DataFrame) -> DataFrame:
@@ -245,19 +257,22 @@ def onboarding_run(t: Tables, spec: ChapterSpec, as_of: dt.date, active_since: d
         return df.agg(F.count(F.lit(1)).cast("bigint").alias("value")).select(F.lit(step).alias("step"), "value")
 
     def stats(tables: Tables, when: str) -> DataFrame:
-        s = territory_membership_stats(tables, spec, as_of, active_since)
+        s = territory_membership_stats(tables, spec, as_of, active_since, cohort)
         return s.select(F.concat_ws("_", F.lit(when), F.col("rule"), F.lit("active")).alias("step"),
                         F.col("active").cast("bigint").alias("value")).unionByName(
             s.select(F.concat_ws("_", F.lit(when), F.col("rule"), F.lit("expired")).alias("step"),
                      F.col("expired").cast("bigint").alias("value")))
 
+    # The cohort and the changed membership rows feed several counts and the statistics after the
+    # change; each is written once to the shared checkpoint folder and read back from there.
+    checkpoint_root(t.spark)
     added = register_option(t.option_value, spec.label).join(
         t.option_value.select("id"), "id", "left_anti")
-    cohort = chapter_cohort(t, spec).select("contact_id")
+    cohort = chapter_cohort(t, spec).select("contact_id").checkpoint()
     tagged = tag_cohort(t, spec, cohort).filter(F.col("action") == "tagged")
-    cancelled = cancel_duplicates(t, spec)
+    cancelled = cancel_duplicates(t, spec).checkpoint()
     after_cancel = apply_cancellations(t.membership, cancelled)
-    consolidated = consolidate_dates(t, spec, after_cancel)
+    consolidated = consolidate_dates(t, spec, after_cancel).checkpoint()
     fixed = consolidated.select(F.col("membership_id").alias("id"), F.col("join_date").alias("_j"),
                                 F.col("start_date").alias("_s"), F.col("end_date").alias("_e"),
                                 F.col("status_id").alias("_st"), F.col("is_override").alias("_o"))

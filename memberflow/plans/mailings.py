@@ -12,7 +12,7 @@ from memberflow import config
 from memberflow.operators import chapters as ch
 from memberflow.operators import mailings as ml
 from memberflow.operators import renewals as rn
-from memberflow.session import work_dir
+from memberflow.session import checkpoint_root, work_dir
 from memberflow.sinks import files
 from memberflow.sources.tables import Tables
 from memberflow.streaming import payments
@@ -42,7 +42,9 @@ def renewal_mailing_files(spark: SparkSession, tables_dir: str, as_of: dt.date =
                           out_dir: str | None = None) -> DataFrame:
     """Write one quoted CSV per postal segment, read it back and compare with what was written."""
     t = Tables(spark, tables_dir)
-    rows = renewal_selection(t, as_of)
+    # The selection is written to the files and then compared with them, so it is derived once.
+    checkpoint_root(spark)
+    rows = renewal_selection(t, as_of).checkpoint()
     windows = rn.postal_windows(as_of)
     titles = spark.createDataFrame(
         [(s, f"Membership renewals, segment {s}: end dates {lo} to {hi - dt.timedelta(days=1)}") for s, lo, hi in windows],
