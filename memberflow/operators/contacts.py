@@ -78,16 +78,28 @@ def emailable_contacts(t: Tables) -> DataFrame:
     )
 
 
+def restrict_to(df: DataFrame, column: str, only: DataFrame | None) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is one of the ``contact_id`` values of ``only`` (all when None).
+
+    Lookups made for a mailing run only the contacts being mailed; the semi join comes first so the
+    lookups' own joins and aggregates never touch the rest of a large contact table.
+    """
+    if only is None:
+        return df
+    keys = only.select(F.col("contact_id").alias("_only_id")).distinct()
+    return df.join(keys, df[column] == keys["_only_id"], "left_semi")
+
+
 def organization_contact(t: Tables, today: dt.date, default_first_name: str = config.DEFAULT_GREETING,
-                         skip_deleted: bool = True) -> DataFrame:
+                         skip_deleted: bool = True, only: DataFrame | None = None) -> DataFrame:
     """The person to address for every organisation: primary contact, else employee, else a greeting.
 
     Relationships count when active and open (no end date, or ending today or later).  Among primary
     contacts (type 17) the lowest person id wins and no e-mail is given; otherwise among employees
     (type 4) whose person exists and is not deleted, the lowest person id wins, with that person's
-    primary e-mail.
+    primary e-mail.  ``only`` limits the answer to the organisations among its ``contact_id`` values.
     """
-    rel = t.relationship.filter(
+    rel = restrict_to(t.relationship, "contact_id_b", only).filter(
         F.col("is_active") & (F.col("end_date").isNull() | (F.col("end_date") >= F.lit(today)))
         & F.col("relationship_type_id").isin(config.REL_PRIMARY_CONTACT, config.REL_EMPLOYEE)
     )
@@ -102,7 +114,8 @@ def organization_contact(t: Tables, today: dt.date, default_first_name: str = co
         F.min(F.struct(F.when(is_primary_rel, 0).otherwise(1).alias("prio"), F.col("contact_id_a").alias("pid"),
                        F.col("_fn").alias("fn"), F.col("_ln").alias("ln"))).alias("ch"))
     mail = primary_email(t.email).select(F.col("contact_id").alias("_pid"), F.col("email").alias("_pe"))
-    orgs = t.contact.filter(F.col("contact_type") == "Organization").select(F.col("id").alias("organization_id"))
+    orgs = restrict_to(t.contact, "id", only).filter(F.col("contact_type") == "Organization") \
+        .select(F.col("id").alias("organization_id"))
     out = (orgs.join(choice, orgs.organization_id == choice.contact_id_b, "left")
            .join(mail, F.col("ch.pid") == mail._pid, "left"))
     via = F.when(F.col("ch.prio") == 0, F.lit("primary_contact")).when(F.col("ch.prio") == 1, F.lit("employee")) \
@@ -117,14 +130,19 @@ def organization_contact(t: Tables, today: dt.date, default_first_name: str = co
     )
 
 
-def employee_address_fallback(t: Tables) -> DataFrame:
+def employee_address_fallback(t: Tables, only: DataFrame | None = None) -> DataFrame:
     """For contacts with no usable street, the whole primary address of their highest-id employee
-    whose primary address has a state."""
+    whose primary address has a state.  ``only`` limits the answer to its ``contact_id`` values."""
     first_primary = primary_address(t.address)
-    needs = t.contact.select(F.col("id").alias("contact_id")).join(first_primary, "contact_id", "left") \
-        .filter(blank(F.col("street_address"))).select("contact_id")
+    contacts = restrict_to(t.contact, "id", only).select(F.col("id").alias("contact_id"))
+    own = first_primary if only is None else primary_address(restrict_to(t.address, "contact_id", only))
+    needs = contacts.join(own, "contact_id", "left").filter(blank(F.col("street_address"))).select("contact_id")
     employees = t.contact.filter(F.col("employer_id").isNotNull()).select(
         F.col("id").alias("employee_id"), F.col("employer_id").alias("contact_id"))
+    if only is not None:
+        employees = employees.join(needs, "contact_id", "left_semi")
+        donors_of = employees.select(F.col("employee_id").alias("contact_id"))
+        first_primary = primary_address(restrict_to(t.address, "contact_id", donors_of))
     donor_addr = first_primary.filter(F.col("state_province").isNotNull()) \
         .withColumnRenamed("contact_id", "employee_id")
     donors = employees.join(donor_addr, "employee_id")

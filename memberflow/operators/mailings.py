@@ -26,14 +26,17 @@ ADDR = ["first_name", "last_name", "organization_name", "street_address", "suppl
         "state_province", "postal_code", "postal_code_suffix"]
 
 
-def addressees(t: Tables, today: dt.date) -> DataFrame:
+def addressees(t: Tables, today: dt.date, only: DataFrame | None = None) -> DataFrame:
     """Name to print per contact: people keep their own name with their employer as organisation;
-    organisations print their display name, addressed to the person chosen for them."""
-    org = ct.organization_contact(t, today).select(
+    organisations print their display name, addressed to the person chosen for them.
+
+    ``only`` (a frame with ``contact_id``) limits the work to the contacts being mailed.
+    """
+    org = ct.organization_contact(t, today, only=only).select(
         F.col("organization_id").alias("contact_id"), F.col("first_name").alias("_ofn"),
         F.col("last_name").alias("_oln"), F.col("email").alias("_oemail"))
     employer = t.contact.select(F.col("id").alias("employer_id"), F.col("organization_name").alias("_employer"))
-    c = t.contact.select(F.col("id").alias("contact_id"), "contact_type", "first_name", "last_name",
+    c = ct.restrict_to(t.contact, "id", only).select(F.col("id").alias("contact_id"), "contact_type", "first_name", "last_name",
                          "display_name", "employer_id").join(employer, "employer_id", "left").join(org, "contact_id", "left")
     is_org = F.col("contact_type") == "Organization"
     return c.select(
@@ -44,11 +47,14 @@ def addressees(t: Tables, today: dt.date) -> DataFrame:
         F.when(is_org, F.col("_oemail")).alias("org_email"))
 
 
-def mailing_address(t: Tables) -> DataFrame:
-    """Each contact's primary address, or an employee's whole address when its street is blank."""
-    own = ct.primary_address(t.address)
-    fallback = ct.employee_address_fallback(t).drop("employee_id")
-    contacts = t.contact.select(F.col("id").alias("contact_id"))
+def mailing_address(t: Tables, only: DataFrame | None = None) -> DataFrame:
+    """Each contact's primary address, or an employee's whole address when its street is blank.
+
+    ``only`` (a frame with ``contact_id``) limits the work to the contacts being mailed.
+    """
+    own = ct.primary_address(ct.restrict_to(t.address, "contact_id", only))
+    fallback = ct.employee_address_fallback(t, only).drop("employee_id")
+    contacts = ct.restrict_to(t.contact, "id", only).select(F.col("id").alias("contact_id"))
     joined = contacts.join(own, "contact_id", "left").join(
         fallback.select("contact_id", *[F.col(c).alias("_f_" + c) for c in fallback.columns if c != "contact_id"]),
         "contact_id", "left")
@@ -61,7 +67,7 @@ def postal_renewal_list(t: Tables, as_of: dt.date) -> DataFrame:
     """US postal renewal mailing list for all six segments with addressee, payment and credit."""
     seg = rn.postal_renewal_segments(t, as_of)
     addr = rn.us_street_address(t)
-    who = addressees(t, as_of)
+    who = addressees(t, as_of, seg)
     mail = ct.primary_email(t.email).select("contact_id", "email")
     labels = options(t.option_value, config.GROUP_MEMBERSHIP_TYPE).select(
         F.col("value").alias("_tv"), F.col("label").alias("membership_name"))
@@ -95,8 +101,8 @@ def _feed_rows(t: Tables, queue: DataFrame, today: dt.date) -> DataFrame:
     pay = distinct_payments(t.contribution.select("id", "source", "region", "chapter", "receive_date")).select(
         F.col("id").alias("contribution_id"), "source", F.col("region").alias("_region"),
         F.col("chapter").alias("_chapter"), F.col("receive_date").alias("_received"))
-    return (queue.join(pay, "contribution_id", "left").join(addressees(t, today), "contact_id", "left")
-            .join(mailing_address(t), "contact_id", "left")
+    return (queue.join(pay, "contribution_id", "left").join(addressees(t, today, queue), "contact_id", "left")
+            .join(mailing_address(t, queue), "contact_id", "left")
             .join(_country_labels(t), F.col("country_id").cast("string") == F.col("_cv"), "left")
             .join(gifts, "contribution_id", "left").join(prod, "product_id", "left"))
 

@@ -30,3 +30,22 @@ def test_plan_is_distributed(spark, name):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     if name not in BOUNDED_GLOBAL_WINDOWS:
         assert not re.search(r"Window \[.*\], \[\], \[", plan), "window without partition keys"
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_lookups_limited_to_mailed_contacts_match_full_lookups(spark, folder):
+    import datetime as dt
+
+    from memberflow.operators import fulfilment, mailings, renewals
+    from memberflow.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    today = dt.date(2013, 3, 31)
+    queues = [fulfilment.vendor_dues_queue(t).select("contact_id"),
+              renewals.postal_renewal_segments(t, today).select("contact_id")]
+    for queue in queues:
+        for full, limited in [(mailings.addressees(t, today), mailings.addressees(t, today, queue)),
+                              (mailings.mailing_address(t), mailings.mailing_address(t, queue))]:
+            expected = full.join(queue.distinct(), "contact_id", "left_semi")
+            assert limited.count() == expected.count()
+            assert limited.exceptAll(expected.select(*limited.columns)).isEmpty()
