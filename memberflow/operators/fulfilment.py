@@ -17,7 +17,8 @@ from memberflow import config
 from memberflow.functions.regions import normalize_region
 from memberflow.functions.text import (address_block, decode_list, encode_list, escape_html, short_type_label,
                                        vendor_label)
-from memberflow.operators.contacts import primary_address
+from memberflow.operators.contacts import primary_address, restrict_to
+from memberflow.session import checkpoint_root
 from memberflow.sources.tables import Tables, distinct_payments, options
 
 DONATION_BATCH = 300
@@ -141,10 +142,10 @@ def membership_title(type_id: Column, region: Column) -> Column:
             .when(type_id.isin(4, 7, 10), F.lit("Fulfillment: Club Membership")))
 
 
-def letter_recipients(t: Tables) -> DataFrame:
-    """Name and printable address block of every contact with a primary address."""
-    addr = primary_address(t.address)
-    c = t.contact.select(F.col("id").alias("contact_id"), "display_name", "first_name", "contact_type")
+def letter_recipients(t: Tables, only: DataFrame | None = None) -> DataFrame:
+    """Name and printable address block of every contact (or of the ``contact_id`` values of ``only``)."""
+    addr = primary_address(restrict_to(t.address, "contact_id", only))
+    c = restrict_to(t.contact, "id", only).select(F.col("id").alias("contact_id"), "display_name", "first_name", "contact_type")
     return c.join(addr, "contact_id", "left").select(
         "contact_id", F.coalesce(F.col("first_name"), F.col("display_name"), F.lit(config.DEFAULT_GREETING)).alias("_greet"),
         address_block(F.col("display_name"), F.col("street_address"), F.col("supplemental_address_1"), F.col("city"),
@@ -161,9 +162,14 @@ def render_letter(body: Column, greeting: Column, block: Column, receipt: Column
 
 
 def _numbered(df: DataFrame, order: list[Column], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order``, numbered 1.. (a distributed top-k, then a window over <= n rows)."""
+    """The first ``n`` rows in ``order``, numbered 1.. (a distributed top-k, then a window over <= n rows).
+
+    The batch is written once to the shared checkpoint folder: its lookups and the stamp that marks
+    it all read the same rows without selecting them again.
+    """
+    checkpoint_root(df.sparkSession)
     top = df.orderBy(*order).limit(n)
-    return top.withColumn("seq", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return top.withColumn("seq", F.row_number().over(Window.orderBy(*order)).cast("int")).checkpoint()
 
 
 def donation_letters(t: Tables, segment: str) -> DataFrame:
@@ -175,7 +181,7 @@ def donation_letters(t: Tables, segment: str) -> DataFrame:
     q = q.join(tpl, "template_title")
     batch = _numbered(q, [F.col("gift").asc(), F.col("total_amount").asc(), F.col("contribution_id").asc()],
                       DONATION_BATCH)
-    who = letter_recipients(t)
+    who = letter_recipients(t, batch)
     out = batch.join(who, "contact_id", "left")
     receipt = F.concat(F.lit("Received "), F.date_format("receive_date", "MM/dd/yyyy"), F.lit(": $"),
                        F.col("total_amount").cast("string"))
@@ -188,17 +194,21 @@ def membership_letters(t: Tables, segment: str) -> DataFrame:
     q = inhouse_dues_queue(t) if segment == "i" else patrol_dues_queue(t)
     q = _numbered(q.select("contribution_id", "contact_id", "receive_date", "total_amount"),
                   [F.col("receive_date").asc(), F.col("contribution_id").asc()], DUES_BATCH)
-    bridge = t.membership_payment.groupBy("contribution_id").agg(F.max("membership_id").alias("_mid"))
+    # Lookups are limited to the batch (at most a few hundred payments) before they aggregate.
+    ids = q.select("contribution_id")
+    bridge = t.membership_payment.join(ids, "contribution_id", "left_semi") \
+        .groupBy("contribution_id").agg(F.max("membership_id").alias("_mid"))
     m = t.membership.select(F.col("id").alias("_mid"), F.col("contact_id").alias("_mcontact"), "membership_type_id",
-                            "end_date")
-    regions = distinct_payments(t.contribution.select("id", "region")).select(
+                            "end_date").join(bridge.select("_mid"), "_mid", "left_semi")
+    payments = t.contribution.select("id", "region").join(ids.withColumnRenamed("contribution_id", "id"), "id", "left_semi")
+    regions = distinct_payments(payments).select(
         F.col("id").alias("contribution_id"), normalize_region(F.col("region")).alias("region"))
     out = q.join(bridge, "contribution_id", "left").join(m, "_mid", "left").join(regions, "contribution_id", "left")
     same = F.col("_mcontact") == F.col("contact_id")
     out = out.withColumn("membership_id", F.when(same, F.col("_mid"))) \
         .withColumn("template_title", F.when(same, membership_title(F.col("membership_type_id"), F.col("region"))))
     tpl = F.broadcast(fulfilment_templates(t).withColumnRenamed("msg_title", "template_title"))
-    out = out.join(tpl, "template_title", "left").join(letter_recipients(t), "contact_id", "left")
+    out = out.join(tpl, "template_title", "left").join(letter_recipients(t, q), "contact_id", "left")
     card = F.concat(F.lit("Member card: valid through "), F.coalesce(F.date_format("end_date", "MM/dd/yyyy"), F.lit("")))
     html = F.when(F.col("template_id").isNotNull(),
                   render_letter(F.col("msg_html"), F.col("_greet"), F.col("_block"), card))
