@@ -107,26 +107,50 @@ def _feed_rows(t: Tables, queue: DataFrame, today: dt.date) -> DataFrame:
             .join(gifts, "contribution_id", "left").join(prod, "product_id", "left"))
 
 
-def donation_vendor_feed(t: Tables, today: dt.date) -> DataFrame:
-    """Mail-house file of small annual gifts; region and chapter are passed through as stored."""
+def stamp_fed_payments(t: Tables, feed: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Next contribution version after a mail-house run: every fed payment is stamped as thanked.
+
+    The same stamp as a printed letter batch: payments already stamped keep their date, so a rerun of
+    the same feed changes nothing.
+    """
+    return fu.mark_thanked(distinct_payments(t.contribution), feed.select("contribution_id"), run_ts)
+
+
+def _stamped(rows: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
+    """Feed rows with the thank-you stamp the run sets on each payment (the queue holds unthanked ones)."""
+    if run_ts is None:
+        return rows
+    return rows.withColumn("thankyou_date", F.lit(run_ts).cast("timestamp_ntz"))
+
+
+def donation_vendor_feed(t: Tables, today: dt.date, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Mail-house file of small annual gifts; region and chapter are passed through as stored.
+
+    With ``run_ts`` each row also carries the thank-you stamp that :func:`stamp_fed_payments` sets.
+    """
     q = fu.vendor_donation_queue(t).select("contribution_id", "contact_id", "total_amount")
     types = fu.type_labels(t)
     rows = _feed_rows(t, q, today).join(
         distinct_payments(t.contribution.select("id", "contribution_type_id")).withColumnRenamed("id", "contribution_id"),
         "contribution_id", "left").join(types, F.col("contribution_type_id").cast("string") == F.col("_type_code"), "left")
-    return rows.select(*ADDR, "country", vendor_label(F.col("type_label")).alias("contribution_type"), "total_amount",
-                       "source", "product_name", "product_option", F.col("_received").alias("receive_date"),
-                       F.col("_region").alias("region"), F.col("_chapter").alias("chapter"), "contact_id",
-                       "address_id", "contribution_id")
+    return _stamped(rows.select(
+        *ADDR, "country", vendor_label(F.col("type_label")).alias("contribution_type"), "total_amount",
+        "source", "product_name", "product_option", F.col("_received").alias("receive_date"),
+        F.col("_region").alias("region"), F.col("_chapter").alias("chapter"), "contact_id",
+        "address_id", "contribution_id"), run_ts)
 
 
-def membership_vendor_feed(t: Tables, today: dt.date) -> DataFrame:
-    """Mail-house file of US dues with membership name and end date, normalised region and chapter."""
+def membership_vendor_feed(t: Tables, today: dt.date, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Mail-house file of US dues with membership name and end date, normalised region and chapter.
+
+    With ``run_ts`` each row also carries the thank-you stamp that :func:`stamp_fed_payments` sets.
+    """
     q = fu.vendor_dues_queue(t).select("contribution_id", "contact_id", "total_amount")
     mfp = ms.membership_for_payment(t).select("contribution_id", "membership_name", "end_date")
     rows = _feed_rows(t, q, today).join(mfp, "contribution_id", "left")
     chapter = F.when(blank(F.col("_chapter")), F.lit(config.UNASSIGNED)).otherwise(F.col("_chapter"))
-    return rows.select(*ADDR, "country", "membership_name", "total_amount", print_date(F.col("end_date")).alias("end_date"),
-                       "product_name", "product_option", F.col("_received").alias("receive_date"),
-                       normalize_region(F.col("_region")).alias("region"), chapter.alias("chapter"), "contact_id",
-                       "address_id", "contribution_id")
+    return _stamped(rows.select(
+        *ADDR, "country", "membership_name", "total_amount", print_date(F.col("end_date")).alias("end_date"),
+        "product_name", "product_option", F.col("_received").alias("receive_date"),
+        normalize_region(F.col("_region")).alias("region"), chapter.alias("chapter"), "contact_id",
+        "address_id", "contribution_id"), run_ts)

@@ -18,6 +18,7 @@ from memberflow.sources.tables import Tables
 from memberflow.streaming import payments
 
 AS_OF = config.DEFAULT_CLOCK.as_of
+RUN_TS = config.DEFAULT_CLOCK.run_ts
 RUN_ID = "r20130401"
 MAILING_COLUMNS = ["membership_id", "contact_id", "first_name", "last_name", "organization_name", "street_address",
                    "supplemental_address_1", "city", "state_province", "postal_code", "postal_code_suffix",
@@ -75,14 +76,16 @@ def contribution_snapshot(spark: SparkSession, tables_dir: str, run_id: str = RU
                                  "table_name string, rows_written bigint, rows_read_back bigint")
 
 
-def donation_vendor_feed(spark: SparkSession, tables_dir: str, today: dt.date = AS_OF) -> DataFrame:
-    """Mail-house file of small annual gifts awaiting thanks."""
-    return ml.donation_vendor_feed(Tables(spark, tables_dir), today)
+def donation_vendor_feed(spark: SparkSession, tables_dir: str, today: dt.date = AS_OF,
+                         run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Mail-house file of small annual gifts awaiting thanks, each row with the stamp the run sets."""
+    return ml.donation_vendor_feed(Tables(spark, tables_dir), today, run_ts)
 
 
-def membership_vendor_feed(spark: SparkSession, tables_dir: str, today: dt.date = AS_OF) -> DataFrame:
-    """Mail-house file of US dues awaiting a welcome pack."""
-    return ml.membership_vendor_feed(Tables(spark, tables_dir), today)
+def membership_vendor_feed(spark: SparkSession, tables_dir: str, today: dt.date = AS_OF,
+                           run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Mail-house file of US dues awaiting a welcome pack, each row with the stamp the run sets."""
+    return ml.membership_vendor_feed(Tables(spark, tables_dir), today, run_ts)
 
 
 def pending_thanks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -272,3 +272,26 @@ def test_apply_merge_keeps_row_counts_and_moves_children(spark):
     assert list(c[1].chapters) == ["Alder"] and c[1].region == "MIDWEST" and list(c[3].chapters) == ["Birch"]
     assert [r.seq for r in out["rejected_pairs"].collect()] == [30]
     assert out["address"].first().contact_id == 3
+
+
+@pytest.mark.parametrize("feed", ["donation", "membership"])
+def test_vendor_feed_carries_and_applies_the_thankyou_stamp(spark, feed):
+    from memberflow.operators import mailings as ml
+
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    run_ts = config.DEFAULT_CLOCK.run_ts
+    today = config.DEFAULT_CLOCK.as_of
+    build = ml.donation_vendor_feed if feed == "donation" else ml.membership_vendor_feed
+    queue = fu.vendor_donation_queue if feed == "donation" else fu.vendor_dues_queue
+    rows = build(t, today, run_ts)
+    fed = {r.contribution_id for r in rows.select("contribution_id").collect()}
+    assert fed and {r.thankyou_date for r in rows.select("thankyou_date").distinct().collect()} == {run_ts}
+    stamped = ml.stamp_fed_payments(t, rows, run_ts)
+    before = {r.id: r.thankyou_date for r in t.contribution.select("id", "thankyou_date").distinct().collect()}
+    after = {r.id: r.thankyou_date for r in stamped.select("id", "thankyou_date").collect()}
+    assert after.keys() == before.keys() and stamped.count() == len(before)
+    assert all(after[i] == run_ts for i in fed)
+    assert all(after[i] == before[i] for i in before if i not in fed)
+    assert not fed & {r.contribution_id for r in queue(t.with_table("contribution", stamped)).collect()}
+    again = ml.stamp_fed_payments(t.with_table("contribution", stamped), rows, run_ts)
+    assert {r.id: r.thankyou_date for r in again.select("id", "thankyou_date").collect()} == after
