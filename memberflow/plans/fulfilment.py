@@ -11,7 +11,9 @@ from memberflow import config
 from memberflow.functions.dates import midnight, shift_overflow
 from memberflow.operators import fulfilment as fu
 from memberflow.operators import memberships as ms
-from memberflow.sources.tables import Tables
+from memberflow.session import work_dir
+from memberflow.sinks import files
+from memberflow.sources.tables import Tables, distinct_payments
 
 AS_OF = config.DEFAULT_CLOCK.as_of
 RUN_TS = config.DEFAULT_CLOCK.run_ts
@@ -52,31 +54,59 @@ def fulfilment_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fu.fulfilment_templates(Tables(spark, tables_dir))
 
 
-def donation_thankyou_letters(spark: SparkSession, tables_dir: str, segments=("a", "c")) -> DataFrame:
-    """Print batches of up to 300 thank-you letters per donation segment."""
+def _print_and_stamp(spark: SparkSession, t: Tables, letters: DataFrame, name: str, run_ts: dt.datetime,
+                     out_dir: str | None) -> None:
+    """Write the letters as print files in seq order, then the contribution version that stamps them."""
+    base = out_dir or work_dir(spark, name)
+    files.write_letters(letters, f"{base}/letters")
+    stamped = fu.mark_thanked(distinct_payments(t.contribution), letters.select("contribution_id"), run_ts)
+    files.write_table_version(stamped, f"{base}/contribution")
+
+
+def donation_thankyou_letters(spark: SparkSession, tables_dir: str, segments=("a", "c"),
+                              run_ts: dt.datetime = RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """Print batches of up to 300 thank-you letters per donation segment.
+
+    Below ``out_dir`` the run writes one print file per segment in seq order and the next contribution
+    version with exactly these payments stamped (existing stamps are kept, so a rerun on that version
+    picks up only unstamped payments).
+    """
     t = Tables(spark, tables_dir)
     out = None
     for seg in segments:
         q = fu.donation_letters(t, seg)
         out = q if out is None else out.unionByName(q)
+    _print_and_stamp(spark, t, out, "thankyou-letters", run_ts, out_dir)
     return out
 
 
-def thankyou_stamp(spark: SparkSession, tables_dir: str, segment: str = "a", run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Next thank-you dates of every payment after stamping one donation print batch."""
+def thankyou_stamp(spark: SparkSession, tables_dir: str, segment: str = "a", run_ts: dt.datetime = RUN_TS,
+                   out_dir: str | None = None) -> DataFrame:
+    """Next thank-you dates of every payment after stamping one donation print batch.
+
+    The stamped contribution table is written as a new version below ``out_dir`` (the input is never
+    overwritten) and the result is read back from it.
+    """
     t = Tables(spark, tables_dir)
     batch = fu.donation_letters(t, segment).select("contribution_id")
-    stamped = fu.mark_thanked(t.contribution.select("id", "thankyou_date").dropDuplicates(["id"]), batch, run_ts)
-    return stamped.select("id", "thankyou_date")
+    path = f"{out_dir or work_dir(spark, 'thankyou-stamp')}/contribution"
+    files.write_table_version(fu.mark_thanked(distinct_payments(t.contribution), batch, run_ts), path)
+    return spark.read.parquet(path).select("id", "thankyou_date")
+
 
+def membership_welcome_letters(spark: SparkSession, tables_dir: str, segments=("i", "p"),
+                               run_ts: dt.datetime = RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """Up to 200 welcome letters per dues segment, chosen by membership type and payment region.
 
-def membership_welcome_letters(spark: SparkSession, tables_dir: str, segments=("i", "p")) -> DataFrame:
-    """Up to 200 welcome letters per dues segment, chosen by membership type and payment region."""
+    Below ``out_dir`` the run writes the letters with member cards as print files and stamps the
+    payments that got a letter in the next contribution version.
+    """
     t = Tables(spark, tables_dir)
     out = None
     for seg in segments:
         q = fu.membership_letters(t, seg)
         out = q if out is None else out.unionByName(q)
+    _print_and_stamp(spark, t, out.filter(F.col("html").isNotNull()), "welcome-letters", run_ts, out_dir)
     return out
 
 
@@ -100,9 +130,16 @@ def payment_region_normalization(spark: SparkSession, tables_dir: str) -> DataFr
     return fu.payment_region_normalization(Tables(spark, tables_dir))
 
 
-def gift_stock_report(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Gifts owed and sent for payments received in the month before ``as_of``."""
-    return fu.gift_stock_report(Tables(spark, tables_dir), midnight(shift_overflow(as_of, -1)))
+def gift_stock_report(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
+                      out_dir: str | None = None) -> DataFrame:
+    """Gifts owed and sent for payments received in the month before ``as_of``.
+
+    The report (one row per gift, option and fulfilled flag) is also written as a delimited file
+    with a header row below ``out_dir``.
+    """
+    report = fu.gift_stock_report(Tables(spark, tables_dir), midnight(shift_overflow(as_of, -1)))
+    files.write_report(report, f"{out_dir or work_dir(spark, 'gift-stock')}/report")
+    return report
 
 
 def amount_level_lists(spark: SparkSession, tables_dir: str) -> DataFrame:

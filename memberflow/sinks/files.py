@@ -92,3 +92,18 @@ def write_records_xml(df: DataFrame, path: str, root_tag: str, row_tag: str) ->
 def read_records_xml(spark: SparkSession, path: str, row_tag: str, schema: T.StructType) -> DataFrame:
     """Rows of one XML section with a declared schema; absent elements read as NULL."""
     return spark.read.format("xml").option("rowTag", row_tag).schema(schema).load(path)
+
+
+def write_table_version(df: DataFrame, path: str) -> None:
+    """A new version of a table at a new path; the input version is never overwritten."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append rows to an append-only table (activities, ledger additions, code-list additions)."""
+    df.write.mode("append").parquet(path)
+
+
+def write_audit_extract(df: DataFrame, path: str) -> None:
+    """A tab-separated extract with a header row, for people checking a change before it is made."""
+    df.write.mode("errorifexists").option("header", True).option("sep", "\t").csv(path)
