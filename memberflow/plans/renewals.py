@@ -9,10 +9,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberflow import config
 from memberflow.operators import memberships as ms
 from memberflow.operators import renewals as rn
+from memberflow.session import checkpoint_root, work_dir
+from memberflow.sinks import files
 from memberflow.sources.tables import Tables
 
 AS_OF = config.DEFAULT_CLOCK.as_of
@@ -50,9 +53,15 @@ def inherited_membership_drift(spark: SparkSession, tables_dir: str) -> DataFram
     return ms.inherited_drift(Tables(spark, tables_dir).membership)
 
 
-def repair_inherited_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repaired values for drifted inherited memberships (owner's end date, repaired status)."""
-    return ms.repair_inherited(Tables(spark, tables_dir).membership)
+def repair_inherited_memberships(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repaired values for drifted inherited memberships (owner's end date, repaired status).
+
+    The repaired membership table is written as a new version below ``out_dir``.
+    """
+    membership = Tables(spark, tables_dir).membership
+    files.write_table_version(ms.apply_inherited_repair(membership),
+                              f"{out_dir or work_dir(spark, 'inherited-repair')}/membership")
+    return ms.repair_inherited(membership)
 
 
 def last_payment_per_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,14 +74,38 @@ def latest_membership_payment(spark: SparkSession, tables_dir: str) -> DataFrame
     return ms.latest_membership_payment(Tables(spark, tables_dir))
 
 
-def email_renewal_outbox(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Renewal (r) and lapsed (l) reminder e-mails due on ``as_of``."""
-    return rn.email_renewal_outbox(Tables(spark, tables_dir), as_of)
+def _send(spark: SparkSession, outbox: DataFrame, name: str, run_ts: dt.datetime, job_code: int,
+          out_dir: str | None) -> str:
+    """Append one completed activity per reminder sent; returns the run folder."""
+    base = out_dir or work_dir(spark, name)
+    files.append_rows(rn.reminder_activities(outbox, run_ts, job_code=job_code), f"{base}/activity")
+    return base
+
+
+def email_renewal_outbox(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
+                         run_ts: dt.datetime = RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """Renewal (r) and lapsed (l) reminder e-mails due on ``as_of``.
+
+    Below ``out_dir`` the run appends one activity per reminder sent and records the processed,
+    no-e-mail and sent counts of each segment.
+    """
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    outbox = rn.email_renewal_outbox(t, as_of).checkpoint()
+    base = _send(spark, outbox, "email-reminders", run_ts, 0, out_dir)
+    counts = rn.reminder_run_counts(t, as_of).filter(F.col("job") == "membership")
+    files.append_run_summary(counts.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")), f"{base}/runs")
+    return outbox
 
 
-def certification_renewal_outbox(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Certification renewal and lapsed reminders due on ``as_of``."""
-    return rn.certification_renewal_outbox(Tables(spark, tables_dir), as_of)
+def certification_renewal_outbox(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
+                                 run_ts: dt.datetime = RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """Certification renewal and lapsed reminders due on ``as_of``; one activity is appended per
+    reminder sent below ``out_dir``."""
+    checkpoint_root(spark)
+    outbox = rn.certification_renewal_outbox(Tables(spark, tables_dir), as_of).checkpoint()
+    _send(spark, outbox, "certification-reminders", run_ts, 1, out_dir)
+    return outbox
 
 
 def reminder_run_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -81,6 +114,10 @@ def reminder_run_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = A
 
 
 def renewal_reminder_activities(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
-                                run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Completed activity rows for every membership reminder in the outbox."""
-    return rn.reminder_activities(rn.email_renewal_outbox(Tables(spark, tables_dir), as_of), run_ts)
+                                run_ts: dt.datetime = RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """Completed activity rows for every membership reminder in the outbox, appended to the activity
+    table below ``out_dir``."""
+    checkpoint_root(spark)
+    activities = rn.reminder_activities(rn.email_renewal_outbox(Tables(spark, tables_dir), as_of), run_ts).checkpoint()
+    files.append_rows(activities, f"{out_dir or work_dir(spark, 'reminder-activities')}/activity")
+    return activities
