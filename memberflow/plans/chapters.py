@@ -7,12 +7,15 @@ import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberflow import config
 from memberflow.functions.dates import shift_clamped
 from memberflow.operators import attribution as at
 from memberflow.operators import chapters as ch
 from memberflow.operators import onboarding as ob
+from memberflow.session import checkpoint_root, work_dir
+from memberflow.sinks import files
 from memberflow.sources.tables import Tables
 
 AS_OF = config.DEFAULT_CLOCK.as_of
@@ -65,9 +68,17 @@ def territory_membership_stats(spark: SparkSession, tables_dir: str, as_of: dt.d
     return ob.territory_membership_stats(Tables(spark, tables_dir), spec, as_of, shift_clamped(as_of, -2))
 
 
-def chapter_onboarding_preview(spark: SparkSession, tables_dir: str, spec: config.ChapterSpec = IROP) -> DataFrame:
-    """Names already in use and baseline counts before a chapter is onboarded."""
-    return ob.onboarding_preview(Tables(spark, tables_dir), spec)
+def chapter_onboarding_preview(spark: SparkSession, tables_dir: str, spec: config.ChapterSpec = IROP,
+                               out_dir: str | None = None) -> DataFrame:
+    """Names already in use and baseline counts before a chapter is onboarded.
+
+    The statistics are appended to a run table below ``out_dir`` for comparison after onboarding.
+    """
+    checkpoint_root(spark)
+    preview = ob.onboarding_preview(Tables(spark, tables_dir), spec).checkpoint()
+    files.append_run_summary(preview.withColumn("chapter", F.lit(spec.label)),
+                             f"{out_dir or work_dir(spark, 'onboarding-preview')}/runs")
+    return preview
 
 
 def duplicate_memberships(spark: SparkSession, tables_dir: str, spec: config.ChapterSpec = CEDR) -> DataFrame:
@@ -75,9 +86,19 @@ def duplicate_memberships(spark: SparkSession, tables_dir: str, spec: config.Cha
     return ob.duplicate_memberships(Tables(spark, tables_dir), spec)
 
 
-def cancel_duplicate_memberships(spark: SparkSession, tables_dir: str, spec: config.ChapterSpec = CEDR) -> DataFrame:
-    """The newest duplicate membership of each imported contact, cancelled."""
-    return ob.cancel_duplicates(Tables(spark, tables_dir), spec)
+def cancel_duplicate_memberships(spark: SparkSession, tables_dir: str, spec: config.ChapterSpec = CEDR,
+                                 out_dir: str | None = None) -> DataFrame:
+    """The newest duplicate membership of each imported contact, cancelled.
+
+    Below ``out_dir`` the run snapshots the membership table, then writes the new version with the
+    cancellations applied.
+    """
+    t = Tables(spark, tables_dir)
+    base = out_dir or work_dir(spark, "cancel-duplicates")
+    cancelled = ob.cancel_duplicates(t, spec).checkpoint()
+    files.snapshot(t.membership, f"{base}/before/membership")
+    files.write_table_version(ob.apply_cancellations(t.membership, cancelled), f"{base}/membership")
+    return cancelled
 
 
 def consolidate_membership_dates(spark: SparkSession, tables_dir: str, spec: config.ChapterSpec = CEDR) -> DataFrame:
@@ -96,9 +117,31 @@ def backfill_import_source(spark: SparkSession, tables_dir: str, spec: config.Ch
     return ob.backfill_source(Tables(spark, tables_dir), spec)
 
 
-def tag_source_contacts(spark: SparkSession, tables_dir: str, spec: config.ChapterSpec = CEDR) -> DataFrame:
-    """Next region and chapter list for every contact of one import source."""
-    return ob.tag_contacts(Tables(spark, tables_dir), spec)
+def tag_source_contacts(spark: SparkSession, tables_dir: str, spec: config.ChapterSpec = CEDR,
+                        out_dir: str | None = None) -> DataFrame:
+    """Next region and chapter list for every contact of one import source.
+
+    Below ``out_dir`` the run snapshots the cohort's chapter fields, reports how the cohort is tagged
+    before and after, and writes the new contact table version.
+    """
+    t = Tables(spark, tables_dir)
+    base = out_dir or work_dir(spark, "tag-contacts")
+    tagged = ob.tag_contacts(t, spec).checkpoint()
+    cohort = tagged.select("contact_id")
+    before = t.contact.join(cohort.withColumnRenamed("contact_id", "id"), "id", "left_semi")
+    files.snapshot(before.select("id", "region", "chapters"), f"{base}/before/contact_chapters")
+    files.write_report(ob.chapter_list_distribution(t, cohort).withColumn("chapters", F.array_join("chapters", ";")),
+                       f"{base}/distribution_before")
+    change = tagged.select(F.col("contact_id").alias("id"), F.col("region").alias("_r"), F.col("chapters").alias("_c"))
+    new_contact = t.contact.join(change, "id", "left").select(*[
+        F.when(F.col("_c").isNotNull(), F.col("_r")).otherwise(F.col("region")).alias("region") if c == "region"
+        else F.coalesce(F.col("_c"), F.col("chapters")).alias("chapters") if c == "chapters" else F.col(c)
+        for c in t.contact.columns])
+    files.write_table_version(new_contact, f"{base}/contact")
+    after = t.with_table("contact", spark.read.parquet(f"{base}/contact"))
+    files.write_report(ob.chapter_list_distribution(after, cohort).withColumn("chapters", F.array_join("chapters", ";")),
+                       f"{base}/distribution_after")
+    return tagged
 
 
 def rename_chapter_labels(spark: SparkSession, tables_dir: str, old: str = RENAME_FROM,
@@ -112,10 +155,18 @@ def chapter_list_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ob.chapter_list_codes(Tables(spark, tables_dir))
 
 
-def option_value_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chapter labels used by contacts, mapped to existing or newly allocated option ids."""
+def option_value_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Chapter labels used by contacts, mapped to existing or newly allocated option ids.
+
+    Only the new entries are appended to the code-list additions below ``out_dir``; existing rows
+    are never changed.
+    """
     t = Tables(spark, tables_dir)
-    return ob.upsert_options(t.option_value, ob.chapter_labels_in_use(t.contact))
+    checkpoint_root(spark)
+    mapping = ob.upsert_options(t.option_value, ob.chapter_labels_in_use(t.contact)).checkpoint()
+    added = ob.apply_upsert(t.option_value, mapping).join(t.option_value.select("id"), "id", "left_anti")
+    files.append_rows(added, f"{out_dir or work_dir(spark, 'option-upsert')}/option_value_additions")
+    return mapping
 
 
 def member_chapter_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
