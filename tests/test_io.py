@@ -129,3 +129,39 @@ def test_gift_report_and_audit_extract_files(spark):
     files.append_run_summary(summary, f"{base}/runs")
     files.append_run_summary(summary, f"{base}/runs")
     assert spark.read.parquet(f"{base}/runs").count() == 2
+
+
+def test_jobs_write_what_their_runs_require(spark):
+    from memberflow.plans import audiences, fulfilment, revenue
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    base = tempfile.mkdtemp(prefix="runs-")
+
+    out = f"{base}/reassign"
+    entries = revenue.reassign_chapter_revenue(spark, sf, out_dir=out)
+    n = entries.count()
+    assert spark.read.parquet(f"{out}/before/contribution").count() == Tables(spark, sf).contribution.count()
+    assert spark.read.parquet(f"{out}/contribution_additions").count() == n
+    summary = spark.read.parquet(f"{out}/runs").collect()
+    assert len(summary) == 1 and summary[0].payments * 2 == n
+
+    out = f"{base}/letters"
+    letters = fulfilment.donation_thankyou_letters(spark, sf, out_dir=out)
+    pages = spark.read.text(f"{out}/letters")
+    assert pages.count() == letters.count()
+    stamped = spark.read.parquet(f"{out}/contribution")
+    ids = [r.contribution_id for r in letters.select("contribution_id").collect()]
+    assert stamped.filter(F.col("id").isin(ids) & F.col("thankyou_date").isNull()).count() == 0
+
+    out = f"{base}/stock"
+    report = fulfilment.gift_stock_report(spark, sf, out_dir=out)
+    back = spark.read.option("header", True).csv(f"{out}/report")
+    assert back.columns == report.columns and back.count() == report.count()
+
+    out = f"{base}/newsletter"
+    rows = audiences.newsletter_mailing_list(spark, sf, out_dir=out)
+    written = files.read_mailing_csv(spark, f"{out}/files", rows.columns, part="file")
+    assert written.count() == rows.count()
+    classes = {r.file for r in written.select("file").distinct().collect()}
+    expected = {f"{r.segment}_{r.country_class}" for r in rows.select("segment", "country_class").distinct().collect()}
+    assert classes == expected
