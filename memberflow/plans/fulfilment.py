@@ -56,26 +56,34 @@ def fulfilment_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _print_and_stamp(spark: SparkSession, t: Tables, letters: DataFrame, name: str, run_ts: dt.datetime,
                      out_dir: str | None) -> None:
-    """Write the letters as print files in seq order, then the contribution version that stamps them."""
+    """Write the letters as print files in seq order, then append the stamped payment rows.
+
+    Only the batch's payments are written (a change set keyed by id, existing stamps kept), so a
+    print run costs the size of its batch rather than a rewrite of the whole contribution table;
+    :func:`memberflow.operators.fulfilment.mark_thanked` applies the same stamp to a full version.
+    """
     base = out_dir or work_dir(spark, name)
     files.write_letters(letters, f"{base}/letters")
-    stamped = fu.mark_thanked(distinct_payments(t.contribution), letters.select("contribution_id"), run_ts)
-    files.write_table_version(stamped, f"{base}/contribution")
+    ids = letters.select(F.col("contribution_id").alias("id")).distinct()
+    batch_rows = distinct_payments(t.contribution.join(ids, "id", "left_semi"))
+    stamped = fu.mark_thanked(batch_rows, letters.select("contribution_id"), run_ts)
+    files.append_rows(stamped, f"{base}/contribution_stamps")
 
 
 def donation_thankyou_letters(spark: SparkSession, tables_dir: str, segments=("a", "c"),
                               run_ts: dt.datetime = RUN_TS, out_dir: str | None = None) -> DataFrame:
     """Print batches of up to 300 thank-you letters per donation segment.
 
-    Below ``out_dir`` the run writes one print file per segment in seq order and the next contribution
-    version with exactly these payments stamped (existing stamps are kept, so a rerun on that version
-    picks up only unstamped payments).
+    Below ``out_dir`` the run writes one print file per segment in seq order and appends exactly these
+    payments with their thank-you stamp (existing stamps are kept, so a rerun on the stamped payments
+    picks up only unstamped ones).
     """
     t = Tables(spark, tables_dir)
     out = None
     for seg in segments:
         q = fu.donation_letters(t, seg)
         out = q if out is None else out.unionByName(q)
+    out = out.checkpoint()
     _print_and_stamp(spark, t, out, "thankyou-letters", run_ts, out_dir)
     return out
 
@@ -98,14 +106,15 @@ def membership_welcome_letters(spark: SparkSession, tables_dir: str, segments=("
                                run_ts: dt.datetime = RUN_TS, out_dir: str | None = None) -> DataFrame:
     """Up to 200 welcome letters per dues segment, chosen by membership type and payment region.
 
-    Below ``out_dir`` the run writes the letters with member cards as print files and stamps the
-    payments that got a letter in the next contribution version.
+    Below ``out_dir`` the run writes the letters with member cards as print files and appends the
+    payments that got a letter with their thank-you stamp.
     """
     t = Tables(spark, tables_dir)
     out = None
     for seg in segments:
         q = fu.membership_letters(t, seg)
         out = q if out is None else out.unionByName(q)
+    out = out.checkpoint()
     _print_and_stamp(spark, t, out.filter(F.col("html").isNotNull()), "welcome-letters", run_ts, out_dir)
     return out
 
