@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from memberflow.operators import merge as mg
+from memberflow.session import work_dir
+from memberflow.sinks import files
 from memberflow.sources.tables import Tables
 
 
@@ -18,10 +20,22 @@ def merge_contact_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mg.merge_owner_map(Tables(spark, tables_dir))
 
 
-def merge_duplicate_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payments moved from merged-away contacts to their final owner."""
+def merge_duplicate_contacts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Payments moved from merged-away contacts to their final owner.
+
+    Below ``out_dir`` the run writes the next version of every table the merge changes (payments, both
+    ends of relationships, memberships and their bridge rows, e-mails, chapter fields of contacts), all
+    moved by the same final-owner map, and an extract of the skipped pairs with their reasons.
+    Addresses stay where they are and are not rewritten.
+    """
     t = Tables(spark, tables_dir)
-    return mg.moved_payments(t, mg.merge_owner_map(t))
+    base = out_dir or work_dir(spark, "merge-contacts")
+    owners = mg.merge_owner_map(t).checkpoint()
+    versions = mg.apply_merge(t, owners)
+    for name in ("contribution", "email", "relationship", "membership", "membership_payment", "contact"):
+        files.write_table_version(versions[name], f"{base}/{name}")
+    files.write_audit_extract(versions["rejected_pairs"], f"{base}/skipped_pairs")
+    return mg.moved_payments(t, owners)
 
 
 def move_emails(spark: SparkSession, tables_dir: str) -> DataFrame:

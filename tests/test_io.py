@@ -166,3 +166,22 @@ def test_jobs_write_what_their_runs_require(spark):
     classes = {r.file for r in written.select("file").distinct().collect()}
     expected = {f"{r.segment}_{r.country_class}" for r in rows.select("segment", "country_class").distinct().collect()}
     assert classes == expected
+
+
+def test_merge_run_writes_every_changed_table(spark):
+    from memberflow.operators import merge as mg
+    from memberflow.plans import dedupe
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = tempfile.mkdtemp(prefix="merge-run-")
+    moved = dedupe.merge_duplicate_contacts(spark, sf, out_dir=out)
+    t = Tables(spark, sf)
+    for name in ("email", "relationship", "membership", "membership_payment", "contact"):
+        assert spark.read.parquet(f"{out}/{name}").count() == getattr(t, name).count()
+    gone = {r.contact_id for r in mg.merge_owner_map(t).collect()}
+    written = spark.read.parquet(f"{out}/contribution")
+    assert written.count() == t.contribution.count()
+    assert written.filter(F.col("contact_id").isin(list(gone))).count() == 0 or not gone
+    assert moved.count() == t.contribution.filter(F.col("contact_id").isin(list(gone))).select("id").distinct().count()
+    skipped = spark.read.option("header", True).option("sep", "\t").csv(f"{out}/skipped_pairs")
+    assert skipped.count() == mg.validate_pairs(t).filter(F.col("status") != "ok").count()
