@@ -119,7 +119,12 @@ def email_renewal_outbox(t: Tables, as_of: dt.date, processed_only: bool = False
     m = _with_email(t, _reminder_candidates(t, email_windows(as_of), postal_country_test=True, suppress=True))
     if processed_only:
         return m
-    m = m.filter(F.col("email").isNotNull()).join(
+    return email_outbox_from(t, m)
+
+
+def email_outbox_from(t: Tables, processed: DataFrame) -> DataFrame:
+    """The reminders to send among processed memberships: those with an e-mail, with the template."""
+    m = processed.filter(F.col("email").isNotNull()).join(
         _type_labels(t), F.col("membership_type_id").cast("string") == F.col("_tv"), "left")
     return m.select(
         F.col("id").alias("membership_id"), "contact_id", "segment", "email",
@@ -146,14 +151,19 @@ def reminder_run_counts(t: Tables, as_of: dt.date) -> DataFrame:
     """Memberships processed, skipped for want of an e-mail, and sent, per job and segment."""
     jobs = [("membership", email_renewal_outbox(t, as_of, processed_only=True)),
             ("certification", certification_renewal_outbox(t, as_of, processed_only=True))]
+    return run_counts(t, jobs)
+
+
+def run_counts(t: Tables, jobs: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Processed, no-e-mail and sent counts per (job, segment) from each job's processed rows; every
+    job has a row for both segments, zero when nothing was processed."""
     counted = None
     for job, m in jobs:
         c = m.groupBy("segment").agg(F.count(F.lit(1)).alias("processed"),
                                      F.count_if(F.col("email").isNull()).alias("no_email")) \
             .withColumn("job", F.lit(job))
         counted = c if counted is None else counted.unionByName(c)
-    keys = t.spark.createDataFrame([(j, s) for j in ("membership", "certification") for s in ("r", "l")],
-                                   "job string, segment string")
+    keys = t.spark.createDataFrame([(j, s) for j, _ in jobs for s in ("r", "l")], "job string, segment string")
     out = keys.join(counted, ["job", "segment"], "left")
     processed = F.coalesce(F.col("processed"), F.lit(0)).cast("bigint")
     no_email = F.coalesce(F.col("no_email"), F.lit(0)).cast("bigint")

@@ -91,9 +91,10 @@ def email_renewal_outbox(spark: SparkSession, tables_dir: str, as_of: dt.date =
     """
     t = Tables(spark, tables_dir)
     checkpoint_root(spark)
-    outbox = rn.email_renewal_outbox(t, as_of).checkpoint()
+    processed = rn.email_renewal_outbox(t, as_of, processed_only=True).checkpoint()
+    outbox = rn.email_outbox_from(t, processed).checkpoint()
     base = _send(spark, outbox, "email-reminders", run_ts, 0, out_dir)
-    counts = rn.reminder_run_counts(t, as_of).filter(F.col("job") == "membership")
+    counts = rn.run_counts(t, [("membership", processed)])
     files.append_run_summary(counts.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")), f"{base}/runs")
     return outbox
 

@@ -185,3 +185,20 @@ def test_merge_run_writes_every_changed_table(spark):
     assert moved.count() == t.contribution.filter(F.col("contact_id").isin(list(gone))).select("id").distinct().count()
     skipped = spark.read.option("header", True).option("sep", "\t").csv(f"{out}/skipped_pairs")
     assert skipped.count() == mg.validate_pairs(t).filter(F.col("status") != "ok").count()
+
+
+def test_email_reminder_run_appends_activities_and_counts(spark):
+    from memberflow import config
+    from memberflow.operators import renewals as rn
+    from memberflow.plans import renewals
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = tempfile.mkdtemp(prefix="reminders-")
+    outbox = renewals.email_renewal_outbox(spark, sf, out_dir=out)
+    activities = spark.read.parquet(f"{out}/activity")
+    assert activities.count() == outbox.count()
+    assert activities.select("activity_id").distinct().count() == outbox.count()
+    recorded = {(r.segment, r.processed, r.no_email, r.sent) for r in spark.read.parquet(f"{out}/runs").collect()}
+    expected = {(r.segment, r.processed, r.no_email, r.sent) for r in
+                rn.reminder_run_counts(Tables(spark, sf), config.DEFAULT_CLOCK.as_of).filter("job = 'membership'").collect()}
+    assert recorded == expected
