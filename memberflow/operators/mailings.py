@@ -20,6 +20,7 @@ from memberflow.operators import contacts as ct
 from memberflow.operators import fulfilment as fu
 from memberflow.operators import memberships as ms
 from memberflow.operators import renewals as rn
+from memberflow.session import checkpoint_root
 from memberflow.sources.tables import Tables, distinct_payments, options
 
 ADDR = ["first_name", "last_name", "organization_name", "street_address", "supplemental_address_1", "city",
@@ -64,8 +65,13 @@ def mailing_address(t: Tables, only: DataFrame | None = None) -> DataFrame:
 
 
 def postal_renewal_list(t: Tables, as_of: dt.date) -> DataFrame:
-    """US postal renewal mailing list for all six segments with addressee, payment and credit."""
-    seg = rn.postal_renewal_segments(t, as_of)
+    """US postal renewal mailing list for all six segments with addressee, payment and credit.
+
+    The selection is both the list's spine and the set of contacts the lookups are limited to, so
+    it is written once and read back for both.
+    """
+    checkpoint_root(t.spark)
+    seg = rn.postal_renewal_segments(t, as_of).checkpoint()
     addr = rn.us_street_address(t)
     who = addressees(t, as_of, seg)
     mail = ct.primary_email(t.email).select("contact_id", "email")
@@ -128,7 +134,8 @@ def donation_vendor_feed(t: Tables, today: dt.date, run_ts: dt.datetime | None =
 
     With ``run_ts`` each row also carries the thank-you stamp that :func:`stamp_fed_payments` sets.
     """
-    q = fu.vendor_donation_queue(t).select("contribution_id", "contact_id", "total_amount")
+    checkpoint_root(t.spark)
+    q = fu.vendor_donation_queue(t).select("contribution_id", "contact_id", "total_amount").checkpoint()
     types = fu.type_labels(t)
     rows = _feed_rows(t, q, today).join(
         distinct_payments(t.contribution.select("id", "contribution_type_id")).withColumnRenamed("id", "contribution_id"),
@@ -145,7 +152,8 @@ def membership_vendor_feed(t: Tables, today: dt.date, run_ts: dt.datetime | None
 
     With ``run_ts`` each row also carries the thank-you stamp that :func:`stamp_fed_payments` sets.
     """
-    q = fu.vendor_dues_queue(t).select("contribution_id", "contact_id", "total_amount")
+    checkpoint_root(t.spark)
+    q = fu.vendor_dues_queue(t).select("contribution_id", "contact_id", "total_amount").checkpoint()
     mfp = ms.membership_for_payment(t).select("contribution_id", "membership_name", "end_date")
     rows = _feed_rows(t, q, today).join(mfp, "contribution_id", "left")
     chapter = F.when(blank(F.col("_chapter")), F.lit(config.UNASSIGNED)).otherwise(F.col("_chapter"))
