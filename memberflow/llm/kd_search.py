@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from memberflow.llm.common import kept
+
 FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -100,9 +102,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, shard_rows: int = 8192, quer
     def against(asked: DataFrame) -> DataFrame:
         fields = ["id", "v", *keys]
         return (shard_of.select(*fields).groupBy(*keys)
-                .cogroup(asked.select(*fields, "floor").groupBy(*keys)).applyInArrow(search, FOUND))
-
-    from memberflow.llm.common import kept
+                .cogroup(asked.select(*[F.col(c).alias(c) for c in [*fields, "floor"]]).groupBy(*keys)).applyInArrow(search, FOUND))
 
     nothing = F.lit(float("-inf"))
     home = kept(against(queries.withColumn("shard", F.col("home")).withColumn("floor", nothing)), "nearest")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.llm import external_shuffle, fingerprints, kd_search, sentencepiece_table, source_mix, warc
+from memberflow.llm import external_shuffle, fingerprints, jaccard_join, kd_search, sentencepiece_table, source_mix, warc
 from memberflow.llm.common import table
 from memberflow.session import work_dir
 
@@ -25,6 +25,11 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("doc").alias("doc_id"), "size", "source_size", "target", "taken", "source")
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of similar texts that every document belongs to."""
+    return jaccard_join.similar_groups(table(spark, tables_dir, "documents"))
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and its edited text, with their likeness."""
     return fingerprints.edited_fingerprints(table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), total_share:
     chunk = F.floor(lot * F.ceil(F.col("documents") / CHUNK_ROWS) / RANGE)
     words = measured.where("size > 0").withColumn("chunk", chunk)
     placed = running_begin(words, "turn", "chunk", [lot, F.col("row"), F.col("doc")], F.col("size"))
-    epochs = F.sequence(F.lit(0), F.greatest(F.ceil(F.col("target") / F.col("source_size")) - 1, F.lit(0)).cast("int"))
+    epochs = F.sequence(F.lit(0), F.greatest(F.ceil(F.try_divide("target", "source_size")) - 1, F.lit(0)).cast("int"))
     placed = placed.withColumn("epoch", F.explode(epochs)).withColumn("begin", F.col("begin") + F.col("epoch") * F.col("source_size"))
     end = F.least(F.col("begin") + F.col("size"), F.floor("target"))
     placed = placed.withColumn("end", end).where("end > begin")
@@ -119,7 +119,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """
     key, text = options.get("key", "doc_id"), options.get("text", "text")
     measured, schedule = mix_sources(docs, **options)
-    times = taken_words(measured, schedule).select(F.col("doc").alias("_doc"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    times = taken_words(measured, schedule).select(F.col("doc").alias("_doc"), F.round(F.try_divide("taken", "size")).cast("int").alias("_times"))
     times = times.where("_times > 0").groupBy("_doc").agg(F.max("_times").alias("_times"))
     return (docs.where(F.length(text) > 0).join(times, F.col(key).eqNullSafe(F.col("_doc")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns]))
