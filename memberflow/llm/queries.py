@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.llm import external_shuffle, fingerprints, jaccard_join, kd_search, sentencepiece_table, source_mix, warc
+from memberflow.llm import external_shuffle, fingerprints, jaccard_join, kd_search, quality, sentencepiece_table, source_mix, toxicity, warc
 from memberflow.llm.common import table
+from memberflow.llm.labelled import labelled_texts
 from memberflow.session import work_dir
 
 
+TOXIC = 0.5  # from this likelihood on a document is rejected
+GOOD = 0.7  # below this score a document is rejected
+LABELLED = 6000  # documents that a classifier learns from
+
+
 def model_bytes(spark: SparkSession, folder: str | None = None) -> bytes:
     """The SentencePiece model, read where the job starts and sent along, so executors need no copy."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as model:
@@ -35,6 +41,38 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fingerprints.edited_fingerprints(table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
+def with_toxicity(docs: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """``docs`` with likelihoods ``junk`` and ``toxic``, learned in this order from the labelled ``texts``."""
+    marks = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    links = toxicity.fit_chain(labelled_texts(texts, marks, LABELLED), ["junk", "toxic"])
+    return toxicity.add_toxicity(docs, links, ["junk", "toxic"])
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score and whether it is rejected for it."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return with_toxicity(docs, table(spark, tables_dir, "labels"), docs).select(
+        "doc_id", F.col("toxic").alias("score"), (F.col("toxic") >= TOXIC).alias("toxic"))
+
+
+def held_out(folds: int) -> Column:
+    """Rows that models never learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(False))
+
+
+def with_quality(docs: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """``docs`` with a quality ``score``, learned from the labelled ``texts`` that are not held out."""
+    known = labels.where(~held_out(4)).select("doc_id", "quality")
+    return quality.add_quality(docs, quality.fit_quality(labelled_texts(texts, known, LABELLED)))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return with_quality(docs, table(spark, tables_dir, "labels"), docs).select(
+        "doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
 def web_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to WARC archives and assembled from them again."""
     path = f"{work_dir(spark, 'archives')}/warc"
