@@ -13,7 +13,7 @@ from memberflow.llm.labelled import labelled_texts
 from memberflow.session import work_dir
 
 
-TOXIC = 0.5  # from this likelihood on a document is rejected
+TOXIC = 0.3  # from this likelihood on a document is rejected
 GOOD = 0.7  # below this score a document is rejected
 LABELLED = 6000  # documents that a classifier learns from
 
@@ -41,18 +41,18 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fingerprints.edited_fingerprints(table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with likelihoods ``junk`` and ``toxic``, learned in this order from the labelled ``texts``."""
+def with_toxicity(docs: DataFrame, labels: DataFrame, texts: DataFrame, columns: list[str]) -> DataFrame:
+    """``docs`` with the likelihoods of junk and of toxicity, learned in this order from the labelled ``texts``."""
     marks = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
     links = toxicity.fit_chain(labelled_texts(texts, marks, LABELLED), ["junk", "toxic"])
-    return toxicity.add_toxicity(docs, links, ["junk", "toxic"])
+    return toxicity.add_toxicity(docs, links, columns)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity score and whether it is rejected for it."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return with_toxicity(docs, table(spark, tables_dir, "labels"), docs).select(
-        "doc_id", F.col("toxic").alias("score"), (F.col("toxic") >= TOXIC).alias("toxic"))
+    return with_toxicity(docs, table(spark, tables_dir, "labels"), docs, ["junk", "score"]).select(
+        "doc_id", "junk", "score", (F.col("score") >= TOXIC).alias("toxic"))
 
 
 def held_out(folds: int) -> Column:
@@ -60,10 +60,10 @@ def held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(False))
 
 
-def with_quality(docs: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with a quality ``score``, learned from the labelled ``texts`` that are not held out."""
+def with_quality(docs: DataFrame, labels: DataFrame, texts: DataFrame, column: str = "score") -> DataFrame:
+    """``docs`` with a quality score in ``column``, learned from the labelled ``texts`` that are not held out."""
     known = labels.where(~held_out(4)).select("doc_id", "quality")
-    return quality.add_quality(docs, quality.fit_quality(labelled_texts(texts, known, LABELLED)))
+    return quality.add_quality(docs, quality.fit_quality(labelled_texts(texts, known, LABELLED)), column)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def _select(texts: list[np.ndarray], y: np.ndarray, most: int, least_gain: float
 
 def _fit(texts: list[np.ndarray], earlier: np.ndarray, y: np.ndarray, most: int, least_gain: float) -> Link:
     slots = _select(texts, y, most, least_gain)
-    return Link(slots, fit_logistic(np.hstack([_design(texts, slots), earlier]), y))
+    return Link(slots, fit_logistic(np.hstack([_design(texts, slots), earlier]), y, penalty=0.2))
 
 
 def _design(texts: list[np.ndarray], slots: np.ndarray) -> np.ndarray:
