@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.llm import external_shuffle, fingerprints, jaccard_join, kd_search, quality, sentencepiece_table, source_mix, toxicity, warc
+from memberflow.llm import external_shuffle, fingerprints, jaccard_join, kd_search, language_model, quality, sentencepiece_table, source_mix, toxicity, warc
 from memberflow.llm.common import table
 from memberflow.llm.labelled import labelled_texts
 from memberflow.session import work_dir
@@ -73,6 +73,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is, by word counts and by the attention model."""
+    return language_model.score_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), model_bytes(spark), held_out(7))
+
+
 def web_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to WARC archives and assembled from them again."""
     path = f"{work_dir(spark, 'archives')}/warc"
