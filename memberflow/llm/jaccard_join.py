@@ -5,7 +5,8 @@ the rare end of their sets; sets similar enough always share one there.  Bitmap
 the set has members, bound each pair's overlap from above, and pairs that pass are intersected exactly.
 
 Only connected groups are wanted, so a tile's classes are first compared with its smallest and its largest
-one.  Pairs within a group found that way need no further look; all others are compared.
+one, then with random neighbours.  Pairs within a group found that way need no further look; all others
+are compared.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberflow.llm.common import kept
@@ -165,18 +166,26 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     spokes = rows.join(ends.where("low <> high"), ["shingle", "band"]).select(
         F.col("node").alias("a"), F.explode(F.array("low.node", "high.node")).alias("b")).where("a <> b")
     near = links(spokes.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = connected(near)
-
-    # Whatever shares a tile, or lies in the next band, without being in one group yet.
-    placed = rows.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = placed.groupBy("shingle").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s").select("shingle")
-    placed = kept(placed.join(mixed, "shingle", "left_semi"), "open")
-    one = placed.select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("r_a"))
-    two = placed.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("r_b"))
-    rest = one.join(two, "shingle").where(
-        ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))))
-        & (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("r_a") != F.col("r_b")))
-    groups = connected(near.unionByName(links(rest.select("a", "b").distinct())))
+
+    def unsettled(near: DataFrame) -> DataFrame:
+        """Rows of the tiles whose classes are not all in one group yet, with their group's ``root``."""
+        placed = rows.join(connected(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        mixed = placed.groupBy("shingle").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s").select("shingle")
+        return kept(placed.join(mixed, "shingle", "left_semi"), "open")
+
+    able = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (F.col("r_a") != F.col("r_b"))
+    pair = lambda found: found.where(able).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    named = lambda end: [F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("root").alias(f"r_{end}")]
+
+    # Members of a large group meet others of it as neighbours, in another random order in every tile.
+    shuffled = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "node"))
+    beside = unsettled(near).select(*named("a"), *[F.lead(c).over(shuffled).alias(f"{to}_b".lstrip("_")) for c, to in (("node", ""), ("n", "n"), ("root", "r"))])
+    near = kept(near.unionByName(links(pair(beside))), "near")
+
+    # What is left is compared pair by pair.
+    left = unsettled(near)
+    rest = left.select("shingle", *named("a")).join(left.select("shingle", *named("b")), "shingle").where("a < b")
+    groups = connected(near.unionByName(links(pair(rest))))
 
     roots = classes.select("node", "doc").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = roots.groupBy("root").agg(F.min("doc").alias("component_id"))
