@@ -42,7 +42,7 @@ class ChunkTable:
         try:
             return b"".join(map(self.ids.__getitem__, chunks))
         except KeyError:
-            new = list(set(chunks) - self.ids.keys())
+            new = [c for c in set(chunks) if c not in self.ids]
             if len(self.ids) + len(new) > self.rows:
                 self.ids, new = {}, list(set(chunks))
             # The library puts a marker of its own before each chunk it is given.
