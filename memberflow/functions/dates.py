@@ -41,5 +41,10 @@ def print_date(c: Column) -> Column:
     return F.date_format(c, "MM/dd/yyyy")
 
 
+def wall_clock(ts: dt.datetime) -> Column:
+    """``ts`` as a timestamp without zone, whatever zone the machine that plans the job is in."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def midnight(d: dt.date) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberflow import config
+from memberflow.functions.dates import midnight, wall_clock
 from memberflow.functions.regions import normalize_region
 from memberflow.functions.text import (address_block, decode_list, encode_list, escape_html, short_type_label,
                                        vendor_label)
@@ -63,7 +64,7 @@ def _queue_base(t: Tables, where: Column) -> DataFrame:
 def inhouse_donation_queue(t: Tables, segment: str, since: dt.date = config.DONATION_FLOOR) -> DataFrame:
     """Donations of one campaign segment awaiting an in-house thank-you letter."""
     types = config.DONATION_SEGMENTS[segment]
-    q = _queue_base(t, (F.col("total_amount") > 0) & (F.col("receive_date") >= F.lit(dt.datetime.combine(since, dt.time())))
+    q = _queue_base(t, (F.col("total_amount") > 0) & (F.col("receive_date") >= wall_clock(midnight(since)))
                     & F.col("contribution_type_id").isin(*types))
     q = q.filter(F.coalesce(F.col("has_known"), F.lit(False))).withColumn("gift", donation_gift(F.col("_gift")))
     if segment == "a":
@@ -78,7 +79,7 @@ def vendor_donation_queue(t: Tables, since: dt.date = config.DONATION_FLOOR) ->
     """Small annual-campaign gifts that go to the outside mail house."""
     q = _queue_base(t, (F.col("contribution_type_id") == config.ANNUAL_CAMPAIGN_TYPE)
                     & F.col("total_amount").between(0, config.MAJOR_GIFT)
-                    & (F.col("receive_date") >= F.lit(dt.datetime.combine(since, dt.time()))))
+                    & (F.col("receive_date") >= wall_clock(midnight(since))))
     q = q.filter(F.coalesce(F.col("has_known"), F.lit(False))).withColumn("gift", donation_gift(F.col("_gift")))
     q = q.filter(~F.coalesce((F.col("contribution_page_id") > 0) & (F.col("gift") == 0), F.lit(False)))
     return q.select(F.col("id").alias("contribution_id"), "contact_id", "total_amount", "receive_date", "gift")
@@ -220,7 +221,7 @@ def mark_thanked(contribution: DataFrame, batch_ids: DataFrame, run_ts: dt.datet
     """Next contribution version: the batch stamped with the run time, existing stamps never changed."""
     hit = batch_ids.select(F.col("contribution_id").alias("id")).distinct().withColumn("_hit", F.lit(True))
     out = contribution.join(hit, "id", "left")
-    stamp = F.coalesce(F.col("thankyou_date"), F.when(F.col("_hit"), F.lit(run_ts).cast("timestamp_ntz")))
+    stamp = F.coalesce(F.col("thankyou_date"), F.when(F.col("_hit"), wall_clock(run_ts)))
     return out.select(*[stamp.alias(c) if c == "thankyou_date" else F.col(c) for c in contribution.columns])
 
 
@@ -252,7 +253,7 @@ def payment_region_normalization(t: Tables) -> DataFrame:
 
 def gift_stock_report(t: Tables, since: dt.datetime) -> DataFrame:
     """Gifts owed and sent for payments received after ``since``, per name, SKU, option and state."""
-    recent = t.contribution.filter(F.col("receive_date") > F.lit(since).cast("timestamp_ntz")).select(
+    recent = t.contribution.filter(F.col("receive_date") > wall_clock(since)).select(
         F.col("id").alias("contribution_id"))
     cp = t.contribution_product.join(recent, "contribution_id", "left_semi")
     prod = F.broadcast(t.product.filter(F.col("name").isNotNull() & ~F.col("name").startswith("No Gift"))

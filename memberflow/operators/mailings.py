@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow import config
-from memberflow.functions.dates import print_date
+from memberflow.functions.dates import print_date, wall_clock
 from memberflow.functions.regions import normalize_region
 from memberflow.functions.text import blank, vendor_label
 from memberflow.operators import attribution as at
@@ -126,7 +126,7 @@ def _stamped(rows: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
     """Feed rows with the thank-you stamp the run sets on each payment (the queue holds unthanked ones)."""
     if run_ts is None:
         return rows
-    return rows.withColumn("thankyou_date", F.lit(run_ts).cast("timestamp_ntz"))
+    return rows.withColumn("thankyou_date", wall_clock(run_ts))
 
 
 def donation_vendor_feed(t: Tables, today: dt.date, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow import config
-from memberflow.functions.dates import midnight, shift_overflow
+from memberflow.functions.dates import midnight, shift_overflow, wall_clock
 from memberflow.functions.text import not_blank
 from memberflow.operators.contacts import ADDRESS_FIELDS, first_row_per, primary_email
 from memberflow.sources.tables import Tables
@@ -21,7 +21,7 @@ from memberflow.sources.tables import Tables
 
 def never_member_donors(t: Tables, since: dt.datetime) -> DataFrame:
     """Contacts with a contribution received on or after ``since`` and no membership row at all."""
-    recent = t.contribution.filter(F.col("receive_date") >= F.lit(since).cast("timestamp_ntz"))
+    recent = t.contribution.filter(F.col("receive_date") >= wall_clock(since))
     members = t.membership.select("contact_id").distinct()
     per = recent.groupBy("contact_id").agg(F.count_distinct("id").alias("gifts"),
                                           F.max("receive_date").alias("last_receive_date"))
@@ -37,7 +37,7 @@ def audience_members(t: Tables, as_of: dt.date) -> DataFrame:
     lapsed_from = shift_overflow(as_of, -6)
     c = live.filter((F.col("end_date") >= F.lit(lapsed_from)) & (F.col("end_date") < F.lit(as_of))) \
         .groupBy("contact_id").agg(F.max("end_date").alias("end_date")).withColumn("audience", F.lit("c"))
-    b = t.contact.filter(F.col("comp_end_date") >= F.lit(midnight(as_of)).cast("timestamp_ntz")).select(
+    b = t.contact.filter(F.col("comp_end_date") >= wall_clock(midnight(as_of))).select(
         F.col("id").alias("contact_id"), F.lit(None).cast("date").alias("end_date"), F.lit("b").alias("audience"))
     d = never_member_donors(t, midnight(shift_overflow(as_of, -18))).select(
         "contact_id", F.lit(None).cast("date").alias("end_date"), F.lit("d").alias("audience"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberflow import config
-from memberflow.functions.dates import shift_clamped, shift_overflow
+from memberflow.functions.dates import shift_clamped, shift_overflow, wall_clock
 from memberflow.functions.text import not_blank
 from memberflow.operators.contacts import primary_address, primary_email
 from memberflow.operators.memberships import drop_superseded, renewable
@@ -174,18 +174,19 @@ def run_counts(t: Tables, jobs: list[tuple[str, DataFrame]]) -> DataFrame:
 def reminder_activities(outbox: DataFrame, run_ts: dt.datetime, id_base: int = 0, job_code: int = 0) -> DataFrame:
     """One completed activity per reminder in the outbox.
 
-    Ids derive from the outbox key (membership id and segment), so a rerun on the same input gives the
-    same ids without any global numbering pass.
+    Ids derive from membership, run day, job and segment: runs of different days never share one, and a
+    rerun on the same day gives the same ids without any global numbering pass.
     """
+    day = (run_ts.date() - dt.date(1970, 1, 1)).days  # below 2 ** 16 until the year 2149
     seg_code = F.when(F.col("segment") == "r", 0).otherwise(1)
     return outbox.select(
-        (F.lit(id_base) + F.col("membership_id") * 4 + F.lit(job_code) * 2 + seg_code).cast("bigint").alias("activity_id"),
+        (F.lit(id_base) + F.col("membership_id") * (1 << 18) + F.lit(day * 4 + job_code * 2) + seg_code).cast("bigint").alias("activity_id"),
         F.col("membership_id").alias("source_record_id"),
         F.col("contact_id").alias("source_contact_id"),
         F.concat(F.col("membership_type"), F.lit(", End Date - "), F.date_format("end_date", "yyyy-MM-dd")).alias("subject"),
         F.lit(config.REMINDER_ACTIVITY_TYPE).cast("int").alias("activity_type_id"),
         F.lit("Completed").alias("status"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("activity_date_time"),
+        wall_clock(run_ts).alias("activity_date_time"),
     )
 
 

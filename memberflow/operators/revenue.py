@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberflow import config
+from memberflow.functions.dates import midnight, wall_clock
 from memberflow.operators.chapters import chapter_members, region_by_postal_prefix
 from memberflow.operators.contacts import primary_address
 from memberflow.operators.ids import max_id
@@ -40,7 +41,7 @@ def reassignable(t: Tables, label: str, since: dt.date = config.REASSIGN_FLOOR)
                     & (F.col("contribution_status_id") == config.COMPLETED)
                     & F.col("total_amount").isNotNull() & (F.col("total_amount") != 0)
                     & F.col("contribution_page_id").isNull()
-                    & (F.col("receive_date") >= F.lit(dt.datetime.combine(since, dt.time())))
+                    & (F.col("receive_date") >= wall_clock(midnight(since)))
                     & (F.col("chapter").isNull() | F.col("chapter").isin(*PLACEHOLDER_CHAPTERS))
                     & ~F.coalesce(F.col("source").rlike(LEDGER_PREFIX), F.lit(False)))
     booked = c.select(ledger_origin(F.col("source")).alias("id")).filter(F.col("id").isNotNull()).distinct()
@@ -80,7 +81,7 @@ def reassign_entries(t: Tables, rows: DataFrame, label: str, region: str, run_da
         (F.lit(top) + F.col("id") * 2 + F.col("k")).cast("bigint").alias("id"),
         F.col("id").alias("reversal_of"), "leg", "contact_id", "contribution_type_id", "contribution_status_id",
         F.col("amt").cast("decimal(20,2)").alias("total_amount"),
-        F.lit(dt.datetime.combine(run_date, dt.time())).cast("timestamp_ntz").alias("receive_date"),
+        wall_clock(midnight(run_date)).alias("receive_date"),
         F.col("src").alias("source"), F.lit("Cash").alias("payment_instrument"),
         F.lit(None).cast("string").alias("trxn_id"), F.lit(None).cast("string").alias("invoice_id"),
         F.col("rg").alias("region"), F.col("ch").alias("chapter"))

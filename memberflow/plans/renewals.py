@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberflow import config
+from memberflow.functions.dates import wall_clock
 from memberflow.operators import memberships as ms
 from memberflow.operators import renewals as rn
 from memberflow.session import checkpoint_root, work_dir
@@ -76,9 +77,9 @@ def latest_membership_payment(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _send(spark: SparkSession, outbox: DataFrame, name: str, run_ts: dt.datetime, job_code: int,
           out_dir: str | None) -> str:
-    """Append one completed activity per reminder sent; returns the run folder."""
+    """Append one completed activity per reminder sent, unless this day's run has logged it already; returns the run folder."""
     base = out_dir or work_dir(spark, name)
-    files.append_rows(rn.reminder_activities(outbox, run_ts, job_code=job_code), f"{base}/activity")
+    files.append_new_rows(rn.reminder_activities(outbox, run_ts, job_code=job_code), f"{base}/activity", "activity_id")
     return base
 
 
@@ -95,7 +96,7 @@ def email_renewal_outbox(spark: SparkSession, tables_dir: str, as_of: dt.date =
     outbox = rn.email_outbox_from(t, processed).checkpoint()
     base = _send(spark, outbox, "email-reminders", run_ts, 0, out_dir)
     counts = rn.run_counts(t, [("membership", processed)])
-    files.append_run_summary(counts.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")), f"{base}/runs")
+    files.append_run_summary(counts.withColumn("run_ts", wall_clock(run_ts)), f"{base}/runs")
     return outbox
 
 
@@ -120,5 +121,5 @@ def renewal_reminder_activities(spark: SparkSession, tables_dir: str, as_of: dt.
     table below ``out_dir``."""
     checkpoint_root(spark)
     activities = rn.reminder_activities(rn.email_renewal_outbox(Tables(spark, tables_dir), as_of), run_ts).checkpoint()
-    files.append_rows(activities, f"{out_dir or work_dir(spark, 'reminder-activities')}/activity")
+    files.append_new_rows(activities, f"{out_dir or work_dir(spark, 'reminder-activities')}/activity", "activity_id")
     return activities

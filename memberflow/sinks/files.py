@@ -6,6 +6,7 @@ so a job never clobbers a path a running plan may still be reading.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,15 +29,15 @@ def write_mailing_csv(df: DataFrame, path: str, cols: list[str], order: list[str
     written by one task in sorted order, so the file reads top to bottom as printed.
     """
     header = ",".join(f'"{c}"' for c in cols)
-    keys = [F.col(k).cast("string") for k in order]
-    body = df.select(F.col(part), F.lit(2).alias("_kind"), F.array(*keys).alias("_key"),
+    keys = [f"_key{i}" for i in range(len(order))]  # keep their types, so numbers sort as numbers
+    body = df.select(F.col(part), F.lit(2).alias("_kind"), *[F.col(c).alias(k) for c, k in zip(order, keys)],
                      csv_line(cols).alias("value"))
-    heads = titles.select(F.col(part), F.lit(1).alias("_kind"), F.array().cast("array<string>").alias("_key"),
+    heads = titles.select(F.col(part), F.lit(1).alias("_kind"),
                           F.lit(header).alias("value"))
-    tops = titles.select(F.col(part), F.lit(0).alias("_kind"), F.array().cast("array<string>").alias("_key"),
+    tops = titles.select(F.col(part), F.lit(0).alias("_kind"),
                          quote_field(F.col("title")).alias("value"))
-    lines = tops.unionByName(heads).unionByName(body)
-    lines = lines.repartition(F.col(part)).sortWithinPartitions(part, "_kind", *[F.col("_key")[i] for i in range(len(order))])
+    lines = tops.unionByName(heads).unionByName(body, allowMissingColumns=True)
+    lines = lines.repartition(F.col(part)).sortWithinPartitions(part, "_kind", *keys)
     lines.select(part, "value").write.mode("errorifexists").partitionBy(part).text(path)
 
 
@@ -104,6 +105,18 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_new_rows(df: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose ``key`` the table at ``path`` lacks; a repeated run appends nothing."""
+    try:
+        logged = df.sparkSession.read.schema(df.schema).parquet(path).select(key)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        df = df.join(logged, key, "left_anti").select(*df.columns)
+    append_rows(df, path)
+
+
 def write_audit_extract(df: DataFrame, path: str) -> None:
     """A tab-separated extract with a header row, for people checking a change before it is made."""
     df.write.mode("errorifexists").option("header", True).option("sep", "\t").csv(path)

@@ -52,7 +52,7 @@ def start_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
                  files_per_batch: int | None = None) -> StreamingQuery:
     """Land the payment feed into a clean table with one row per payment id."""
     _use_rocksdb_state(spark)
-    out = payment_stream(spark, source, files_per_batch).dropDuplicates(["id"]).select(*LANDED_COLUMNS)
+    out = payment_stream(spark, source, files_per_batch).dropDuplicates(["id"])
     return (out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())
 
@@ -77,5 +77,5 @@ def pending_thanks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contribution_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the payment landing stream over the payment table to the end and return the landed table."""
-    return _run(spark, tables_dir, start_ingest, "payment-ingest")
+    """Run the payment landing stream over the payment table to the end; all columns land, the main ones are returned."""
+    return _run(spark, tables_dir, start_ingest, "payment-ingest").select(*LANDED_COLUMNS)

@@ -3,13 +3,16 @@
 import datetime as dt
 import os
 import tempfile
+import time
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from memberflow import schemas
+from memberflow.functions.dates import wall_clock
 from memberflow.operators import transfer as tr
+from memberflow.operators.renewals import reminder_activities
 from memberflow.sinks import files
 from memberflow.sources.tables import Tables
 from memberflow.sources.territory import read_territory
@@ -202,3 +205,32 @@ def test_email_reminder_run_appends_activities_and_counts(spark):
     expected = {(r.segment, r.processed, r.no_email, r.sent) for r in
                 rn.reminder_run_counts(Tables(spark, sf), config.DEFAULT_CLOCK.as_of).filter("job = 'membership'").collect()}
     assert recorded == expected
+
+
+def test_mailing_csv_sorts_numbers_as_numbers(spark):
+    df = spark.createDataFrame([("a", 22913), ("a", 2605), ("a", 7)], "segment string, contact_id bigint")
+    titles = spark.createDataFrame([("a", "List")], "segment string, title string")
+    path = os.path.join(tempfile.mkdtemp(prefix="order-"), "out")
+    files.write_mailing_csv(df, path, ["contact_id"], ["contact_id"], titles)
+    assert [r.value for r in spark.read.text(path).collect()] == ['"List"', '"contact_id"', '"7"', '"2605"', '"22913"']
+
+
+def test_reminder_log_over_several_runs(spark):
+    outbox = spark.createDataFrame([(1, 5, "r", "Individual", dt.date(2013, 5, 1)), (2, 6, "l", "Family", dt.date(2012, 5, 1))],
+                                   "membership_id bigint, contact_id bigint, segment string, membership_type string, end_date date")
+    path = os.path.join(tempfile.mkdtemp(prefix="log-"), "activity")
+    for day in (dt.datetime(2013, 4, 1, 9), dt.datetime(2013, 5, 1, 9), dt.datetime(2013, 5, 1, 9)):
+        files.append_new_rows(reminder_activities(outbox, day), path, "activity_id")
+    log = spark.read.parquet(path)
+    assert (log.count(), log.select("activity_id").distinct().count()) == (4, 4)
+
+
+def test_run_time_does_not_follow_the_machines_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/Denver")
+    time.tzset()
+    try:
+        shown = spark.range(1).select(wall_clock(dt.datetime(2013, 4, 1, 9)).cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert shown == "2013-04-01 09:00:00"
