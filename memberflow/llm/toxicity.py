@@ -1,6 +1,10 @@
-"""Toxicity by a classifier chain of linear models on word beginnings.
+"""Toxicity of passages by a classifier chain of linear models on word beginnings.
 
-The categories have an order.  Each model sees which telling word beginnings a text has, and how likely the
+A text is read in overlapping passages of bounded length, so one insult deep inside a long text counts as much as
+in a short one, and much harmless text never adds up to an insult.  The text is as toxic as its worst passage.
+The other categories describe a text as a whole and are averaged over its passages.
+
+The categories have an order.  Each model sees which telling word beginnings a passage has, and how likely the
 earlier categories are.  While learning, those likelihoods come from models that did not see the text, so
 later models learn how far to trust them.  Beginnings catch inflected and compound words in any language.
 """
@@ -18,6 +22,8 @@ from memberflow.llm.common import add_columns
 from memberflow.llm.labelled import fit_logistic, sigmoid
 from memberflow.llm.texts import Words, slices
 
+STEP = 200  # words from one passage to the next; each has twice as many, and shorter texts are one passage
+TURNS = 2  # how often the last category is learned, each time from better chosen passages
 WIDTHS = (4, 5, 6, 7, 8, 10)
 SLOTS = 1 << 22
 FOLDS = 5
@@ -36,30 +42,72 @@ class Link:
     weights: np.ndarray
 
 
-def _select(texts: list[np.ndarray], y: np.ndarray, most: int, least_gain: float) -> np.ndarray:
-    """Slots that occur in texts of the category more often than chance explains, by likelihood ratio."""
-    inside = np.zeros(SLOTS)
-    everywhere = np.zeros(SLOTS)
-    for slots, label in zip(texts, y):
-        everywhere[slots] += 1
-        if label:
-            inside[slots] += 1
+@dataclass
+class Passages:
+    """Slots of all passages in a row, the passage that each stands in, and the text of each passage."""
+
+    slots: np.ndarray
+    inside: np.ndarray
+    owner: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Passages:
+        """The passages for which ``chosen`` is true."""
+        here = chosen[self.inside]
+        return Passages(self.slots[here], (np.cumsum(chosen) - 1)[self.inside[here]], self.owner[chosen])
+
+    def design(self, slots: np.ndarray) -> np.ndarray:
+        """Which of ``slots`` each passage has, as 0 or 1."""
+        place = np.full(SLOTS, -1, np.int16)
+        place[slots] = np.arange(len(slots))
+        column = place[self.slots]
+        out = np.zeros((len(self.owner), len(slots)))
+        out[self.inside[column >= 0], column[column >= 0]] = 1
+        return out
+
+
+def _select(passages: Passages, y: np.ndarray, most: int, least_gain: float) -> np.ndarray:
+    """Slots that occur in passages of the category more often than chance explains, by likelihood ratio.
+
+    Most passages that have such a slot belong to the category: weaker signs would add up over the passages of a long text.
+    """
+    inside = np.bincount(passages.slots[y[passages.inside] > 0], minlength=SLOTS)
+    everywhere = np.bincount(passages.slots, minlength=SLOTS)
     used = np.flatnonzero(inside > 1)
     a, n = inside[used], everywhere[used]
     base = max(y.mean(), 1e-9)
     rate = a / n
+    least = max(base, 0.5)
     gain = 2 * (a * np.log(rate / base) + (n - a) * np.log(np.maximum(1 - rate, 1e-9) / max(1 - base, 1e-9)))
-    order = np.argsort(-np.where(rate > base, gain, 0), kind="stable")[:most]
-    return np.sort(used[order[(gain[order] > least_gain) & (rate[order] > base)]])
+    order = np.argsort(-np.where(rate > least, gain, 0), kind="stable")[:most]
+    return np.sort(used[order[(gain[order] > least_gain) & (rate[order] > least)]])
+
+
+def _passages(words: Words) -> np.ndarray:
+    """How many passages each text has: all words are in one, and all but those at the ends in two."""
+    return np.maximum(1, -(-words.counts() // STEP) - 1)
+
 
+def _fit(passages: Passages, earlier: np.ndarray, y: np.ndarray, most: int, least_gain: float, turns: int = 1) -> Link:
+    """Learns a category from the texts' labels ``y``.
 
-def _fit(texts: list[np.ndarray], earlier: np.ndarray, y: np.ndarray, most: int, least_gain: float) -> Link:
-    slots = _select(texts, y, most, least_gain)
-    return Link(slots, fit_logistic(np.hstack([_design(texts, slots), earlier]), y, penalty=0.2))
+    No passage of a text outside the category belongs to it.  Of a text inside, all do in the first turn; in later
+    ones the passage that the model finds likeliest does, and the others are left out.
+    """
+    used = np.ones(len(passages.owner), bool)
+    for turn in range(turns):
+        if turn:
+            order = np.lexsort((-_likelihood(link, passages, earlier), passages.owner))
+            used = y[passages.owner] == 0
+            used[order[np.flatnonzero(np.diff(passages.owner[order], prepend=-1))]] = True
+        chosen = passages.take(used)
+        label = y[chosen.owner]
+        slots = _select(chosen, label, most, least_gain)
+        link = Link(slots, fit_logistic(np.hstack([chosen.design(slots), earlier[used]]), label, penalty=0.2))
+    return link
 
 
-def _design(texts: list[np.ndarray], slots: np.ndarray) -> np.ndarray:
-    return np.array([np.isin(slots, t, assume_unique=True) for t in texts], float).reshape(len(texts), len(slots))
+def _likelihood(link: Link, passages: Passages, earlier: np.ndarray) -> np.ndarray:
+    return sigmoid(np.hstack([passages.design(link.slots), earlier, np.ones((len(earlier), 1))]) @ link.weights)
 
 
 def fit_chain(sample: DataFrame, categories: list[str], most: int = 400, least_gain: float = 14.0) -> list[Link]:
@@ -72,28 +120,39 @@ def fit_chain(sample: DataFrame, categories: list[str], most: int = 400, least_g
         for batch in batches:
             for start, end, words in slices(batch.column(0)):
                 found = _beginnings(words)
-                sets = [np.unique(found[:, a:b]).tobytes() for a, b in zip(words.first[:-1], words.first[1:])]
+                sets = [b"".join(np.append(np.unique(found[:, at:min(at + 2 * STEP, b)]), np.int32(-1)).tobytes() for at in range(a, a + n * STEP, STEP))
+                        for a, b, n in zip(words.first[:-1], words.first[1:], _passages(words))]
                 yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), *[
                     batch.column(1 + i).slice(start, end - start).cast(pa.int32()) for i in range(len(categories))]], ["slots", *categories])
 
     rows = sample.select("text", *categories).mapInArrow(run, "slots binary, " + ", ".join(f"`{c}` int" for c in categories)).toArrow()
     rows = rows.sort_by([("slots", "ascending"), *[(c, "ascending") for c in categories]])
-    texts = [np.frombuffer(s.as_buffer(), np.int32) for s in rows["slots"]]
+    return _learn([np.frombuffer(s.as_buffer(), np.int32) for s in rows["slots"]], [rows[c].to_numpy() for c in categories], most, least_gain)
+
+
+def _learn(texts: list[np.ndarray], labels: list[np.ndarray], most: int, least_gain: float) -> list[Link]:
+    """``texts``: the slots of each passage, every passage followed by -1."""
     fold = np.array([int(t.sum() + len(t)) % FOLDS for t in texts], int)  # copies of a text share a fold
-    earlier, links = np.zeros((len(texts), 0)), []
-    for category in categories:
-        y = rows[category].to_numpy().astype(float)
+    line = np.concatenate([np.zeros(0, np.int32), *texts])
+    ends = line < 0
+    passages = Passages(line[~ends], np.cumsum(ends)[~ends], np.repeat(np.arange(len(texts)), [len(t) for t in texts])[ends])
+    fold = fold[passages.owner]
+    earlier, links = np.zeros((len(fold), 0)), []
+    for y in labels:
+        y = y.astype(float)
         if not len(y):
             links.append(Link(np.zeros(0, int), np.zeros(len(links) + 1)))
             continue
-        links.append(_fit(texts, earlier, y, most, least_gain))
-        unseen = np.full(len(y), y.mean())
+        if len(links) == len(labels) - 1:
+            links.append(_fit(passages, earlier, y, most, least_gain, TURNS))
+            break
+        links.append(_fit(passages, earlier, y, most, least_gain))
+        unseen = np.full(len(fold), y.mean())
         for k in range(FOLDS):
-            seen, held = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
-            if len(seen) and len(held):
-                part = _fit([texts[i] for i in seen], earlier[seen], y[seen], most, least_gain)
-                x = np.hstack([_design([texts[i] for i in held], part.slots), earlier[held], np.ones((len(held), 1))])
-                unseen[held] = sigmoid(x @ part.weights)
+            held = fold == k
+            if held.any() and not held.all():
+                part = _fit(passages.take(~held), earlier[~held], y, most, least_gain)
+                unseen[held] = _likelihood(part, passages.take(held), earlier[held])
         earlier = np.hstack([earlier, unseen[:, None]])
     return links
 
@@ -101,28 +160,38 @@ def fit_chain(sample: DataFrame, categories: list[str], most: int = 400, least_g
 def add_toxicity(docs: DataFrame, links: list[Link], columns: list[str], text: str = "text") -> DataFrame:
     """``docs`` with the likelihood of every category, 0 to 1, in ``columns``; existing ones are replaced.
 
-    Whole texts count.  Null and blank texts get what the models say of a text without words.
+    All passages of a text are read; the likeliest counts for the last category, their mean for the others.  Null and blank texts get what the models say of a
+    passage without words.
     """
-    def prepare():
-        places = []
-        for link in links:
-            place = np.full(SLOTS, -1, np.int16)
-            place[link.slots] = np.arange(len(link.slots))
-            places.append(place)
-
-        def compute(texts: pa.Array) -> list:
-            out = np.zeros((len(links), len(texts)))
-            for start, end, words in slices(texts):
-                found = _beginnings(words)
-                owner = np.repeat(np.arange(end - start), words.counts())
-                for i, (link, place) in enumerate(zip(links, places)):
-                    n = len(link.slots)
-                    hits = place[found]
-                    seen = np.unique(np.broadcast_to(owner, hits.shape)[hits >= 0] * (n + 1) + hits[hits >= 0])
-                    total = np.bincount(seen // (n + 1), link.weights[seen % (n + 1)], end - start) + link.weights[-1]
-                    out[i, start:end] = sigmoid(total + link.weights[n:-1] @ out[:i, start:end])
-            return list(out)
-
-        return compute
-
-    return add_columns(docs, text, [T.StructField(c, T.DoubleType()) for c in columns], prepare)
+    return add_columns(docs, text, [T.StructField(c, T.DoubleType()) for c in columns], lambda: _scorer(links))
+
+
+def _scorer(links: list[Link]):
+    places = []
+    for link in links:
+        place = np.full(SLOTS, -1, np.int16)
+        place[link.slots] = np.arange(len(link.slots))
+        places.append(place)
+
+    def compute(texts: pa.Array) -> list:
+        out = np.zeros((len(links), len(texts)))
+        for start, end, words in slices(texts):
+            found, number = _beginnings(words), _passages(words)
+            first = np.cumsum(number) - number
+            owner = np.repeat(np.arange(end - start), words.counts())
+            step = (np.arange(len(owner)) - words.first[owner]) // STEP
+            # Every word is in the passage that begins with its step and in the one before, where they exist.
+            inside = first[owner] + np.stack([np.maximum(step - 1, 0), np.minimum(step, number[owner] - 1)])
+            likely = np.zeros((len(links), number.sum()))
+            for i, (link, place) in enumerate(zip(links, places)):
+                n = len(link.slots)
+                hits = place[found]
+                width, word = np.nonzero(hits >= 0)
+                seen = np.unique(inside[:, word] * (n + 1) + hits[width, word])
+                total = np.bincount(seen // (n + 1), link.weights[seen % (n + 1)], likely.shape[1]) + link.weights[-1]
+                likely[i] = sigmoid(total + link.weights[n:-1] @ likely[:i])
+            out[:, start:end] = np.add.reduceat(likely, first, axis=1) / number
+            out[-1, start:end] = np.maximum.reduceat(likely[-1], first)
+        return list(out)
+
+    return compute

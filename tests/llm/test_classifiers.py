@@ -40,6 +40,21 @@ def test_classifiers_recognise_unseen_texts(spark, odd_docs, no_docs):
     assert {r.t for r in toxicity.add_toxicity(odd_docs, nothing, ["t"]).collect()} == {0.5}
 
 
+def test_long_texts_are_as_toxic_as_their_worst_passage(spark):
+    # Made-up texts: toxic ones hold four slight insults, and every tenth clean one holds one of them.
+    slight = [a + b + "zzle" for a in "bcdfghjk" for b in "aeiou"]
+    draw, rows = random.Random(5), []
+    for i in range(600):
+        words = [*invented(i, 100).split(), *draw.sample(slight, 4 if i % 4 == 0 else int(i % 10 == 1))]
+        rows.append((" ".join(draw.sample(words, len(words))), int(i % 4 == 0)))
+    links = toxicity.fit_chain(spark.createDataFrame(rows, "text string, toxic int"), ["toxic"])
+    clean = [text for text, toxic in rows if not toxic]
+    deep = [*clean[:200], " ".join(slight[:6]), *clean[200:]]
+    docs = spark.createDataFrame([(1, " ".join(clean)), (2, " ".join(deep))], "doc_id int, text string")
+    likely = {r.doc_id: r.t for r in toxicity.add_toxicity(docs, links, ["t"]).collect()}
+    assert likely[1] < 0.3 <= likely[2], likely
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, odd_docs, no_docs, tmp_path):
     rows = spark.createDataFrame(made_up(400), SCHEMA)
     folder = str(tmp_path)
