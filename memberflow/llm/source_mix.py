@@ -3,6 +3,7 @@
 Slot i of the mix lies at the golden-ratio point frac(i * phi); the source whose part of the cumulative
 weights holds that point gets the slot.  The r-th slot of a source takes the r-th block of that source's
 shuffled documents, all blocks having the same number of words.  A source that runs out starts again.
+Blocks that got no slot, mostly those of very small sources, follow after the last one.
 """
 
 from __future__ import annotations
@@ -63,9 +64,8 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), total_share:
     """The measured documents and the schedule that mixes them.
 
     Documents: doc (the key), row, source, size (words), source_size, target.  Schedule: slot, row, epoch,
-    from_word, words: what each slot takes of a document, in the order of the mix.  Every source's words add
-    up to its target, rounded down, unless its last slots fall behind the schedule's end; no document is taken
-    more than ``most`` times.  Null and empty texts have size 0 and are never taken; a null source is a source;
+    from_word, words: what each slot takes of a document, in the order of the mix; some numbers are unused.  Every
+    source's words add up to its target, rounded down; no document is taken more than ``most`` times.  Null and empty texts have size 0 and are never taken; a null source is a source;
     repeated rows are documents of their own as long as their keys differ, and else share one row number.
     """
     size = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
@@ -107,7 +107,9 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), total_share:
     taken = points.join(cells, "cell").where("point >= since and point < until").select(
         "slot", "turn", F.floor(F.col("slot") / CHUNK_ROWS).alias("chunk"))
     ranked = running_begin(taken, "turn", "chunk", ["slot"], F.lit(1)).select("turn", "slot", F.col("begin").alias("rank"))
-    schedule = ranked.join(blocks, ["turn", "rank"]).select("slot", "row", "doc", "epoch", "from_word", "words")
+    # Blocks without a slot take turns by rank after all others.
+    behind = slots + F.col("rank") * sources + F.col("turn")
+    schedule = blocks.join(ranked, ["turn", "rank"], "left").select(F.coalesce("slot", behind).alias("slot"), "row", "doc", "epoch", "from_word", "words")
     return measured, schedule
 
 

@@ -3,6 +3,8 @@
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from memberflow.llm import fingerprints, source_mix
 from tests.llm.conftest import invented
 
@@ -43,6 +45,17 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     assert source_mix.taken_words(*source_mix.mix_sources(no_docs)).count() == 0
 
 
+def test_sources_smaller_than_a_block_reach_their_targets(spark):
+    sizes = [60_000, *[20 + i % 90 for i in range(120)]]
+    docs = spark.createDataFrame([(i, invented(i, n), f"s{i:03}") for i, n in enumerate(sizes)], "doc_id bigint, text string, source string")
+    measured, schedule = source_mix.mix_sources(docs)
+    rows = source_mix.taken_words(measured, schedule).collect()
+    assert len(rows) == len(sizes) and all(r.taken == int(r.target) for r in rows)
+    blocks = schedule.groupBy("slot").agg(F.sum("words").alias("words"), F.countDistinct("doc").alias("docs")).collect()
+    assert all(r.words <= 256 and r.docs == 1 for r in blocks)
+    assert {r.doc_id for r in source_mix.mixed_documents(docs).collect()} >= set(range(1, len(sizes)))
+
+
 def shingles(text: str) -> set:
     words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
