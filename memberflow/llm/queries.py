@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.llm import external_shuffle, fingerprints, jaccard_join, kd_search, language_model, quality, sentencepiece_table, source_mix, toxicity, warc
+from memberflow.llm import (bit_neighbours, external_shuffle, fingerprints, jaccard_join, kd_search, language_model, quality, ranked_search,
+                            sentencepiece_table, source_mix, toxicity, warc, whitening)
 from memberflow.llm.common import table
 from memberflow.llm.labelled import labelled_texts
 from memberflow.session import work_dir
@@ -107,3 +108,19 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return external_shuffle.shuffle_to_shards(table(spark, tables_dir, "documents")).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the eight strongest components of all.  A deviation beyond 64 bits is null."""
+    found = whitening.whiten(table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def near_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near ones it belongs to."""
+    return bit_neighbours.near_groups(table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

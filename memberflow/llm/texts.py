@@ -63,8 +63,11 @@ class Words:
         return np.diff(self.first)
 
 
-def slices(column: pa.Array, lower: bool = True) -> Iterator[tuple[int, int, Words]]:
-    """Cuts a column of texts (null counts as empty) into ``(from row, to row, words)``."""
+def slices(column: pa.Array, lower: bool = True, limit: int = SLICE_BYTES, breaks: np.ndarray = _SPACE) -> Iterator[tuple[int, int, Words]]:
+    """Cuts a column of texts (null counts as empty) into ``(from row, to row, words)`` of up to ``limit`` bytes.
+
+    ``breaks`` marks the 256 byte values that stand between words.
+    """
     column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return
@@ -73,15 +76,15 @@ def slices(column: pa.Array, lower: bool = True) -> Iterator[tuple[int, int, Wor
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        to = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, "right")) - 1)
+        to = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, "right")) - 1)
         part = data[bounds[row]:bounds[to]]
-        yield row, to, _split(_LOWER[part] if lower else part, bounds[row:to + 1] - bounds[row])
+        yield row, to, _split(_LOWER[part] if lower else part, bounds[row:to + 1] - bounds[row], breaks)
         row = to
 
 
-def _split(data: np.ndarray, offsets: np.ndarray) -> Words:
+def _split(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> Words:
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True  # a text's end is also a word's end
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
