@@ -52,6 +52,7 @@ JOBS = {
     "vendor_dues_queue": fulfilment.vendor_dues_queue,
     "fulfilment_templates": fulfilment.fulfilment_templates,
     "donation_thankyou_letters": fulfilment.donation_thankyou_letters,
+    "thankyou_letter_contents": fulfilment.thankyou_letter_contents,
     "thankyou_stamp": fulfilment.thankyou_stamp,
     "membership_welcome_letters": fulfilment.membership_welcome_letters,
     "membership_for_payment": fulfilment.membership_for_payment,
@@ -76,6 +77,7 @@ JOBS = {
     "postal_renewal_list": mailings.postal_renewal_list,
     "renewal_mailing_files": mailings.renewal_mailing_files,
     "contribution_snapshot": mailings.contribution_snapshot,
+    "vendor_feed_columns": mailings.vendor_feed_columns,
     "donation_vendor_feed": mailings.donation_vendor_feed,
     "membership_vendor_feed": mailings.membership_vendor_feed,
     "pending_thanks_stream": mailings.pending_thanks_stream,

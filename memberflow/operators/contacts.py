@@ -152,6 +152,28 @@ def employee_address_fallback(t: Tables, only: DataFrame | None = None) -> DataF
         "contact_id", "b.employee_id", "b.address_id", *[f"b.{c}" for c in ADDRESS_FIELDS])
 
 
+def mailing_address(t: Tables, only: DataFrame | None = None) -> DataFrame:
+    """Each contact's primary address, or an employee's whole address when its street is blank.
+
+    ``only`` (a frame with ``contact_id``) limits the work to the contacts being mailed.
+    """
+    own = primary_address(restrict_to(t.address, "contact_id", only))
+    fallback = employee_address_fallback(t, only).drop("employee_id")
+    contacts = restrict_to(t.contact, "id", only).select(F.col("id").alias("contact_id"))
+    joined = contacts.join(own, "contact_id", "left").join(
+        fallback.select("contact_id", *[F.col(c).alias("_f_" + c) for c in fallback.columns if c != "contact_id"]),
+        "contact_id", "left")
+    use_fb = blank(F.col("street_address")) & F.col("_f_address_id").isNotNull()
+    cols = ["address_id", *ADDRESS_FIELDS]
+    return joined.select("contact_id", *[F.when(use_fb, F.col("_f_" + c)).otherwise(F.col(c)).alias(c) for c in cols])
+
+
+def country_labels(t: Tables) -> DataFrame:
+    """Country names by code: country_id, country."""
+    return options(t.option_value, config.GROUP_COUNTRY).select(
+        F.col("value").try_cast("int").alias("country_id"), F.col("label").alias("country"))
+
+
 def address_blocks(t: Tables) -> DataFrame:
     """Printable address block per contact with a primary address."""
     countries = options(t.option_value, config.GROUP_COUNTRY).select(

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberflow import config
-from memberflow.functions.dates import midnight, wall_clock
+from memberflow.functions.dates import midnight, print_date, wall_clock
 from memberflow.functions.regions import normalize_region
-from memberflow.functions.text import (address_block, decode_list, encode_list, escape_html, short_type_label,
+from memberflow.functions.text import (address_block, decode_list, encode_list, escape_html, nonblank_or_null, short_type_label,
                                        vendor_label)
-from memberflow.operators.contacts import primary_address, restrict_to
+from memberflow.operators.contacts import country_labels, mailing_address, organization_contact, primary_email, restrict_to
 from memberflow.session import checkpoint_root
 from memberflow.sources.tables import Tables, distinct_payments, options
 
@@ -143,23 +143,64 @@ def membership_title(type_id: Column, region: Column) -> Column:
             .when(type_id.isin(4, 7, 10), F.lit("Fulfillment: Club Membership")))
 
 
-def letter_recipients(t: Tables, only: DataFrame | None = None) -> DataFrame:
-    """Name and printable address block of every contact (or of the ``contact_id`` values of ``only``)."""
-    addr = primary_address(restrict_to(t.address, "contact_id", only))
-    c = restrict_to(t.contact, "id", only).select(F.col("id").alias("contact_id"), "display_name", "first_name", "contact_type")
-    return c.join(addr, "contact_id", "left").select(
-        "contact_id", F.coalesce(F.col("first_name"), F.col("display_name"), F.lit(config.DEFAULT_GREETING)).alias("_greet"),
+def letter_recipients(t: Tables, only: DataFrame, today: dt.date) -> DataFrame:
+    """Whom and where to write to, for the ``contact_id`` values of ``only``.
+
+    Organisations are greeted by the person chosen for them, and people by their own first name.  The address is
+    the contact's own or, without a street, the one borrowed from an employee.
+    """
+    org = organization_contact(t, today, only=only).select(
+        F.col("organization_id").alias("contact_id"), F.col("first_name").alias("_fn"), F.col("last_name").alias("_ln"),
+        F.col("email").alias("_person_email"))
+    mail = primary_email(restrict_to(t.email, "contact_id", only)).select("contact_id", "email")
+    people = restrict_to(t.contact, "id", only).select(F.col("id").alias("contact_id"), "display_name", "first_name", "contact_type")
+    rows = (people.join(mailing_address(t, only), "contact_id", "left").join(country_labels(t), "country_id", "left")
+            .join(org, "contact_id", "left").join(mail, "contact_id", "left"))
+    is_org = F.col("contact_type") == "Organization"
+    named = F.col("_fn").isNotNull() | F.col("_ln").isNotNull()
+    return rows.select(
+        "contact_id", "display_name",
         address_block(F.col("display_name"), F.col("street_address"), F.col("supplemental_address_1"), F.col("city"),
-                      F.col("state_province"), F.col("postal_code"), F.col("postal_code_suffix"),
-                      F.lit(None).cast("string")).alias("_block"))
+                      F.col("state_province"), F.col("postal_code"), F.col("postal_code_suffix"), F.col("country")).alias("address_block"),
+        F.when(is_org, F.col("_fn")).otherwise(F.col("first_name")).alias("greeting_name"),
+        F.when(is_org & named, F.concat_ws(" ", "_fn", "_ln")).alias("contact_person"),
+        F.coalesce(nonblank_or_null(F.col("_person_email")), F.col("email")).alias("email"))
+
+
+def gift_details(t: Tables, payments: DataFrame) -> DataFrame:
+    """``payments`` (contribution_id, gift) with the gift's name, SKU and, from the payment's own row, its option."""
+    ids = payments.select("contribution_id")
+    chosen = t.contribution_product.join(ids, "contribution_id", "left_semi").groupBy(
+        "contribution_id", F.col("product_id").alias("gift")).agg(F.min("product_option").alias("product_option"))
+    goods = F.broadcast(t.product.select(F.col("id").alias("gift"), F.col("name").alias("gift_name"), "sku"))
+    given = F.col("gift") != 0
+    return payments.join(chosen, ["contribution_id", "gift"], "left").join(goods, "gift", "left").select(
+        *payments.columns, *[F.when(given, F.col(c)).alias(c) for c in ("gift_name", "product_option", "sku")])
+
 
+def donation_contents(t: Tables, queue: DataFrame, today: dt.date) -> DataFrame:
+    """What a thank-you letter prints besides its body, for every payment of an in-house donation queue."""
+    labels = short_type_labels(t).select(F.col("code").alias("contribution_type_id"), F.col("short_label").alias("fund"))
+    return (gift_details(t, queue).join(F.broadcast(labels), "contribution_type_id", "left")
+            .join(letter_recipients(t, queue, today), "contact_id", "left")
+            .withColumn("paid_on", print_date(F.col("receive_date"))))
 
-def render_letter(body: Column, greeting: Column, block: Column, receipt: Column) -> Column:
-    """Mail merge of one letter: escaped address block, receipt line and the body with its greeting."""
-    lines = F.concat_ws("<br/>", F.transform(F.split(F.coalesce(block, F.lit("")), "\n"), lambda x: escape_html(x)))
-    merged = F.replace(body, F.lit("{greeting}"), escape_html(greeting))
-    return F.concat(F.lit('<div class="letter"><p class="address">'), lines, F.lit("</p><p class=\"receipt\">"),
-                    escape_html(receipt), F.lit("</p>"), merged, F.lit("</div>"))
+
+def render_letter(body: Column, notes: list[Column]) -> Column:
+    """Mail merge of one letter: address, contact person, the ``notes`` that are not null, and the body with its greeting."""
+    line = lambda kind, text: F.concat(F.lit(f'<p class="{kind}">'), text, F.lit("</p>"))
+    address = F.replace(escape_html(F.coalesce("address_block", F.lit(""))), F.lit("\n"), F.lit("<br/>"))
+    person = F.concat(F.lit("Attention: "), F.col("contact_person"))
+    greeting = F.coalesce("greeting_name", "display_name", F.lit(config.DEFAULT_GREETING))
+    return F.concat_ws("", F.lit('<div class="letter">'), line("address", address), line("person", escape_html(person)),
+                       *[line("receipt", escape_html(note)) for note in notes],
+                       F.replace(body, F.lit("{greeting}"), escape_html(greeting)), F.lit("</div>"))
+
+
+def gift_note() -> Column:
+    """The line that names the gift and its option; null without a gift."""
+    option = F.concat(F.lit(" ("), nonblank_or_null(F.trim("product_option")), F.lit(")"))
+    return F.concat(F.lit("Gift: "), F.col("gift_name"), F.coalesce(option, F.lit("")))
 
 
 def _numbered(df: DataFrame, order: list[Column], n: int) -> DataFrame:
@@ -173,7 +214,7 @@ def _numbered(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return top.withColumn("seq", F.row_number().over(Window.orderBy(*order)).cast("int")).checkpoint()
 
 
-def donation_letters(t: Tables, segment: str) -> DataFrame:
+def donation_letters(t: Tables, segment: str, today: dt.date = config.DEFAULT_CLOCK.as_of) -> DataFrame:
     """Print batch of up to 300 thank-you letters for one donation segment, in print order."""
     q = inhouse_donation_queue(t, segment).join(
         type_labels(t), F.col("contribution_type_id").cast("string") == F.col("_type_code"), "left")
@@ -182,15 +223,14 @@ def donation_letters(t: Tables, segment: str) -> DataFrame:
     q = q.join(tpl, "template_title")
     batch = _numbered(q, [F.col("gift").asc(), F.col("total_amount").asc(), F.col("contribution_id").asc()],
                       DONATION_BATCH)
-    who = letter_recipients(t, batch)
-    out = batch.join(who, "contact_id", "left")
-    receipt = F.concat(F.lit("Received "), F.date_format("receive_date", "MM/dd/yyyy"), F.lit(": $"),
-                       F.col("total_amount").cast("string"))
-    return out.select("segment", "seq", "contribution_id", "contact_id", "template_id", "template_title",
-                      render_letter(F.col("msg_html"), F.col("_greet"), F.col("_block"), receipt).alias("html"))
+    receipt = F.concat(F.lit("Received "), F.col("paid_on"), F.lit(": $"), F.col("total_amount").cast("string"),
+                       F.coalesce(F.concat(F.lit(", "), F.col("fund")), F.lit("")))
+    return donation_contents(t, batch, today).select(
+        "segment", "seq", "contribution_id", "contact_id", "template_id", "template_title",
+        render_letter(F.col("msg_html"), [receipt, gift_note()]).alias("html"))
 
 
-def membership_letters(t: Tables, segment: str) -> DataFrame:
+def membership_letters(t: Tables, segment: str, today: dt.date = config.DEFAULT_CLOCK.as_of) -> DataFrame:
     """Up to 200 oldest pending dues per segment ('i' in-house, 'p' patrol) with their welcome letter."""
     q = inhouse_dues_queue(t) if segment == "i" else patrol_dues_queue(t)
     q = _numbered(q.select("contribution_id", "contact_id", "receive_date", "total_amount"),
@@ -209,10 +249,11 @@ def membership_letters(t: Tables, segment: str) -> DataFrame:
     out = out.withColumn("membership_id", F.when(same, F.col("_mid"))) \
         .withColumn("template_title", F.when(same, membership_title(F.col("membership_type_id"), F.col("region"))))
     tpl = F.broadcast(fulfilment_templates(t).withColumnRenamed("msg_title", "template_title"))
-    out = out.join(tpl, "template_title", "left").join(letter_recipients(t, q), "contact_id", "left")
+    gifts = t.contribution_product.join(ids, "contribution_id", "left_semi").groupBy("contribution_id").agg(F.min("product_id").alias("gift"))
+    out = out.join(tpl, "template_title", "left").join(letter_recipients(t, q, today), "contact_id", "left") \
+        .join(gift_details(t, gifts), "contribution_id", "left")
     card = F.concat(F.lit("Member card: valid through "), F.coalesce(F.date_format("end_date", "MM/dd/yyyy"), F.lit("")))
-    html = F.when(F.col("template_id").isNotNull(),
-                  render_letter(F.col("msg_html"), F.col("_greet"), F.col("_block"), card))
+    html = F.when(F.col("template_id").isNotNull(), render_letter(F.col("msg_html"), [card, gift_note()]))
     return out.select(F.lit(segment).alias("segment"), "seq", "contribution_id", "contact_id", "membership_id",
                       "region", "template_id", html.alias("html"))
 
@@ -225,6 +266,12 @@ def mark_thanked(contribution: DataFrame, batch_ids: DataFrame, run_ts: dt.datet
     return out.select(*[stamp.alias(c) if c == "thankyou_date" else F.col(c) for c in contribution.columns])
 
 
+def stamped_payments(t: Tables, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """One changed row per payment of a batch (``contribution_id``): stamped now, earlier stamps kept."""
+    ids = batch.select(F.col("contribution_id").alias("id")).distinct()
+    return mark_thanked(distinct_payments(t.contribution.join(ids, "id", "left_semi")), batch, run_ts)
+
+
 def contribution_detail(t: Tables) -> DataFrame:
     """Each payment with its type labels, each gift row with product name and SKU, and its share."""
     pay = distinct_payments(t.contribution.select("id", "contact_id", "contribution_type_id", "total_amount",

@@ -48,22 +48,6 @@ def addressees(t: Tables, today: dt.date, only: DataFrame | None = None) -> Data
         F.when(is_org, F.col("_oemail")).alias("org_email"))
 
 
-def mailing_address(t: Tables, only: DataFrame | None = None) -> DataFrame:
-    """Each contact's primary address, or an employee's whole address when its street is blank.
-
-    ``only`` (a frame with ``contact_id``) limits the work to the contacts being mailed.
-    """
-    own = ct.primary_address(ct.restrict_to(t.address, "contact_id", only))
-    fallback = ct.employee_address_fallback(t, only).drop("employee_id")
-    contacts = ct.restrict_to(t.contact, "id", only).select(F.col("id").alias("contact_id"))
-    joined = contacts.join(own, "contact_id", "left").join(
-        fallback.select("contact_id", *[F.col(c).alias("_f_" + c) for c in fallback.columns if c != "contact_id"]),
-        "contact_id", "left")
-    use_fb = blank(F.col("street_address")) & F.col("_f_address_id").isNotNull()
-    cols = ["address_id", *ct.ADDRESS_FIELDS]
-    return joined.select("contact_id", *[F.when(use_fb, F.col("_f_" + c)).otherwise(F.col(c)).alias(c) for c in cols])
-
-
 def postal_renewal_list(t: Tables, as_of: dt.date) -> DataFrame:
     """US postal renewal mailing list for all six segments with addressee, payment and credit.
 
@@ -96,23 +80,64 @@ def postal_renewal_list(t: Tables, as_of: dt.date) -> DataFrame:
                       source.alias("chapter_from"), "address_id")
 
 
-def _country_labels(t: Tables) -> DataFrame:
-    return options(t.option_value, config.GROUP_COUNTRY).select(F.col("value").alias("_cv"), F.col("label").alias("country"))
+def _feed_payments(t: Tables, queue: DataFrame) -> DataFrame:
+    """The queue's payments, each once; the rest of the payment table is left out before copies are removed."""
+    ids = queue.select(F.col("contribution_id").alias("id"))
+    return distinct_payments(t.contribution.join(ids, "id", "left_semi")).withColumnRenamed("id", "contribution_id")
 
 
 def _feed_rows(t: Tables, queue: DataFrame, today: dt.date) -> DataFrame:
     """Queue rows with addressee, mailing address, country and every gift row of the payment."""
     gifts = t.contribution_product.select("contribution_id", "product_id", "product_option")
     prod = F.broadcast(t.product.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")))
-    pay = distinct_payments(t.contribution.select("id", "source", "region", "chapter", "receive_date")).select(
-        F.col("id").alias("contribution_id"), "source", F.col("region").alias("_region"),
-        F.col("chapter").alias("_chapter"), F.col("receive_date").alias("_received"))
+    pay = _feed_payments(t, queue).select(
+        "contribution_id", "source", F.col("region").alias("_region"), F.col("chapter").alias("_chapter"),
+        F.col("receive_date").alias("_received"), "contribution_type_id")
     return (queue.join(pay, "contribution_id", "left").join(addressees(t, today, queue), "contact_id", "left")
-            .join(mailing_address(t, queue), "contact_id", "left")
-            .join(_country_labels(t), F.col("country_id").cast("string") == F.col("_cv"), "left")
+            .join(ct.mailing_address(t, queue), "contact_id", "left").join(ct.country_labels(t), "country_id", "left")
             .join(gifts, "contribution_id", "left").join(prod, "product_id", "left"))
 
 
+FEED_COLUMNS = ["contribution_id", "contact_id", "address_id", *ADDR, "country", "label", "total_amount", "source", "end_date",
+                "product_name", "product_option", "receive_date", "region", "chapter"]
+
+
+def vendor_feed(t: Tables, feed: str, today: dt.date) -> DataFrame:
+    """One mail-house file, 'donation' or 'dues': a row per gift of every payment that the mail house thanks.
+
+    Organisations are addressed to the person chosen for them.  Gifts that the mail house doesn't send are left
+    out: no-gift rows of online donations, and in-house gifts of dues.
+    """
+    checkpoint_root(t.spark)
+    dues = feed == "dues"
+    queue = (fu.vendor_dues_queue(t) if dues else fu.vendor_donation_queue(t)).select("contribution_id", "contact_id").checkpoint()
+    gifts = t.contribution_product.join(queue, "contribution_id", "left_semi").select("contribution_id", "product_id", "product_option")
+    goods = F.broadcast(t.product.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")))
+    rows = _feed_payments(t, queue).join(gifts, "contribution_id", "left").join(goods, "product_id", "left")
+    no_gift = F.col("product_id").isNull() | F.col("product_id").isin(*config.NO_GIFT_PRODUCTS)
+    if dues:
+        rows = rows.filter(F.col("product_id").isNull() | F.col("product_id").isin(*config.VENDOR_GIFT_PRODUCTS))
+        bridge = t.with_table("membership_payment", t.membership_payment.join(queue, "contribution_id", "left_semi"))
+        paid_for = ms.membership_for_payment(bridge).select("contribution_id", F.col("membership_name").alias("label"), "end_date")
+        rows = rows.join(paid_for, "contribution_id", "left").withColumns({
+            "end_date": print_date(F.col("end_date")), "source": F.lit(None).cast("string"), "region": normalize_region(F.col("region")),
+            "chapter": F.when(blank(F.col("chapter")), F.lit(config.UNASSIGNED)).otherwise(F.col("chapter"))})
+    else:
+        labels = fu.short_type_labels(t).select(F.col("code").alias("contribution_type_id"), F.col("vendor_label").alias("label"))
+        rows = rows.filter(~F.coalesce((F.col("contribution_page_id") > 0) & no_gift, F.lit(False))) \
+            .join(F.broadcast(labels), "contribution_type_id", "left").withColumn("end_date", F.lit(None).cast("string"))
+    person = ct.organization_contact(t, today, only=queue).select(
+        F.col("organization_id").alias("contact_id"), F.col("first_name").alias("_fn"), F.col("last_name").alias("_ln"))
+    names = ct.restrict_to(t.contact, "id", queue).select(
+        F.col("id").alias("contact_id"), "contact_type", "first_name", "last_name", "organization_name").join(person, "contact_id", "left")
+    is_org = F.col("contact_type") == "Organization"
+    names = names.withColumns({"first_name": F.when(is_org, F.col("_fn")).otherwise(F.col("first_name")),
+                               "last_name": F.when(is_org, F.col("_ln")).otherwise(F.col("last_name"))})
+    address = ct.mailing_address(t, queue).join(ct.country_labels(t), "country_id", "left")
+    return (rows.join(names.drop("contact_type", "_fn", "_ln"), "contact_id", "left").join(address, "contact_id", "left")
+            .select(F.lit(feed).alias("feed"), *FEED_COLUMNS))
+
+
 def stamp_fed_payments(t: Tables, feed: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Next contribution version after a mail-house run: every fed payment is stamped as thanked.
 
@@ -136,10 +161,8 @@ def donation_vendor_feed(t: Tables, today: dt.date, run_ts: dt.datetime | None =
     """
     checkpoint_root(t.spark)
     q = fu.vendor_donation_queue(t).select("contribution_id", "contact_id", "total_amount").checkpoint()
-    types = fu.type_labels(t)
     rows = _feed_rows(t, q, today).join(
-        distinct_payments(t.contribution.select("id", "contribution_type_id")).withColumnRenamed("id", "contribution_id"),
-        "contribution_id", "left").join(types, F.col("contribution_type_id").cast("string") == F.col("_type_code"), "left")
+        fu.type_labels(t), F.col("contribution_type_id").cast("string") == F.col("_type_code"), "left")
     return _stamped(rows.select(
         *ADDR, "country", vendor_label(F.col("type_label")).alias("contribution_type"), "total_amount",
         "source", "product_name", "product_option", F.col("_received").alias("receive_date"),

@@ -16,6 +16,7 @@ from memberflow.operators import chapters as ch
 from memberflow.operators import onboarding as ob
 from memberflow.session import checkpoint_root, work_dir
 from memberflow.sinks import files
+from memberflow.sources.changes import Changes
 from memberflow.sources.tables import Tables
 
 AS_OF = config.DEFAULT_CLOCK.as_of
@@ -158,14 +159,14 @@ def chapter_list_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def option_value_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Chapter labels used by contacts, mapped to existing or newly allocated option ids.
 
-    Only the new entries are appended to the code-list additions below ``out_dir``; existing rows
-    are never changed.
+    Only the new entries are committed below ``out_dir``, and existing rows are never changed.  The next run with
+    the same ``out_dir`` finds the entries and adds none.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, Changes(spark, f"{out_dir or work_dir(spark, 'option-upsert')}/changes"))
     checkpoint_root(spark)
     mapping = ob.upsert_options(t.option_value, ob.chapter_labels_in_use(t.contact)).checkpoint()
     added = ob.apply_upsert(t.option_value, mapping).join(t.option_value.select("id"), "id", "left_anti")
-    files.append_rows(added, f"{out_dir or work_dir(spark, 'option-upsert')}/option_value_additions")
+    t.changes.commit(rows={"option_value": added})
     return mapping
 
 

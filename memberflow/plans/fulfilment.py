@@ -11,8 +11,9 @@ from memberflow import config
 from memberflow.functions.dates import midnight, shift_overflow
 from memberflow.operators import fulfilment as fu
 from memberflow.operators import memberships as ms
-from memberflow.session import work_dir
+from memberflow.session import checkpoint_root, work_dir
 from memberflow.sinks import files
+from memberflow.sources.changes import Changes
 from memberflow.sources.tables import Tables, distinct_payments
 
 AS_OF = config.DEFAULT_CLOCK.as_of
@@ -54,37 +55,42 @@ def fulfilment_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fu.fulfilment_templates(Tables(spark, tables_dir))
 
 
-def _print_and_stamp(spark: SparkSession, t: Tables, letters: DataFrame, name: str, run_ts: dt.datetime,
-                     out_dir: str | None) -> None:
-    """Write the letters as print files in seq order, then append the stamped payment rows.
+def thankyou_letter_contents(spark: SparkSession, tables_dir: str, segments=("a", "c"), today: dt.date = AS_OF) -> DataFrame:
+    """Everything a donation thank-you letter prints besides its body, for every queued donation."""
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    queue = inhouse_donation_queue(spark, tables_dir, segments).checkpoint()
+    return fu.donation_contents(t, queue, today).select(
+        "segment", "contribution_id", "contact_id", "address_block", "greeting_name", "contact_person", "email", "fund",
+        "total_amount", "paid_on", "gift_name", "product_option", "sku")
+
+
+def _print_and_stamp(t: Tables, letters: DataFrame, run_ts: dt.datetime, base: str) -> None:
+    """Write the letters as print files in seq order, then commit exactly these payments as thanked.
 
-    Only the batch's payments are written (a change set keyed by id, existing stamps kept), so a
-    print run costs the size of its batch rather than a rewrite of the whole contribution table;
-    :func:`memberflow.operators.fulfilment.mark_thanked` applies the same stamp to a full version.
+    Only the batch's payments are written, so a print run costs the size of its batch rather than a rewrite of
+    the whole contribution table.  A run that stops before the commit leaves all payments unthanked.
     """
-    base = out_dir or work_dir(spark, name)
-    files.write_letters(letters, f"{base}/letters")
-    ids = letters.select(F.col("contribution_id").alias("id")).distinct()
-    batch_rows = distinct_payments(t.contribution.join(ids, "id", "left_semi"))
-    stamped = fu.mark_thanked(batch_rows, letters.select("contribution_id"), run_ts)
-    files.append_rows(stamped, f"{base}/contribution_stamps")
+    files.write_letters(letters, f"{base}/letters/run={t.changes.run}")
+    t.changes.commit(rows={"contribution": fu.stamped_payments(t, letters, run_ts)})
 
 
 def donation_thankyou_letters(spark: SparkSession, tables_dir: str, segments=("a", "c"),
                               run_ts: dt.datetime = RUN_TS, out_dir: str | None = None) -> DataFrame:
     """Print batches of up to 300 thank-you letters per donation segment.
 
-    Below ``out_dir`` the run writes one print file per segment in seq order and appends exactly these
-    payments with their thank-you stamp (existing stamps are kept, so a rerun on the stamped payments
-    picks up only unstamped ones).
+    Below ``out_dir`` the run writes one print file per segment in seq order and commits these payments with
+    their thank-you stamp.  The next run with the same ``out_dir``, for letters or a mail-house feed, leaves out
+    all that earlier runs thanked.
     """
-    t = Tables(spark, tables_dir)
+    base = out_dir or work_dir(spark, "thankyou-letters")
+    t = Tables(spark, tables_dir, Changes(spark, f"{base}/changes"))
     out = None
     for seg in segments:
-        q = fu.donation_letters(t, seg)
+        q = fu.donation_letters(t, seg, run_ts.date())
         out = q if out is None else out.unionByName(q)
     out = out.checkpoint()
-    _print_and_stamp(spark, t, out, "thankyou-letters", run_ts, out_dir)
+    _print_and_stamp(t, out, run_ts, base)
     return out
 
 
@@ -106,16 +112,17 @@ def membership_welcome_letters(spark: SparkSession, tables_dir: str, segments=("
                                run_ts: dt.datetime = RUN_TS, out_dir: str | None = None) -> DataFrame:
     """Up to 200 welcome letters per dues segment, chosen by membership type and payment region.
 
-    Below ``out_dir`` the run writes the letters with member cards as print files and appends the
-    payments that got a letter with their thank-you stamp.
+    Below ``out_dir`` the run writes the letters with member cards as print files and commits the
+    payments that got a letter with their thank-you stamp, as donation letters do.
     """
-    t = Tables(spark, tables_dir)
+    base = out_dir or work_dir(spark, "welcome-letters")
+    t = Tables(spark, tables_dir, Changes(spark, f"{base}/changes"))
     out = None
     for seg in segments:
-        q = fu.membership_letters(t, seg)
+        q = fu.membership_letters(t, seg, run_ts.date())
         out = q if out is None else out.unionByName(q)
     out = out.checkpoint()
-    _print_and_stamp(spark, t, out.filter(F.col("html").isNotNull()), "welcome-letters", run_ts, out_dir)
+    _print_and_stamp(t, out.filter(F.col("html").isNotNull()), run_ts, base)
     return out
 
 

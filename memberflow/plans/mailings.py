@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from memberflow import config
 from memberflow.operators import chapters as ch
+from memberflow.operators import fulfilment as fu
 from memberflow.operators import mailings as ml
 from memberflow.operators import renewals as rn
 from memberflow.session import checkpoint_root, work_dir
 from memberflow.sinks import files
+from memberflow.sources.changes import Changes
 from memberflow.sources.tables import Tables
 from memberflow.streaming import payments
 
@@ -76,16 +78,45 @@ def contribution_snapshot(spark: SparkSession, tables_dir: str, run_id: str = RU
                                  "table_name string, rows_written bigint, rows_read_back bigint")
 
 
-def donation_vendor_feed(spark: SparkSession, tables_dir: str, today: dt.date = AS_OF,
-                         run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Mail-house file of small annual gifts awaiting thanks, each row with the stamp the run sets."""
-    return ml.donation_vendor_feed(Tables(spark, tables_dir), today, run_ts)
-
-
-def membership_vendor_feed(spark: SparkSession, tables_dir: str, today: dt.date = AS_OF,
-                           run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Mail-house file of US dues awaiting a welcome pack, each row with the stamp the run sets."""
-    return ml.membership_vendor_feed(Tables(spark, tables_dir), today, run_ts)
+def _send_feed(t: Tables, feed: DataFrame, name: str, run_ts: dt.datetime, base: str) -> DataFrame:
+    """Write a mail-house feed as one quoted CSV per ``feed`` value and commit its payments as thanked."""
+    rows = feed.checkpoint()
+    columns = [c for c in rows.columns if c != "feed"]
+    titles = rows.select("feed").distinct().withColumn(
+        "title", F.concat(F.lit(f"{name}, "), "feed", F.lit(f", {run_ts:%m/%d/%Y}")))
+    files.write_mailing_csv(rows, f"{base}/feeds/run={t.changes.run}", columns, ["contribution_id", "product_name"], titles, part="feed")
+    t.changes.commit(rows={"contribution": fu.stamped_payments(t, rows, run_ts)})
+    return rows
+
+
+def vendor_feed_columns(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS, today: dt.date = AS_OF,
+                        out_dir: str | None = None) -> DataFrame:
+    """Both mail-house files: every gift of the donations and dues that the mail house thanks.
+
+    Below ``out_dir`` the run writes one CSV per feed and commits the thank-you stamp of exactly these payments,
+    so the next run with the same ``out_dir`` finds none of them again.
+    """
+    base = out_dir or work_dir(spark, "vendor-feeds")
+    t = Tables(spark, tables_dir, Changes(spark, f"{base}/changes"))
+    return _send_feed(t, ml.vendor_feed(t, "donation", today).unionByName(ml.vendor_feed(t, "dues", today)), "Mail-house feed", run_ts, base)
+
+
+def donation_vendor_feed(spark: SparkSession, tables_dir: str, today: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
+                         out_dir: str | None = None) -> DataFrame:
+    """Mail-house file of small annual gifts awaiting thanks, written and stamped below ``out_dir``."""
+    base = out_dir or work_dir(spark, "donation-feed")
+    t = Tables(spark, tables_dir, Changes(spark, f"{base}/changes"))
+    feed = ml.donation_vendor_feed(t, today, run_ts).withColumn("feed", F.lit("donation"))
+    return _send_feed(t, feed, "Mail-house feed", run_ts, base).drop("feed")
+
+
+def membership_vendor_feed(spark: SparkSession, tables_dir: str, today: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
+                           out_dir: str | None = None) -> DataFrame:
+    """Mail-house file of US dues awaiting a welcome pack, written and stamped below ``out_dir``."""
+    base = out_dir or work_dir(spark, "dues-feed")
+    t = Tables(spark, tables_dir, Changes(spark, f"{base}/changes"))
+    feed = ml.membership_vendor_feed(t, today, run_ts).withColumn("feed", F.lit("dues"))
+    return _send_feed(t, feed, "Mail-house feed", run_ts, base).drop("feed")
 
 
 def pending_thanks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

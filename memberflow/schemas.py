@@ -64,6 +64,12 @@ MSG_TEMPLATE = _schema(("id", _B), ("msg_title", _S), ("msg_html", _S), ("is_act
 
 MERGE_REQUEST = _schema(("seq", _B), ("pair", _S))
 
+MAILING_GROUP = _schema(("id", _B), ("title", _S))
+
+GROUP_CONTACT = _schema(("group_id", _B), ("contact_id", _B))
+
+NODE = _schema(("nid", _B), ("uid", _B), ("type", _S), ("title", _S), ("created", _TS), ("teaser", _S), ("body", _S))
+
 ACTIVITY = _schema(
     ("activity_id", _B), ("source_record_id", _B), ("source_contact_id", _B), ("subject", _S),
     ("activity_type_id", _I), ("status", _S), ("activity_date_time", _TS),
@@ -82,4 +88,7 @@ TABLES = {
     "option_value": OPTION_VALUE,
     "msg_template": MSG_TEMPLATE,
     "merge_request": MERGE_REQUEST,
+    "mailing_group": MAILING_GROUP,
+    "group_contact": GROUP_CONTACT,
+    "node": NODE,
 }

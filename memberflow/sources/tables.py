@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from memberflow import schemas
 from memberflow.session import checkpoint_root
+from memberflow.sources.changes import Changes
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,18 +26,20 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
 
 
 class Tables:
-    """Lazily opened CRM tables below one folder.
+    """Lazily opened CRM tables below one folder, with what earlier runs committed to ``changes``.
 
-    Each attribute is a DataFrame over the whole table.  ``payments`` is the contribution table with
-    repeated copies of a row (rows equal in id are copies) reduced to one.
+    Each attribute is a DataFrame over the whole table.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, changes: Changes | None = None):
         self.spark = spark
         self.root = root
+        self.changes = changes
 
     def _t(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.root, name)
+        table = scan_table(self.spark, self.root, name)
+        key = "nid" if name == "node" else "id"
+        return self.changes.applied(name, table, key) if self.changes else table
 
     @cached_property
     def contact(self) -> DataFrame:
@@ -86,6 +89,18 @@ class Tables:
     def merge_request(self) -> DataFrame:
         return self._t("merge_request")
 
+    @cached_property
+    def mailing_group(self) -> DataFrame:
+        return self._t("mailing_group")
+
+    @cached_property
+    def group_contact(self) -> DataFrame:
+        return self._t("group_contact")
+
+    @cached_property
+    def node(self) -> DataFrame:
+        return self._t("node")
+
     def derived(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A small table derived from these tables (chapter directory, patrol groups), written once.
 
@@ -100,8 +115,8 @@ class Tables:
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy of this set with one table replaced by a new version (derived tables are rebuilt)."""
-        other = Tables(self.spark, self.root)
-        other.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("spark", "root", "_derived")})
+        other = Tables(self.spark, self.root, self.changes)
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("spark", "root", "changes", "_derived")})
         other.__dict__[name] = df
         return other
 

@@ -152,7 +152,7 @@ def test_jobs_write_what_their_runs_require(spark):
     letters = fulfilment.donation_thankyou_letters(spark, sf, out_dir=out)
     pages = spark.read.text(f"{out}/letters")
     assert pages.count() == letters.count()
-    stamped = spark.read.parquet(f"{out}/contribution_stamps")
+    stamped = spark.read.parquet(f"{out}/changes/0*/contribution")
     ids = {r.contribution_id for r in letters.select("contribution_id").collect()}
     assert {r.id for r in stamped.select("id").collect()} == ids and stamped.count() == len(ids)
     assert stamped.filter(F.col("thankyou_date").isNull()).count() == 0

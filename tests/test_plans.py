@@ -36,7 +36,7 @@ def test_plan_is_distributed(spark, name):
 def test_lookups_limited_to_mailed_contacts_match_full_lookups(spark, folder):
     import datetime as dt
 
-    from memberflow.operators import fulfilment, mailings, renewals
+    from memberflow.operators import contacts, fulfilment, mailings, renewals
     from memberflow.sources.tables import Tables
 
     t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
@@ -45,7 +45,7 @@ def test_lookups_limited_to_mailed_contacts_match_full_lookups(spark, folder):
               renewals.postal_renewal_segments(t, today).select("contact_id")]
     for queue in queues:
         for full, limited in [(mailings.addressees(t, today), mailings.addressees(t, today, queue)),
-                              (mailings.mailing_address(t), mailings.mailing_address(t, queue))]:
+                              (contacts.mailing_address(t), contacts.mailing_address(t, queue))]:
             expected = full.join(queue.distinct(), "contact_id", "left_semi")
             assert limited.count() == expected.count()
             assert limited.exceptAll(expected.select(*limited.columns)).isEmpty()
