@@ -82,6 +82,14 @@ JOBS = {
     "membership_vendor_feed": mailings.membership_vendor_feed,
     "pending_thanks_stream": mailings.pending_thanks_stream,
     "contribution_ingest_stream": mailings.contribution_ingest_stream,
+    "merge_memberships_fixed": dedupe.merge_memberships_fixed,
+    "duplicate_contact_groups": dedupe.duplicate_contact_groups,
+    "rename_chapter_texts": maintenance.rename_chapter_texts,
+    "recode_contact_sources": maintenance.recode_contact_sources,
+    "orphan_reference_audit": maintenance.orphan_reference_audit,
+    "ownerless_content_audit": maintenance.ownerless_content_audit,
+    "chapter_revenue_statement": revenue.chapter_revenue_statement,
+    "donor_retention_by_year": revenue.donor_retention_by_year,
     "onboard_chapter": maintenance.onboard_chapter,
     "rename_chapter": maintenance.rename_chapter,
     "group_size_report": maintenance.group_size_report,

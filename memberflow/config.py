@@ -42,6 +42,7 @@ GROUP_CHAPTER_LIST = 45
 GROUP_MEMBERSHIP_TYPE = 101
 GROUP_CONTRIBUTION_TYPE = 102
 GROUP_COUNTRY = 103
+GROUP_CONTACT_SOURCE = 105
 
 # Relationship types: primary contact of an organisation, employee of an organisation.
 REL_PRIMARY_CONTACT = 17
@@ -124,6 +125,10 @@ IRON_PEAK = ChapterSpec(name="Iron Peak", nick="IROP", source="Import: IROP Rost
                         region="SOUTHEAST", zips=SAMPLE_ZIPS)
 
 
+DUNE_RIDGE = ChapterSpec(name="Dune Ridge", nick="DUNR", source="Import: DUNR Roster")
+DUNE_RIDGE_RIDERS = ChapterSpec(name="Dune Ridge Riders", nick="DRR", source="Import: DRR Roster")
+
+
 @dataclass(frozen=True)
 class RunClock:
     """The clock of one run: the business date and the time stamped on changed rows."""

@@ -9,7 +9,7 @@ from memberflow.session import kept
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """node and root, the smallest node of its group, for every node of the links (a, b) between different nodes.
+    """node and root, the smallest node of its group, for every node of the links (a, b) but the roots themselves.
 
     Each pass hangs larger neighbours, then smaller ones, onto the smallest; the longest chain at least halves.
     A node with very many links costs one row per link and pass, never a pair of its neighbours.

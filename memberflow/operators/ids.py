@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from memberflow.session import kept
+
 
 def number_rows(df: DataFrame, keys: list[str], out: str = "seq", buckets: int = 64) -> DataFrame:
     """Add ``out`` = 1..n, a deterministic numbering of the rows of ``df`` ordered within buckets.
@@ -27,6 +29,19 @@ def number_rows(df: DataFrame, keys: list[str], out: str = "seq", buckets: int =
         out, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_bucket", "_rn", "_off")
 
 
+def number_in_order(df: DataFrame, key: str, out: str = "seq") -> DataFrame:
+    """Add ``out`` = 1..n in ascending order of the distinct values of ``key``.
+
+    Rows are dealt into ranges of the key and numbered within each; one row per range says where it starts.
+    """
+    dealt = kept(df.repartitionByRange(key).withColumn("_range", F.spark_partition_id()), "ranges")
+    counts = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(key))
+    return dealt.withColumn("_place", within).join(F.broadcast(starts), "_range").withColumn(
+        out, (F.col("_start") + F.col("_place")).cast("bigint")).select(*df.columns, out)
+
+
 def max_id(df: DataFrame, col: str = "id") -> int:
     """Highest value of an id column (0 for an empty table); a single aggregated value."""
     return int(df.agg(F.max(col)).first()[0] or 0)

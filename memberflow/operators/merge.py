@@ -156,6 +156,43 @@ def merged_memberships(t: Tables, owners: DataFrame) -> DataFrame:
     ).filter(F.col("action") != "unchanged")
 
 
+def combined_memberships(t: Tables, owners: DataFrame) -> DataFrame:
+    """Memberships of every owner and type that a merge brings together, as they are afterwards.
+
+    The survivor is the owner's latest-ending membership or, without one, the latest-ending of all.  It moves to
+    the owner and, if it is not alone, takes the group's dates and loses its status.  Memberships of merged-away
+    contacts give their payments to it (``payments_to``); the owner's own keep theirs.  No membership is removed.
+    """
+    rows = t.membership.join(owners, "contact_id", "left").withColumn("owner", F.coalesce("final_contact_id", "contact_id"))
+    own, group = F.col("contact_id") == F.col("owner"), ["owner", "membership_type_id"]
+    latest = F.struct(F.col("end_date").isNotNull(), F.col("end_date"), F.col("id").alias("id"))
+    groups = rows.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~own).alias("foreign"),
+        F.coalesce(F.max(F.when(own, latest)), F.max(latest))["id"].alias("survivor"),
+        F.min("join_date").alias("first_join"), F.min("start_date").alias("first_start"), F.max("end_date").alias("last_end"))
+    rows = rows.join(groups.filter("foreign > 0"), group)
+    survives = F.col("id") == F.col("survivor")
+    joint = survives & (F.col("rows") > 1)
+    return rows.select(
+        F.col("id").alias("membership_id"), F.when(survives, F.col("owner")).otherwise(F.col("contact_id")).alias("contact_id"),
+        "membership_type_id", F.when(own, F.col("id")).otherwise(F.col("survivor")).alias("payments_to"),
+        *[F.when(joint, F.col(new)).otherwise(F.col(old)).alias(old)
+          for old, new in (("join_date", "first_join"), ("start_date", "first_start"), ("end_date", "last_end"))],
+        F.when(~joint, F.col("status_id")).alias("status_id"))
+
+
+def apply_combined(t: Tables, plan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The next membership and membership-payment tables after :func:`combined_memberships`."""
+    changed = ["contact_id", "join_date", "start_date", "end_date", "status_id"]
+    new = plan.select(F.col("membership_id").alias("id"), F.lit(True).alias("_new"), *[F.col(c).alias(f"_{c}") for c in changed])
+    memberships = t.membership.join(new, "id", "left").select(*[
+        F.when(F.col("_new"), F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in t.membership.columns])
+    moved = plan.filter("payments_to <> membership_id").select("membership_id", "payments_to")
+    links = t.membership_payment.join(moved, "membership_id", "left").select(
+        F.coalesce("payments_to", "membership_id").alias("membership_id"), "contribution_id")
+    return memberships, links
+
+
 def move_chapter_fields(contact: DataFrame, owners: DataFrame) -> DataFrame:
     """Next contact version: a kept contact without chapter fields takes those of a contact merged
     into it (the lowest such contact id); kept contacts that have chapter fields keep them."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from memberflow import config
 from memberflow.functions.dates import midnight, shift_overflow, wall_clock
 from memberflow.functions.text import not_blank
-from memberflow.operators.contacts import ADDRESS_FIELDS, first_row_per, primary_email
+from memberflow.operators.contacts import ADDRESS_FIELDS, primary_email
 from memberflow.sources.tables import Tables
 
 
@@ -55,13 +55,16 @@ def country_class(country_id) -> F.Column:
 
 
 def newsletter_list(t: Tables, as_of: dt.date, classes=("u", "i")) -> DataFrame:
-    """One row per mailable contact, audience and country class, with address and e-mail."""
+    """One row per mailable contact, audience and country class, with address and e-mail.
+
+    A contact with usable primary addresses in both classes is on both lists.
+    """
     ok = t.contact.filter(~F.col("is_deleted") & (F.col("do_not_mail") == F.lit(False))
                           & (F.col("newsletter").isNull() | F.lower(F.col("newsletter")).isin("always", "automatic")))
     addr_rows = t.address.filter(F.col("is_primary") & not_blank(F.col("street_address"))) \
         .withColumn("country_class", country_class(F.col("country_id"))).filter(F.col("country_class").isin(*classes))
-    addr = first_row_per(addr_rows, "contact_id", "id", ["id", *ADDRESS_FIELDS, "country_class"]) \
-        .withColumnRenamed("id", "address_id")
+    addr = addr_rows.groupBy("contact_id", "country_class").agg(F.min(F.struct("id", *ADDRESS_FIELDS)).alias("first")).select(
+        "contact_id", "country_class", F.col("first.id").alias("address_id"), *[f"first.{c}" for c in ADDRESS_FIELDS])
     people = ok.select(F.col("id").alias("contact_id"), "first_name", "last_name", "organization_name")
     mail = primary_email(t.email).select("contact_id", "email")
     out = audience_members(t, as_of).join(people, "contact_id").join(addr, "contact_id").join(mail, "contact_id", "left")

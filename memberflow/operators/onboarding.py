@@ -310,10 +310,39 @@ def rename_impact(t: Tables, old: str, new: str) -> DataFrame:
 
 
 def group_sizes(t: Tables) -> DataFrame:
-    """Number of live contacts in every chapter mailing group; empty groups count 0."""
-    groups = t.option_value.filter(F.col("option_group_id") == config.GROUP_CHAPTER_LIST).select(
-        F.col("label").alias("group_name")).distinct()
-    members = t.contact.filter(~F.col("is_deleted")).select(
-        F.col("id").alias("contact_id"), F.explode(F.array_distinct("chapters")).alias("group_name"))
-    return groups.join(members, "group_name", "left").groupBy("group_name").agg(
-        F.count_distinct("contact_id").alias("contacts"))
+    """Number of live contacts in every mailing group; groups without any count 0.
+
+    Repeated rows are removed by group and contact first, so counting a very large group is spread over many tasks.
+    """
+    live = t.contact.filter(~F.col("is_deleted")).select(F.col("id").alias("contact_id"))
+    members = t.group_contact.distinct().join(live, "contact_id", "left_semi")
+    sizes = members.groupBy(F.col("group_id").alias("id")).agg(F.count(F.lit(1)).alias("contacts"))
+    return t.mailing_group.join(sizes, "id", "left").select(
+        F.col("id").alias("group_id"), "title", F.coalesce("contacts", F.lit(0)).cast("bigint").alias("contacts"))
+
+
+def rename_texts(t: Tables, old: ChapterSpec, new: ChapterSpec) -> DataFrame:
+    """Site content and mailing groups that name a chapter, with their new texts: table_name, row_id, title, teaser, body.
+
+    Content is found by the chapter's label in its body.  Groups are found by a title that starts with the
+    chapter's name or nickname; both become the new nickname there, or the new name if it has none.
+    """
+    label = lambda c: F.replace(c, F.lit(old.label), F.lit(new.label))
+    content = t.node.filter(F.contains("body", F.lit(old.label))).select(
+        F.lit("node").alias("table_name"), F.col("nid").alias("row_id"), "title",
+        label(F.col("teaser")).alias("teaser"), label(F.col("body")).alias("body"))
+    names = [n for n in (old.name, old.nick) if n]
+    title, starts = F.col("title"), F.lit(False)
+    for name in names:
+        title, starts = F.replace(title, F.lit(name), F.lit(new.nick or new.name)), starts | F.startswith("title", F.lit(name))
+    none = F.lit(None).cast("string")
+    groups = t.mailing_group.filter(starts).select(
+        F.lit("mailing_group").alias("table_name"), F.col("id").alias("row_id"), title.alias("title"), none.alias("teaser"), none.alias("body"))
+    return content.unionByName(groups)
+
+
+def apply_texts(table: DataFrame, key: str, texts: DataFrame, columns: list[str]) -> DataFrame:
+    """The next version of a table with the ``columns`` of its renamed rows replaced."""
+    new = texts.select(F.col("row_id").alias(key), F.lit(True).alias("_new"), *[F.col(c).alias(f"_{c}") for c in columns])
+    return table.join(new, key, "left").select(*[
+        F.when(F.col("_new"), F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c) for c in table.columns])

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberflow import config
 from memberflow.functions.dates import midnight, wall_clock
-from memberflow.operators.chapters import chapter_members, region_by_postal_prefix
+from memberflow.operators.chapters import chapter_directory, chapter_members, region_by_postal_prefix
 from memberflow.operators.contacts import primary_address
 from memberflow.operators.ids import max_id
 from memberflow.sources.tables import Tables, distinct_payments
@@ -135,3 +135,26 @@ def apply_region_backfill(contribution: DataFrame, changes: DataFrame) -> DataFr
     out = contribution.join(ch, "id", "left")
     return out.select(*[F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("region")).alias("region")
                         if c == "region" else F.col(c) for c in contribution.columns])
+
+
+def chapter_statement(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
+    """Dues credited to every directory chapter per calendar quarter from ``start`` until before ``end``.
+
+    Every chapter has a row for every quarter.  Shares are exact; ``balance`` adds up the chapter's share.
+    """
+    dues = distinct_payments(t.contribution.filter(
+        (F.col("contribution_type_id") == config.INDIVIDUAL_DUES_TYPE) & (F.col("contribution_status_id") == config.COMPLETED)
+        & (F.col("receive_date") >= wall_clock(midnight(start))) & (F.col("receive_date") < wall_clock(midnight(end)))
+        & F.col("chapter").isNotNull()))
+    quarter = F.date_trunc("quarter", F.col("receive_date")).cast("date")
+    sums = dues.groupBy(F.col("chapter").alias("label"), quarter.alias("quarter")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("total_amount").alias("total"))
+    quarters = F.sequence(F.trunc(F.lit(start), "quarter"), F.date_sub(F.lit(end), 1), F.expr("INTERVAL 3 MONTHS"))
+    grid = chapter_directory(t).select("label", F.explode(quarters).alias("quarter"))
+    share = lambda part: (F.col("total") * F.lit(part).cast("decimal(1,1)")).cast("decimal(32,3)")
+    rows = grid.join(sums, ["label", "quarter"], "left").select(
+        "label", "quarter", F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
+        F.coalesce("total", F.lit(0)).cast("decimal(30,2)").alias("total"))
+    so_far = Window.partitionBy("label").orderBy("quarter").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({"national_share": share(config.NATIONAL_SHARE), "chapter_share": share(config.CHAPTER_SHARE)}).withColumn(
+        "balance", F.sum("chapter_share").over(so_far).cast("decimal(32,3)"))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from memberflow.operators import duplicates
 from memberflow.operators import merge as mg
-from memberflow.session import work_dir
+from memberflow.session import kept, work_dir
 from memberflow.sinks import files
+from memberflow.sources.changes import Changes
 from memberflow.sources.tables import Tables
 
 
@@ -48,3 +51,23 @@ def merge_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How memberships of merged contacts combine per type."""
     t = Tables(spark, tables_dir)
     return mg.merged_memberships(t, mg.merge_owner_map(t))
+
+
+def merge_memberships_fixed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Memberships of merged contacts combined per type, with the payments that each has afterwards.
+
+    The next versions of the memberships and of their payment links are committed together below ``out_dir``.
+    """
+    t = Tables(spark, tables_dir, Changes(spark, f"{out_dir or work_dir(spark, 'combine-memberships')}/changes"))
+    plan = kept(mg.combined_memberships(t, mg.merge_owner_map(t)), "combined-memberships")
+    memberships, links = mg.apply_combined(t, plan)
+    links = kept(links, "links")
+    t.changes.commit(versions={"membership": memberships, "membership_payment": links})
+    counts = links.join(plan.select("membership_id"), "membership_id", "left_semi").distinct().groupBy("membership_id").agg(
+        F.count(F.lit(1)).alias("payments"))
+    return plan.join(counts, "membership_id", "left").withColumn("payments", F.coalesce("payments", F.lit(0)).cast("bigint"))
+
+
+def duplicate_contact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts that are probably the same person or organisation, with the merge pairs that would join them."""
+    return duplicates.duplicate_groups(Tables(spark, tables_dir))

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from memberflow import config
 from memberflow.functions.dates import shift_clamped
+from memberflow.operators import audits, recoding
 from memberflow.operators import onboarding as ob
 from memberflow.operators import transfer as tr
-from memberflow.session import work_dir
+from memberflow.session import kept, work_dir
+from memberflow.sources.changes import Changes
 from memberflow.sources.tables import Tables
 
 AS_OF = config.DEFAULT_CLOCK.as_of
@@ -30,7 +32,7 @@ def rename_chapter(spark: SparkSession, tables_dir: str, old: str = "Dune Ridge
 
 
 def group_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contacts in every chapter mailing group."""
+    """Number of contacts in every mailing group."""
     return ob.group_sizes(Tables(spark, tables_dir))
 
 
@@ -48,3 +50,38 @@ def import_tables(spark: SparkSession, tables_dir: str, document: str | None = N
         document = f"{work_dir(spark, 'export')}/options.xml"
         tr.export_options(t.option_value, document)
     return tr.import_options(t.option_value, tr.read_export(spark, document))
+
+
+def rename_chapter_texts(spark: SparkSession, tables_dir: str, old: config.ChapterSpec = config.DUNE_RIDGE,
+                         new: config.ChapterSpec = config.DUNE_RIDGE_RIDERS, out_dir: str | None = None) -> DataFrame:
+    """A chapter renamed where it stands in site content and in titles of mailing groups.
+
+    The next versions of both tables are committed below ``out_dir``; a second run finds nothing to rename.
+    """
+    t = Tables(spark, tables_dir, Changes(spark, f"{out_dir or work_dir(spark, 'rename-texts')}/changes"))
+    texts = kept(ob.rename_texts(t, old, new), "renamed-texts")
+    of = lambda name: texts.filter(texts["table_name"] == name)
+    t.changes.commit(versions={"node": ob.apply_texts(t.node, "nid", of("node"), ["teaser", "body"]),
+                               "mailing_group": ob.apply_texts(t.mailing_group, "id", of("mailing_group"), ["title"])})
+    return texts
+
+
+def recode_contact_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every contact's free-text source as a code.
+
+    Sources that the code list lacks are added to it below ``out_dir``, so the next run gives the same codes.
+    """
+    t = Tables(spark, tables_dir, Changes(spark, f"{out_dir or work_dir(spark, 'recode-sources')}/changes"))
+    rows, entries = recoding.recode_sources(t)
+    t.changes.commit(rows={"option_value": entries})
+    return rows
+
+
+def orphan_reference_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every reference between the tables, the rows that point to a row that doesn't exist."""
+    return audits.orphan_references(Tables(spark, tables_dir))
+
+
+def ownerless_content_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site content whose author is gone."""
+    return audits.ownerless_content(Tables(spark, tables_dir))

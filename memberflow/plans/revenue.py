@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberflow.operators import chapters as ch
+from memberflow.operators import donors
 from memberflow.operators import revenue as rv
 from memberflow.session import checkpoint_root, work_dir
 from memberflow.sinks import files
@@ -87,3 +88,14 @@ def backfill_contribution_regions(spark: SparkSession, tables_dir: str, out_dir:
 def unassigned_revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed individual dues lacking a region, per matching postal region."""
     return rv.unassigned_revenue(Tables(spark, tables_dir))
+
+
+def chapter_revenue_statement(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2011, 4, 1),
+                              end: dt.date = dt.date(2013, 4, 1)) -> DataFrame:
+    """Quarterly dues, shares and running balance of every revenue-sharing chapter."""
+    return rv.chapter_statement(Tables(spark, tables_dir), start, end)
+
+
+def donor_retention_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, retained, returning and lapsed donors of every year, and what they gave."""
+    return donors.donor_retention(Tables(spark, tables_dir))

@@ -1,3 +1,3 @@
-WITH g AS (SELECT DISTINCT label AS group_name FROM option_value WHERE option_group_id = 45),
-m AS (SELECT DISTINCT c.id, u.el FROM contact c, unnest(c.chapters) AS u(el) WHERE NOT c.is_deleted)
-SELECT g.group_name, count(DISTINCT m.id) AS contacts FROM g LEFT JOIN m ON m.el = g.group_name GROUP BY g.group_name
+SELECT g.id AS group_id, g.title, count(DISTINCT c.id) AS contacts
+FROM mailing_group g LEFT JOIN group_contact m ON m.group_id = g.id LEFT JOIN contact c ON c.id = m.contact_id AND NOT c.is_deleted
+GROUP BY g.id, g.title

@@ -14,7 +14,7 @@ addr AS (
   SELECT contact_id, arg_min(struct_pack(id, street_address, supplemental_address_1, city, state_province, postal_code,
          postal_code_suffix, country_id), id) AS a
   FROM address WHERE is_primary AND street_address IS NOT NULL AND street_address <> ''
-    AND country_id IS NOT NULL AND country_id <> 1039 GROUP BY contact_id),
+    AND country_id IS NOT NULL AND country_id <> 1039 GROUP BY contact_id, country_id = 1228),
 pe AS (SELECT contact_id, arg_min(email, id) AS email FROM email WHERE is_primary GROUP BY contact_id)
 SELECT c.id AS contact_id, aud.segment, CASE WHEN addr.a.country_id = 1228 THEN 'u' ELSE 'i' END AS country_class,
   aud.end_date, addr.a.id AS address_id, c.first_name, c.last_name, c.organization_name, addr.a.street_address,
