@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberflow.llm.common import kept
 from memberflow.llm.texts import mix, shingle_sets, slices
+from memberflow.operators.groups import connected
+from memberflow.session import kept
 
 COUNTERS, SECTION = 1 << 18, 1 << 12
+SLICE_BYTES = 1 << 18  # text that a task turns into shingles at a time
 PERCENT = 75
 
 
@@ -32,7 +34,7 @@ def shingle_classes(docs: DataFrame, key: str, text: str, size: int, contents: b
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end, words in slices(batch.column(1)):
+            for start, end, words in slices(batch.column(1), limit=SLICE_BYTES):
                 sets = list(shingle_sets(words, size))
                 nodes = [int(mix(s.sum(keepdims=True) + np.uint64(len(s)))[0].astype(np.int64)) if len(s) else None for s in sets]
                 columns = [nodes, [len(s) for s in sets]]
@@ -125,25 +127,6 @@ def _tile_rows(classes: DataFrame, percent: int) -> DataFrame:
     return rows.withColumn("band", F.floor(F.log(100 / percent, F.col("n"))).cast("int"))
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """node and root, the smallest node of its group, for every node of the links (a, b).
-
-    Each pass hangs larger neighbours, then smaller ones, onto the smallest; the longest chain at least halves.
-    """
-    edges = kept(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
-    mark = lambda e: tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-    before = None
-    while (now := mark(edges)) != before:
-        before = now
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = kept(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-
-
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs``: the key, n_shingles and component_id, the smallest key reachable by similar pairs.
 
