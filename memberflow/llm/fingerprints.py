@@ -8,10 +8,12 @@ sets mostly do.  Of each bin the low 8 bits are kept; two random bins agree in t
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberflow.llm.common import kept
+from memberflow.session import kept
 
 SPACES = r"[\x20\x09-\x0D]+"
 BINS, BITS = 128, 8
@@ -81,8 +83,9 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
     ``near_next``.  The next document has the next larger key.  Null texts are empty.  Rows without a key
     count as the smallest key; rows of one key have the same next, and its smallest beginning is used.
     """
-    least = F.lit(-(1 << 63))
-    rows = docs.select(F.coalesce(key, least).alias("id"), F.col(key).isNull().alias("unnamed"), F.coalesce(text, F.lit("")).alias("text"))
+    # A missing key is below all others.  Both joins of the texts read the same columns, so they share one shuffle.
+    least = F.lit(Decimal(-(1 << 63) - 1)).cast("decimal(20,0)")
+    rows = docs.select(F.coalesce(F.col(key).cast("decimal(20,0)"), least).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     quarter = lambda n: F.floor(n / 4).cast("int")
     lengths = rows.groupBy("id").agg(F.max(F.length("text")).alias("n"))
     links = kept(next_keys(rows, "id").join(lengths, "id"), "links")
@@ -91,12 +94,12 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
     pairs = rows.join(heads.groupBy("id").agg(F.min("head").alias("head")), "id", "left")
     n = F.length("text")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter(n)), F.substring("head", F.lit(1), quarter(n)))
-    prints = kept(pairs.select("id", "unnamed", n.cast("long").alias("n_chars"), F.col("text"), edited.alias("edited")).select(
-        "id", "unnamed", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+    prints = kept(pairs.select("id", n.cast("long").alias("n_chars"), F.col("text"), edited.alias("edited")).select(
+        "id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(F.col("text")).alias("own"), fingerprint(F.col("edited")).alias("other")), "fingerprints")
     following = prints.groupBy("id").agg(F.min("own").alias("next_own")).join(
         links.select(F.col("next").alias("id"), F.col("id").alias("to")), "id").select(F.col("to").alias("id"), "next_own")
     return prints.join(following, "id", "left").select(
-        F.when(~F.col("unnamed"), F.col("id")).alias(key), "n_chars", "edited_sha256",
+        F.when(F.col("id") > least, F.col("id")).cast(docs.schema[key].dataType).alias(key), "n_chars", "edited_sha256",
         F.lower(F.hex("own")).alias("fingerprint"), F.lower(F.hex("other")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("other")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next"))
