@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberflow.llm.common import kept
+from memberflow.session import kept
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANGE = 1 << 31
@@ -63,23 +63,24 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), total_share:
                 source: str = "source") -> tuple[DataFrame, DataFrame]:
     """The measured documents and the schedule that mixes them.
 
-    Documents: doc (the key), row, source, size (words), source_size, target.  Schedule: slot, row, epoch,
+    Documents: doc (the key), row, copy, source, size (words), source_size, target.  Schedule: slot, row, copy, epoch,
     from_word, words: what each slot takes of a document, in the order of the mix; some numbers are unused.  Every
     source's words add up to its target, rounded down; no document is taken more than ``most`` times.  Null and empty texts have size 0 and are never taken; a null source is a source;
-    repeated rows are documents of their own as long as their keys differ, and else share one row number.
+    repeated rows are documents of their own, told apart by ``copy``.
     """
     size = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
     sizes = kept(docs.select(F.col(key).alias("doc"), F.col(source).alias("source"), size.alias("size"),
-                             F.xxhash64(F.lit(seed), key, F.crc32(F.coalesce(text, F.lit("")))).alias("row")), "sizes")
+                             F.xxhash64(F.lit(seed), key, F.crc32(F.coalesce(text, F.lit("")))).alias("row"),
+                             F.monotonically_increasing_id().alias("copy")), "sizes")
     targets = kept(source_targets(sizes, list(weights), total_share, most), "targets")
     measured = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
-        "doc", "row", sizes["source"], "size", "source_size", "target", "turn", "documents")
+        "doc", "row", "copy", sizes["source"], "size", "source_size", "target", "turn", "documents")
 
     # Documents in shuffled order; an epoch takes each once more, and the last stops at the target.
     lot = F.pmod("row", F.lit(RANGE))
     chunk = F.floor(lot * F.ceil(F.col("documents") / CHUNK_ROWS) / RANGE)
     words = measured.where("size > 0").withColumn("chunk", chunk)
-    placed = running_begin(words, "turn", "chunk", [lot, F.col("row"), F.col("doc")], F.col("size"))
+    placed = running_begin(words, "turn", "chunk", [lot, F.col("row"), F.col("doc"), F.col("copy")], F.col("size"))
     epochs = F.sequence(F.lit(0), F.greatest(F.ceil(F.try_divide("target", "source_size")) - 1, F.lit(0)).cast("int"))
     placed = placed.withColumn("epoch", F.explode(epochs)).withColumn("begin", F.col("begin") + F.col("epoch") * F.col("source_size"))
     end = F.least(F.col("begin") + F.col("size"), F.floor("target"))
@@ -87,7 +88,7 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), total_share:
     b = F.lit(block_words)
     blocks = placed.withColumn("rank", F.explode(F.sequence(F.floor(F.col("begin") / b), F.floor((F.col("end") - 1) / b))))
     since = F.greatest(F.col("rank") * b, F.col("begin"))
-    blocks = blocks.select("turn", "rank", "row", "doc", "epoch", (since - F.col("begin")).alias("from_word"),
+    blocks = blocks.select("turn", "rank", "row", "copy", "doc", "epoch", (since - F.col("begin")).alias("from_word"),
                            (F.least((F.col("rank") + 1) * b, F.col("end")) - since).alias("words"))
 
     # The share of each source as a range of golden-ratio points; cells turn the range join into an equal join.
@@ -109,7 +110,7 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), total_share:
     ranked = running_begin(taken, "turn", "chunk", ["slot"], F.lit(1)).select("turn", "slot", F.col("begin").alias("rank"))
     # Blocks without a slot take turns by rank after all others.
     behind = slots + F.col("rank") * sources + F.col("turn")
-    schedule = blocks.join(ranked, ["turn", "rank"], "left").select(F.coalesce("slot", behind).alias("slot"), "row", "doc", "epoch", "from_word", "words")
+    schedule = blocks.join(ranked, ["turn", "rank"], "left").select(F.coalesce("slot", behind).alias("slot"), "row", "copy", "doc", "epoch", "from_word", "words")
     return measured, schedule
 
 
@@ -117,18 +118,17 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as rows of ``docs``: each document as often as the schedule takes it, to the nearest whole number.
 
     Documents of sources above their share may be missing, others come twice.  Rows are those of ``docs``, with
-    all their columns; null and empty texts are never taken.
+    all their columns; null and empty texts are never taken.  Rows with the same key are taken equally often.
     """
     key, text = options.get("key", "doc_id"), options.get("text", "text")
     measured, schedule = mix_sources(docs, **options)
-    times = taken_words(measured, schedule).select(F.col("doc").alias("_doc"), F.round(F.try_divide("taken", "size")).cast("int").alias("_times"))
-    times = times.where("_times > 0").groupBy("_doc").agg(F.max("_times").alias("_times"))
+    times = taken_words(measured, schedule).groupBy(F.col("doc").alias("_doc")).agg(
+        F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_times")).where("_times > 0")
     return (docs.where(F.length(text) > 0).join(times, F.col(key).eqNullSafe(F.col("_doc")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns]))
 
 
 def taken_words(measured: DataFrame, schedule: DataFrame) -> DataFrame:
     """Adds ``taken`` to the measured documents: their words in the mix, repeats counted."""
-    taken = schedule.groupBy("row", F.col("doc").alias("_doc")).agg(F.sum("words").alias("taken"))
-    return measured.join(taken, (measured["row"] == taken["row"]) & measured["doc"].eqNullSafe(taken["_doc"]), "left").select(
-        measured["*"], F.coalesce("taken", F.lit(0)).alias("taken"))
+    taken = schedule.groupBy(F.col("copy").alias("_copy")).agg(F.sum("words").alias("taken"))
+    return measured.join(taken, F.col("copy") == F.col("_copy"), "left").select(measured["*"], F.coalesce("taken", F.lit(0)).alias("taken"))

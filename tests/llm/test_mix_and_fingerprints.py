@@ -45,6 +45,16 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     assert source_mix.taken_words(*source_mix.mix_sources(no_docs)).count() == 0
 
 
+def test_repeated_rows_are_taken_as_rows_of_their_own(spark):
+    rows = [(i, invented(i, 40 + i % 50), f"s{i % 2}") for i in range(200)]
+    docs = spark.createDataFrame(rows + rows + [rows[0]] * 5, "doc_id bigint, text string, source string")
+    taken = source_mix.taken_words(*source_mix.mix_sources(docs)).collect()
+    assert len(taken) == 405 and all(r.taken <= 2 * r.size for r in taken)
+    for source in ("s0", "s1"):
+        mine = [r for r in taken if r.source == source]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 1
+
+
 def test_sources_smaller_than_a_block_reach_their_targets(spark):
     sizes = [60_000, *[20 + i % 90 for i in range(120)]]
     docs = spark.createDataFrame([(i, invented(i, n), f"s{i:03}") for i, n in enumerate(sizes)], "doc_id bigint, text string, source string")
