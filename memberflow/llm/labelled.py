@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+BLOCK = 2048
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, most: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """text and the label columns of about ``most`` labelled documents, or of all if there are fewer.
 
@@ -26,14 +29,19 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> np.ndarray:
-    """Weights of a regularised logistic regression by Newton's method; the last one is the constant."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    ridge = np.full(x.shape[1], penalty)
+    """Weights of a regularised logistic regression by Newton's method; the last one is the constant.
+
+    Rows of ``x`` may be of any number type; they are widened ``BLOCK`` at a time.
+    """
+    ridge = np.full(x.shape[1] + 1, penalty)
     ridge[-1] = 1e-3
-    w = np.zeros(x.shape[1])
+    w = np.zeros(len(ridge))
     for _ in range(steps):
-        p = sigmoid(x @ w)
-        slope = x.T @ (p - y) + ridge * w
-        bend = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge)
+        slope, bend = ridge * w, np.diag(ridge)
+        for at in range(0, len(x), BLOCK):
+            rows = np.hstack([x[at:at + BLOCK], np.ones((len(x[at:at + BLOCK]), 1))])
+            p = sigmoid(rows @ w)
+            slope += rows.T @ (p - y[at:at + BLOCK])
+            bend += (rows * (p * (1 - p) + 1e-6)[:, None]).T @ rows
         w -= np.linalg.solve(bend, slope)
     return w

@@ -53,14 +53,14 @@ class Passages:
     def take(self, chosen: np.ndarray) -> Passages:
         """The passages for which ``chosen`` is true."""
         here = chosen[self.inside]
-        return Passages(self.slots[here], (np.cumsum(chosen) - 1)[self.inside[here]], self.owner[chosen])
+        return Passages(self.slots[here], (np.cumsum(chosen, dtype=np.int32) - 1)[self.inside[here]], self.owner[chosen])
 
     def design(self, slots: np.ndarray) -> np.ndarray:
         """Which of ``slots`` each passage has, as 0 or 1."""
         place = np.full(SLOTS, -1, np.int16)
         place[slots] = np.arange(len(slots))
         column = place[self.slots]
-        out = np.zeros((len(self.owner), len(slots)))
+        out = np.zeros((len(self.owner), len(slots)), np.float32)
         out[self.inside[column >= 0], column[column >= 0]] = 1
         return out
 
@@ -135,9 +135,13 @@ def _learn(texts: list[np.ndarray], labels: list[np.ndarray], most: int, least_g
     fold = np.array([int(t.sum() + len(t)) % FOLDS for t in texts], int)  # copies of a text share a fold
     line = np.concatenate([np.zeros(0, np.int32), *texts])
     ends = line < 0
-    passages = Passages(line[~ends], np.cumsum(ends)[~ends], np.repeat(np.arange(len(texts)), [len(t) for t in texts])[ends])
+    # A slot that occurs once tells nothing.
+    known = ~ends & (np.bincount(line[~ends], minlength=SLOTS).astype(np.int32) > 1)[line]
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [int((t < 0).sum()) for t in texts])
+    passages = Passages(line[known], np.cumsum(ends, dtype=np.int32)[known], owner)
+    del line, ends, known
     fold = fold[passages.owner]
-    earlier, links = np.zeros((len(fold), 0)), []
+    earlier, links = np.zeros((len(fold), 0), np.float32), []
     for y in labels:
         y = y.astype(float)
         if not len(y):
@@ -153,7 +157,7 @@ def _learn(texts: list[np.ndarray], labels: list[np.ndarray], most: int, least_g
             if held.any() and not held.all():
                 part = _fit(passages.take(~held), earlier[~held], y, most, least_gain)
                 unseen[held] = _likelihood(part, passages.take(held), earlier[held])
-        earlier = np.hstack([earlier, unseen[:, None]])
+        earlier = np.hstack([earlier, unseen[:, None].astype(np.float32)])
     return links
 
 
