@@ -1,4 +1,4 @@
-"""Helpers the text operators share: kept intermediate tables and columns added by array code."""
+"""Helpers the text operators share: reading tables, cutting batches and adding columns by array code."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from memberflow.session import work_dir
-
 PART_BYTES = 1 << 22
 
 
@@ -19,13 +17,6 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared working folder, so later steps neither redo nor lose it."""
-    path = f"{work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def parts(batch: pa.RecordBatch, column: str, limit: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts a batch where ``column`` exceeds ``limit`` bytes; one longer value makes a part of its own."""
     values = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary())
