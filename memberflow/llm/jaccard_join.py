@@ -111,7 +111,7 @@ def _rareness(classes: DataFrame) -> np.ndarray:
 
 
 def _tile_rows(classes: DataFrame, percent: int) -> DataFrame:
-    """One row per class and shingle of its rare end: shingle, node, n, band."""
+    """One row per class and shingle of its rare end: shingle, node, n."""
     counts = classes.sparkSession.sparkContext.broadcast(_rareness(classes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +123,7 @@ def _tile_rows(classes: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(members[order].view(np.int64)), pa.array(np.full(rare, node)),
                                                   pa.array(np.full(rare, n, np.int32))], ["shingle", "node", "n"])
 
-    rows = classes.select("node", "n", "members").mapInArrow(run, "shingle bigint, node bigint, n int")
-    return rows.withColumn("band", F.floor(F.log(100 / percent, F.col("n"))).cast("int"))
+    return classes.select("node", "n", "members").mapInArrow(run, "shingle bigint, node bigint, n int")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = PERCENT) -> DataFrame:
@@ -138,8 +137,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     classes = kept(found.groupBy("node").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("bits").alias("bits"),
                                              F.first("members").alias("members")), "classes")
     rows = _tile_rows(classes, percent).repartition("shingle")
-    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    rows = kept(rows.join(shared.select("shingle"), "shingle", "left_semi"), "tiles")
+    # Shingles of several classes.  Reading all columns, as the join does, lets both share one shuffle.
+    shared = rows.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.sum("n").alias("n")).where("low <> high and n > 0")
+    rows = kept(rows.join(shared.select("shingle"), "shingle")
+                .withColumn("band", F.floor(F.log(100 / percent, F.col("n"))).cast("int")), "tiles")
 
     def links(pairs: DataFrame) -> DataFrame:
         possible = kept(_similar(kept(pairs, "pairs"), classes, "bits", most_overlap, percent), "possible")
