@@ -130,7 +130,7 @@ def region_prefixes(t: Tables) -> DataFrame:
     return regions.select("region_id", "region", F.trim(F.col("p")).alias("prefix")).filter(F.col("prefix") != "")
 
 
-def region_by_postal_prefix(t: Tables, max_prefix_len: int | None = None) -> DataFrame:
+def region_by_postal_prefix(t: Tables) -> DataFrame:
     """Region of each primary address whose trimmed postal code starts with a region's prefix.
 
     A prefix join would plan as a nested loop, so each code is expanded into its own leading
@@ -138,14 +138,13 @@ def region_by_postal_prefix(t: Tables, max_prefix_len: int | None = None) -> Dat
     to the lowest region id.
     """
     prefixes = region_prefixes(t)
-    if max_prefix_len is None:
-        # Region contacts are a small catalogue; their longest prefix bounds the expansion.
-        max_prefix_len = prefixes.agg(F.max(F.length("prefix"))).first()[0] or 0
+    # Region contacts are a small catalogue; their longest prefix bounds the expansion.
+    most = prefixes.agg(F.max(F.length("prefix"))).first()[0] or 1
     longest = F.greatest(F.lit(1), F.length(F.col("_code")))
     prim = t.address.filter(F.col("is_primary")).select(
         F.col("id").alias("address_id"), "contact_id", "postal_code", F.trim(F.col("postal_code")).alias("_code"))
     prim = prim.filter(F.col("_code").isNotNull() & (F.col("_code") != ""))
-    lengths = F.sequence(F.lit(1), F.least(longest, F.lit(max(int(max_prefix_len), 1))))
+    lengths = F.sequence(F.lit(1), F.least(longest, F.lit(most)))
     expanded = prim.select("address_id", "contact_id", "postal_code",
                            F.explode(F.transform(lengths, lambda n: F.substring(F.col("_code"), 1, n))).alias("prefix"))
     matched = expanded.join(broadcast_if_small(prefixes), "prefix")

@@ -16,7 +16,7 @@ from memberflow.config import ChapterSpec
 from memberflow.operators.chapters import chapter_cohort, territory_addresses
 from memberflow.operators.ids import max_id, number_rows
 from memberflow.session import checkpoint_root
-from memberflow.sources.tables import Tables, options
+from memberflow.sources.tables import Tables, distinct_payments, options
 
 
 def is_imported(spec: ChapterSpec) -> Column:
@@ -290,6 +290,16 @@ def onboarding_run(t: Tables, spec: ChapterSpec, as_of: dt.date, active_since: d
     return out
 
 
+def renamed_rows(t: Tables, old: str, new: str) -> dict[str, DataFrame]:
+    """The changed rows of the chapter list, contacts and payments, whole, after one exact rename."""
+    named = (F.col("option_group_id") == config.GROUP_CHAPTER_LIST) & (F.col("label") == old)
+    swap = F.array_distinct(F.transform("chapters", lambda x: F.when(x == old, F.lit(new)).otherwise(x)))
+    return {
+        "option_value": t.option_value.filter(named).withColumns({"label": F.lit(new), "value": F.lit(new)}),
+        "contact": t.contact.filter(F.array_contains("chapters", F.lit(old))).withColumn("chapters", swap),
+        "contribution": distinct_payments(t.contribution.filter(F.col("chapter") == old)).withColumn("chapter", F.lit(new))}
+
+
 def rename_impact(t: Tables, old: str, new: str) -> DataFrame:
     """Rows renamed exactly, plus rows that only mention the old label and stay as they are."""
     renamed = rename_labels(t, old, new).withColumn("change", F.lit("renamed"))

@@ -45,3 +45,10 @@ def import_options(option_value: DataFrame, incoming: DataFrame) -> DataFrame:
     """Key-to-id map of an exported document loaded into ``option_value``."""
     keys = incoming.select(F.col("option_group").alias("option_group_id"), "label")
     return upsert_options(option_value, keys)
+
+
+def imported_rows(mapping: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The code-list rows that an import adds, with the values they have in the document."""
+    rows = incoming.groupBy(F.col("option_group").alias("option_group_id"), "label").agg(F.min(F.struct("value", "name", "weight")).alias("r"))
+    return mapping.filter("inserted").join(rows, ["option_group_id", "label"]).select(
+        F.col("option_id").alias("id"), "option_group_id", "label", "r.value", "r.name", "r.weight", F.lit(True).alias("is_active"))

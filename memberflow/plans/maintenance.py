@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberflow import config
 from memberflow.functions.dates import shift_clamped
@@ -25,10 +26,25 @@ def onboard_chapter(spark: SparkSession, tables_dir: str, spec: config.ChapterSp
     return ob.onboarding_run(Tables(spark, tables_dir), spec, as_of, shift_clamped(as_of, -2))
 
 
-def rename_chapter(spark: SparkSession, tables_dir: str, old: str = "Dune Ridge (DUNR)",
-                   new: str = "Dune Ridge Riders (DRR)") -> DataFrame:
-    """Rows a chapter rename changes, and rows that only mention the old name."""
-    return ob.rename_impact(Tables(spark, tables_dir), old, new)
+def rename_chapter(spark: SparkSession, tables_dir: str, old: config.ChapterSpec = config.DUNE_RIDGE,
+                   new: config.ChapterSpec = config.DUNE_RIDGE_RIDERS, out_dir: str | None = None) -> DataFrame:
+    """A chapter renamed everywhere: rows that change, and rows that only mention the old name.
+
+    Changed rows of the chapter list, contacts, payments, site content and mailing groups are committed together
+    below ``out_dir``.  Content and groups are changed as :func:`rename_chapter_texts` describes.
+    """
+    t = Tables(spark, tables_dir, Changes(spark, f"{out_dir or work_dir(spark, 'rename-chapter')}/changes"))
+    texts = kept(ob.rename_texts(t, old, new), "renamed-texts")
+    of = lambda name: texts.filter(texts["table_name"] == name)
+    label = F.when(F.col("table_name") == "mailing_group", F.col("title")).otherwise(F.lit(new.label))
+    impact = kept(ob.rename_impact(t, old.label, new.label).unionByName(texts.select(
+        "table_name", "row_id", label.alias("chapter"), F.lit(None).cast("array<string>").alias("chapters"), F.lit("renamed").alias("change"))), "impact")
+    nodes = t.node.join(of("node").select(F.col("row_id").alias("nid")), "nid", "left_semi")
+    groups = t.mailing_group.join(of("mailing_group").select(F.col("row_id").alias("id")), "id", "left_semi")
+    t.changes.commit(rows=ob.renamed_rows(t, old.label, new.label) | {
+        "node": ob.apply_texts(nodes, "nid", of("node"), ["teaser", "body"]).select(*t.node.columns),
+        "mailing_group": ob.apply_texts(groups, "id", of("mailing_group"), ["title"]).select(*t.mailing_group.columns)})
+    return impact
 
 
 def group_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,13 +59,19 @@ def export_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return tr.read_export(spark, path)
 
 
-def import_tables(spark: SparkSession, tables_dir: str, document: str | None = None) -> DataFrame:
-    """Load an exported document into the code lists; returns the natural-key to id map."""
-    t = Tables(spark, tables_dir)
+def import_tables(spark: SparkSession, tables_dir: str, document: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Load an exported document into the code lists; returns the natural-key to id map.
+
+    New entries are committed below ``out_dir``, so loading the same document again adds nothing.
+    """
+    t = Tables(spark, tables_dir, Changes(spark, f"{out_dir or work_dir(spark, 'import')}/changes"))
     if document is None:
         document = f"{work_dir(spark, 'export')}/options.xml"
         tr.export_options(t.option_value, document)
-    return tr.import_options(t.option_value, tr.read_export(spark, document))
+    incoming = tr.read_export(spark, document)
+    mapping = kept(tr.import_options(t.option_value, incoming), "imported-keys")
+    t.changes.commit(rows={"option_value": tr.imported_rows(mapping, incoming)})
+    return mapping
 
 
 def rename_chapter_texts(spark: SparkSession, tables_dir: str, old: config.ChapterSpec = config.DUNE_RIDGE,

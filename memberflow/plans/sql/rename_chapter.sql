@@ -17,3 +17,8 @@ WHERE NOT list_contains(chapters, 'Dune Ridge (DUNR)')
 UNION ALL
 SELECT DISTINCT 'contribution', id, chapter, NULL, 'mention_only' FROM contribution
 WHERE chapter <> 'Dune Ridge (DUNR)' AND contains(lower(chapter), lower('Dune Ridge (DUNR)'))
+UNION ALL
+SELECT 'node', nid, 'Dune Ridge Riders (DRR)', NULL, 'renamed' FROM node WHERE contains(body, 'Dune Ridge (DUNR)')
+UNION ALL
+SELECT 'mailing_group', id, replace(replace(title, 'Dune Ridge', 'DRR'), 'DUNR', 'DRR'), NULL, 'renamed'
+FROM mailing_group WHERE title LIKE 'Dune Ridge%' OR title LIKE 'DUNR%'

@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from memberflow.operators import transfer
 from memberflow.operators.ids import number_in_order
 from memberflow.plans import dedupe, maintenance
 from memberflow.sources.changes import Changes
@@ -87,6 +88,27 @@ def test_a_chapter_is_renamed_once(spark):
     assert maintenance.rename_chapter_texts(spark, tables, out_dir=out).count() == 0
 
 
+def test_a_renamed_chapter_and_imported_options_are_there_for_the_next_run(spark):
+    label, new = "Dune Ridge (DUNR)", "Dune Ridge Riders (DRR)"
+    tables = write_tables(
+        spark, option_value=[{"id": 1, "option_group_id": 45, "label": label, "value": label, "name": "n"}], node=[{"nid": 1, "body": label}],
+        contact=[{"id": 1, "chapters": ["A", label, new]}, {"id": 2, "chapters": [label.upper()]}],
+        contribution=[{"id": 1, "contact_id": 1, "chapter": label}] * 2, mailing_group=[{"id": 1, "title": "DUNR"}])
+    out = tempfile.mkdtemp(prefix="rename-all-")
+    renamed = lambda df: df.filter("change = 'renamed'").count()
+    assert renamed(maintenance.rename_chapter(spark, tables, out_dir=out)) == 5
+    t = Tables(spark, tables, Changes(spark, f"{out}/changes"))
+    assert {r.id: r.chapters for r in t.contact.collect()} == {1: ["A", new], 2: [label.upper()]}
+    assert [r.chapter for r in t.contribution.collect()] == [new] and [r.value for r in t.option_value.collect()] == [new]
+    assert [r.body for r in t.node.collect()] == [new] and [r.title for r in t.mailing_group.collect()] == ["DRR"]
+    assert renamed(maintenance.rename_chapter(spark, tables, out_dir=out)) == 0
+
+    document = f"{out}/options.xml"
+    transfer.export_options(t.option_value, document)
+    inserted = [maintenance.import_tables(spark, tables, document, out_dir=f"{out}/import").filter("inserted").count() for _ in range(2)]
+    assert inserted == [1, 0]
+
+
 def test_contacts_with_two_address_classes_are_on_both_newsletter_lists(spark):
     from memberflow.plans import audiences
 
