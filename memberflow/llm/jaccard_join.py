@@ -5,8 +5,8 @@ the rare end of their sets; sets similar enough always share one there.  Bitmap
 the set has members, bound each pair's overlap from above, and pairs that pass are intersected exactly.
 
 Only connected groups are wanted, so a tile's classes are first compared with its smallest and its largest
-one, then with random neighbours.  Pairs within a group found that way need no further look; all others
-are compared.
+one, then with random neighbours.  Pairs within a group found that way need no further look.  All others are
+compared block by block, and only pairs that pass the size and bitmap tests are written.
 """
 
 from __future__ import annotations
@@ -25,11 +25,14 @@ from memberflow.session import kept
 COUNTERS, SECTION = 1 << 18, 1 << 12
 SLICE_BYTES = 1 << 18  # text that a task turns into shingles at a time
 PERCENT = 75
+BLOCK = 512  # classes of a tile that are compared with as many others at a time
+BRIEF_BITS = 1 << 12  # a signature in a tile has no more bits than this
+PAIR_BYTES = 1 << 23  # signatures that are compared at once
 
 
 def shingle_classes(docs: DataFrame, key: str, text: str, size: int, contents: bool) -> DataFrame:
-    """Per document: doc, node (a hash of its shingle set, null if empty), n and, if asked for, bits and members."""
-    fields = [pa.field("node", pa.int64()), pa.field("n", pa.int64()), pa.field("bits", pa.binary()), pa.field("members", pa.binary())]
+    """Per document: doc, node (a hash of its shingle set, null if empty), n and, if asked for, bits, brief and members."""
+    fields = [pa.field("node", pa.int64()), pa.field("n", pa.int64()), *[pa.field(c, pa.binary()) for c in ("bits", "brief", "members")]]
     fields = fields if contents else fields[:2]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,18 +42,18 @@ def shingle_classes(docs: DataFrame, key: str, text: str, size: int, contents: b
                 nodes = [int(mix(s.sum(keepdims=True) + np.uint64(len(s)))[0].astype(np.int64)) if len(s) else None for s in sets]
                 columns = [nodes, [len(s) for s in sets]]
                 if contents:
-                    columns += [[signature(s) for s in sets], [s.tobytes() for s in sets]]
+                    columns += [[signature(s) for s in sets], [signature(s, BRIEF_BITS) for s in sets], [s.tobytes() for s in sets]]
                 arrays = [pa.array(c, f.type) for c, f in zip(columns, fields)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), *arrays], ["doc", *[f.name for f in fields]])
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"doc {kind}, node bigint, n bigint" + (", bits binary, members binary" if contents else "")
+    schema = f"doc {kind}, node bigint, n bigint" + (", bits binary, brief binary, members binary" if contents else "")
     return docs.select(F.col(key).alias("doc"), text).mapInArrow(run, schema)
 
 
-def signature(members: np.ndarray) -> bytes:
-    """Parities of the members' hashes, in 64 bits or the power of two not below the set's size."""
-    width = max(64, 1 << int(len(members) - 1).bit_length()) if len(members) else 64
+def signature(members: np.ndarray, most: int = 1 << 62) -> bytes:
+    """Parities of the members' hashes, in 64 bits or the power of two not below the set's size, but ``most`` bits."""
+    width = min(most, max(64, 1 << int(len(members) - 1).bit_length())) if len(members) else 64
     return np.packbits((np.bincount((members % np.uint64(width)).astype(np.int64), minlength=width) & 1).astype(np.uint8)).tobytes()
 
 
@@ -69,6 +72,82 @@ def overlap(one: bytes, other: bytes, sizes: int) -> int:
     return int((both[1:] == both[:-1]).sum())
 
 
+def differing_bits(signatures: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits rows ``a`` and ``b`` of ``signatures`` differ, the wider one folded onto the narrower."""
+    signatures = signatures.cast(pa.large_binary())
+    ends = np.frombuffer(signatures.buffers()[1], np.int64)[signatures.offset:signatures.offset + len(signatures) + 1]
+    data, widths = np.frombuffer(signatures.buffers()[2], np.uint8), np.diff(ends)
+    narrow = np.minimum(widths[a], widths[b])
+    out = np.zeros(len(a), np.int64)
+    for width in np.unique(narrow).tolist():
+        folded = np.zeros((len(widths), width // 8), np.uint64)
+        for wide in np.unique(widths[widths >= width]).tolist():
+            rows = np.flatnonzero(widths == wide)
+            words = data[ends[rows][:, None] + np.arange(wide)].view(np.uint64)
+            folded[rows] = np.bitwise_xor.reduce(words.reshape(len(rows), -1, width // 8), axis=1)
+        pairs, step = np.flatnonzero(narrow == width), PAIR_BYTES // width
+        for at in range(0, len(pairs), step):
+            some = pairs[at:at + step]
+            out[some] = np.bitwise_count(folded[a[some]] ^ folded[b[some]]).sum(1)
+    return out
+
+
+def pairs_in_tiles(rows: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+    """Pairs (a, b) of classes of one tile but of different groups that sizes and signatures allow to be similar.
+
+    ``rows`` has shingle, tile (how many classes the shingle has), node, n, root and brief.  A tile is dealt into
+    blocks; every two blocks, and every block by itself, are compared in one piece, so no task holds a whole tile.
+    Pairs found in several tiles come several times.
+    """
+    blocks = F.ceil(F.col("tile") / block)
+    dealt = (rows.withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     (F.col("own") > F.col("other")).alias("second"), "node", "n", "root", "brief"))
+    order = ["shingle", "low", "high", "second"]
+
+    def compare(part: pa.Table) -> Iterator[pa.RecordBatch]:
+        shingle, low, high, second, node, n, root = (part[c].to_numpy() for c in part.column_names[:7])
+        heads = np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])))
+        sizes = np.diff(np.append(heads, len(node)))
+        ends = np.repeat(heads + sizes, sizes)
+        # A row of a block meets the rows after it; one of two blocks meets those of the second.
+        begins = np.where(low == high, np.arange(len(node)) + 1, ends - np.repeat(np.add.reduceat(second.astype(np.int64), heads), sizes))
+        meets = np.where(second, 0, ends - begins)
+        total = np.cumsum(meets)
+        row = 0
+        while row < len(node):
+            to = max(row + 1, int(np.searchsorted(total, total[row] - meets[row] + PAIR_BYTES // 32, "right")))
+            count = meets[row:to]
+            a = np.repeat(np.arange(row, to), count)
+            b = np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count) + begins[a]
+            able = (root[a] != root[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
+            a, b, row = a[able], b[able], to
+            if len(a):
+                both = n[a].astype(np.int64) + n[b]
+                most = (both - differing_bits(part["brief"].chunk(0), a, b)) // 2
+                near = 100 * most >= percent * (both - most)
+                a, b = node[a[near]], node[b[near]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            part = pa.Table.from_batches([batch])
+            part = (pa.concat_tables([rest, part]) if rest else part).combine_chunks()
+            last = [part[c].to_numpy() for c in order[:3]]
+            same = np.logical_and.reduce([c == c[-1] for c in last])
+            whole = len(same) - int(same.sum())  # the last piece may go on in the next batch
+            if whole:
+                yield from compare(part.slice(0, whole).combine_chunks())
+            rest = part.slice(whole)
+        if rest:
+            yield from compare(rest.combine_chunks())
+
+    return dealt.repartition("shingle", "low", "high").sortWithinPartitions(*order).mapInArrow(run, "a bigint, b bigint")
+
+
 def _similar(pairs: DataFrame, classes: DataFrame, column: str, shared: Callable[[bytes, bytes, int], int], percent: int) -> DataFrame:
     """Those pairs whose overlap, as ``shared`` sees it in ``column``, reaches ``percent`` of their union."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +213,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     to each other.  A null key is never the smallest unless its group has no other.
     """
     found = shingle_classes(docs, key, text, size, True).where("n > 0")
-    classes = kept(found.groupBy("node").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("bits").alias("bits"),
-                                             F.first("members").alias("members")), "classes")
+    classes = kept(found.groupBy("node").agg(F.min("doc").alias("doc"), F.first("n").alias("n"),
+                                             *[F.first(c).alias(c) for c in ("bits", "brief", "members")]), "classes")
     rows = _tile_rows(classes, percent).repartition("shingle")
     # Shingles of several classes.  Reading all columns, as the join does, lets both share one shuffle.
     shared = rows.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.sum("n").alias("n")).where("low <> high and n > 0")
@@ -154,8 +233,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     def unsettled(near: DataFrame) -> DataFrame:
         """Rows of the tiles whose classes are not all in one group yet, with their group's ``root``."""
         placed = rows.join(connected(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = placed.groupBy("shingle").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s").select("shingle")
-        return kept(placed.join(mixed, "shingle", "left_semi"), "open")
+        mixed = placed.groupBy("shingle").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.count(F.lit(1)).alias("tile"))
+        return kept(placed.join(mixed.where("r <> s").select("shingle", "tile"), "shingle"), "open")
 
     able = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (F.col("r_a") != F.col("r_b"))
     pair = lambda found: found.where(able).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -166,10 +245,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     beside = unsettled(near).select(*named("a"), *[F.lead(c).over(shuffled).alias(f"{to}_b".lstrip("_")) for c, to in (("node", ""), ("n", "n"), ("root", "r"))])
     near = kept(near.unionByName(links(pair(beside))), "near")
 
-    # What is left is compared pair by pair.
-    left = unsettled(near)
-    rest = left.select("shingle", *named("a")).join(left.select("shingle", *named("b")), "shingle").where("a < b")
-    groups = connected(near.unionByName(links(pair(rest))))
+    left = unsettled(near).join(classes.select("node", "brief"), "node")
+    groups = connected(near.unionByName(links(pairs_in_tiles(left, percent).distinct())))
 
     roots = classes.select("node", "doc").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = roots.groupBy("root").agg(F.min("doc").alias("component_id"))

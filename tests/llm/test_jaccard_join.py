@@ -2,6 +2,8 @@
 
 import re
 
+import numpy as np
+
 from memberflow.llm import jaccard_join
 from tests.llm.conftest import invented
 
@@ -40,3 +42,18 @@ def test_repeated_rows_and_null_keys_keep_their_rows(spark):
     df = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (None, "alone"), (9, None)], "doc_id bigint, text string")
     rows = sorted((tuple(r) for r in jaccard_join.similar_groups(df).collect()), key=str)
     assert rows == sorted([(None, 2, 4), (4, 2, 4), (4, 2, 4), (None, 1, None), (9, 0, 9)], key=str)
+
+
+def test_blocks_of_a_tile_find_every_pair(spark):
+    draw = np.random.default_rng(4)
+    base = draw.integers(0, 1 << 63, 5000).astype(np.uint64)
+    sets = [np.unique(np.concatenate([base[:n], draw.integers(0, 1 << 63, int(n * draw.random() * 0.4)).astype(np.uint64)]))
+            for n in [*draw.integers(40, 90, 40), *draw.integers(4000, 5000, 6)]]
+    rows = [(tile, len(sets), node, len(s), node // 2, jaccard_join.signature(s, jaccard_join.BRIEF_BITS)) for tile in (1, 2) for node, s in enumerate(sets)]
+    df = spark.createDataFrame(rows, "shingle bigint, tile bigint, node bigint, n int, root bigint, brief binary")
+    wanted = {(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets)) if a // 2 != b // 2
+              and 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))}
+    for block in (1, 7, 512):
+        found = [tuple(r) for r in jaccard_join.pairs_in_tiles(df, 75, block).collect()]
+        assert wanted and wanted <= set(found) and len(found) == 2 * len(set(found))
+        assert len(set(found)) < len(sets) * (len(sets) - 1) / 2 - len(sets) // 2
