@@ -5,8 +5,8 @@ the rare end of their sets; sets similar enough always share one there.  Bitmap
 the set has members, bound each pair's overlap from above, and pairs that pass are intersected exactly.
 
 Only connected groups are wanted, so a tile's classes are first compared with its smallest and its largest
-one, then with random neighbours.  Pairs within a group found that way need no further look.  All others are
-compared block by block, and only pairs that pass the size and bitmap tests are written.
+one, then each with the one most like it by their bitmaps.  Pairs within a group found that way need no further
+look.  All others are compared block by block, and only pairs that pass the size and bitmap tests are written.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.llm.texts import mix, shingle_sets, slices
@@ -42,7 +42,7 @@ def shingle_classes(docs: DataFrame, key: str, text: str, size: int, contents: b
                 nodes = [int(mix(s.sum(keepdims=True) + np.uint64(len(s)))[0].astype(np.int64)) if len(s) else None for s in sets]
                 columns = [nodes, [len(s) for s in sets]]
                 if contents:
-                    columns += [[signature(s) for s in sets], [signature(s, BRIEF_BITS) for s in sets], [s.tobytes() for s in sets]]
+                    columns += [[signature(s) for s in sets], [signature(s, 2, BRIEF_BITS) for s in sets], [s.tobytes() for s in sets]]
                 arrays = [pa.array(c, f.type) for c, f in zip(columns, fields)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), *arrays], ["doc", *[f.name for f in fields]])
 
@@ -51,9 +51,9 @@ def shingle_classes(docs: DataFrame, key: str, text: str, size: int, contents: b
     return docs.select(F.col(key).alias("doc"), text).mapInArrow(run, schema)
 
 
-def signature(members: np.ndarray, most: int = 1 << 62) -> bytes:
-    """Parities of the members' hashes, in 64 bits or the power of two not below the set's size, but ``most`` bits."""
-    width = min(most, max(64, 1 << int(len(members) - 1).bit_length())) if len(members) else 64
+def signature(members: np.ndarray, bits: int = 1, most: int = 1 << 62) -> bytes:
+    """Parities of the members' hashes in ``bits`` bits for each, rounded up to a power of two from 64 to ``most``."""
+    width = min(most, max(64, 1 << int(bits * len(members) - 1).bit_length())) if len(members) else 64
     return np.packbits((np.bincount((members % np.uint64(width)).astype(np.int64), minlength=width) & 1).astype(np.uint8)).tobytes()
 
 
@@ -92,18 +92,19 @@ def differing_bits(signatures: pa.Array, a: np.ndarray, b: np.ndarray) -> np.nda
     return out
 
 
-def pairs_in_tiles(rows: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+def pairs_in_tiles(rows: DataFrame, percent: int, block: int = BLOCK, best: bool = False) -> DataFrame:
     """Pairs (a, b) of classes of one tile but of different groups that sizes and signatures allow to be similar.
 
     ``rows`` has shingle, tile (how many classes the shingle has), node, n, root and brief.  A tile is dealt into
     blocks; every two blocks, and every block by itself, are compared in one piece, so no task holds a whole tile.
-    Pairs found in several tiles come several times.
+    Pairs found in several tiles come several times.  With ``best``, every class of a piece brings only its most
+    promising pair: enough to join most groups first, not to find all.
     """
     blocks = F.ceil(F.col("tile") / block)
     dealt = (rows.withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                      (F.col("own") > F.col("other")).alias("second"), "node", "n", "root", "brief"))
-    order = ["shingle", "low", "high", "second"]
+    sides = ["shingle", "low", "high", "second"]
 
     def compare(part: pa.Table) -> Iterator[pa.RecordBatch]:
         shingle, low, high, second, node, n, root = (part[c].to_numpy() for c in part.column_names[:7])
@@ -125,7 +126,11 @@ def pairs_in_tiles(rows: DataFrame, percent: int, block: int = BLOCK) -> DataFra
             if len(a):
                 both = n[a].astype(np.int64) + n[b]
                 most = (both - differing_bits(part["brief"].chunk(0), a, b)) // 2
-                near = 100 * most >= percent * (both - most)
+                near = np.flatnonzero(100 * most >= percent * (both - most))
+                if best:
+                    end, likeness = np.concatenate([a[near], b[near]]), np.tile(most[near] / both[near], 2)
+                    order = np.lexsort((likeness, end))
+                    near = np.unique(np.tile(near, 2)[order[np.append(np.diff(end[order]) > 0, True)]]) if len(near) else near
                 a, b = node[a[near]], node[b[near]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
@@ -136,7 +141,7 @@ def pairs_in_tiles(rows: DataFrame, percent: int, block: int = BLOCK) -> DataFra
                 continue
             part = pa.Table.from_batches([batch])
             part = (pa.concat_tables([rest, part]) if rest else part).combine_chunks()
-            last = [part[c].to_numpy() for c in order[:3]]
+            last = [part[c].to_numpy() for c in sides[:3]]
             same = np.logical_and.reduce([c == c[-1] for c in last])
             whole = len(same) - int(same.sum())  # the last piece may go on in the next batch
             if whole:
@@ -145,7 +150,7 @@ def pairs_in_tiles(rows: DataFrame, percent: int, block: int = BLOCK) -> DataFra
         if rest:
             yield from compare(rest.combine_chunks())
 
-    return dealt.repartition("shingle", "low", "high").sortWithinPartitions(*order).mapInArrow(run, "a bigint, b bigint")
+    return dealt.repartition("shingle", "low", "high").sortWithinPartitions(*sides).mapInArrow(run, "a bigint, b bigint")
 
 
 def _similar(pairs: DataFrame, classes: DataFrame, column: str, shared: Callable[[bytes, bytes, int], int], percent: int) -> DataFrame:
@@ -222,8 +227,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
                 .withColumn("band", F.floor(F.log(100 / percent, F.col("n"))).cast("int")), "tiles")
 
     def links(pairs: DataFrame) -> DataFrame:
-        possible = kept(_similar(kept(pairs, "pairs"), classes, "bits", most_overlap, percent), "possible")
-        return kept(_similar(possible, classes, "members", overlap, percent), "similar")
+        likely = kept(_similar(kept(pairs, "pairs"), classes, "bits", most_overlap, percent), "likely")
+        return kept(_similar(likely, classes, "members", overlap, percent), "similar")
 
     ends = rows.groupBy("shingle", "band").agg(F.min(F.struct("n", "node")).alias("low"), F.max(F.struct("n", "node")).alias("high"))
     spokes = rows.join(ends.where("low <> high"), ["shingle", "band"]).select(
@@ -236,17 +241,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         mixed = placed.groupBy("shingle").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.count(F.lit(1)).alias("tile"))
         return kept(placed.join(mixed.where("r <> s").select("shingle", "tile"), "shingle"), "open")
 
-    able = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (F.col("r_a") != F.col("r_b"))
-    pair = lambda found: found.where(able).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    named = lambda end: [F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("root").alias(f"r_{end}")]
+    def possible(near: DataFrame, best: bool) -> DataFrame:
+        return links(pairs_in_tiles(unsettled(near).join(classes.select("node", "brief"), "node"), percent, best=best).distinct())
 
-    # Members of a large group meet others of it as neighbours, in another random order in every tile.
-    shuffled = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "node"))
-    beside = unsettled(near).select(*named("a"), *[F.lead(c).over(shuffled).alias(f"{to}_b".lstrip("_")) for c, to in (("node", ""), ("n", "n"), ("root", "r"))])
-    near = kept(near.unionByName(links(pair(beside))), "near")
-
-    left = unsettled(near).join(classes.select("node", "brief"), "node")
-    groups = connected(near.unionByName(links(pairs_in_tiles(left, percent).distinct())))
+    near = kept(near.unionByName(possible(near, True)), "near")
+    groups = connected(near.unionByName(possible(near, False)))
 
     roots = classes.select("node", "doc").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = roots.groupBy("root").agg(F.min("doc").alias("component_id"))

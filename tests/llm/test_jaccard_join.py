@@ -49,7 +49,7 @@ def test_blocks_of_a_tile_find_every_pair(spark):
     base = draw.integers(0, 1 << 63, 5000).astype(np.uint64)
     sets = [np.unique(np.concatenate([base[:n], draw.integers(0, 1 << 63, int(n * draw.random() * 0.4)).astype(np.uint64)]))
             for n in [*draw.integers(40, 90, 40), *draw.integers(4000, 5000, 6)]]
-    rows = [(tile, len(sets), node, len(s), node // 2, jaccard_join.signature(s, jaccard_join.BRIEF_BITS)) for tile in (1, 2) for node, s in enumerate(sets)]
+    rows = [(tile, len(sets), node, len(s), node // 2, jaccard_join.signature(s, 2, jaccard_join.BRIEF_BITS)) for tile in (1, 2) for node, s in enumerate(sets)]
     df = spark.createDataFrame(rows, "shingle bigint, tile bigint, node bigint, n int, root bigint, brief binary")
     wanted = {(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets)) if a // 2 != b // 2
               and 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))}
@@ -57,3 +57,5 @@ def test_blocks_of_a_tile_find_every_pair(spark):
         found = [tuple(r) for r in jaccard_join.pairs_in_tiles(df, 75, block).collect()]
         assert wanted and wanted <= set(found) and len(found) == 2 * len(set(found))
         assert len(set(found)) < len(sets) * (len(sets) - 1) / 2 - len(sets) // 2
+        first = {tuple(r) for r in jaccard_join.pairs_in_tiles(df, 75, block, best=True).collect()}
+        assert first <= set(found) and {x for pair in first for x in pair} == {x for pair in found for x in pair}
