@@ -1,12 +1,18 @@
 """Physical plans stay distributed: no Cartesian products, nested-loop joins or Python UDFs, and a
 window without partition keys only over a bounded input (a top-k batch or a per-bucket count)."""
 
+import datetime as dt
 import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from memberflow.catalog import JOBS
+from memberflow.operators import attribution, fulfilment, mailings, merge
+from memberflow.sources.tables import Tables
+
+TODAY = dt.date(2013, 3, 31)
 
 # Jobs whose only unpartitioned window runs over at most a print batch (300 or 200 rows) or over
 # the per-bucket counts of the id numbering (at most 64 rows).
@@ -49,3 +55,41 @@ def test_lookups_limited_to_mailed_contacts_match_full_lookups(spark, folder):
             expected = full.join(queue.distinct(), "contact_id", "left_semi")
             assert limited.count() == expected.count()
             assert limited.exceptAll(expected.select(*limited.columns)).isEmpty()
+
+
+def broadcast_scans(plan: str) -> list[str]:
+    """The file scans below the broadcasts of a physical plan."""
+    found, depth = [], None
+    for line in plan.splitlines():
+        at = len(line) - len(line.lstrip(" :+-*("))
+        if depth is not None and at <= depth:
+            depth = None
+        if depth is not None and "FileScan" in line:
+            found.append(line)
+        if depth is None and "BroadcastExchange" in line:
+            depth = at
+    return found
+
+
+STEPS = {
+    "donation_vendor_feed": lambda t: mailings.donation_vendor_feed(t, TODAY),
+}
+
+
+def owners(t):
+    """Contacts that are merged into the one before them."""
+    return t.contact.select(F.col("id").alias("contact_id"), (F.col("id") - 1).alias("final_contact_id"))
+
+
+@pytest.mark.parametrize("name", STEPS)
+def test_large_tables_are_not_broadcast_for_their_small_files(spark, name):
+    """The limit lies between what a few columns of a table take in its file and what they take in memory."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20k")
+    try:
+        plan = physical_plan(STEPS[name](Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))))
+    finally:
+        spark.conf.set(limit, before)
+    catalogue = r"option_group_id#|[\[,]name#"  # code lists and products are always small
+    assert not [scan for scan in broadcast_scans(plan) if not re.search(catalogue, scan)]
