@@ -74,6 +74,7 @@ def broadcast_scans(plan: str) -> list[str]:
 STEPS = {
     "donation_vendor_feed": lambda t: mailings.donation_vendor_feed(t, TODAY),
     "member_chapter_attribution": attribution.member_chapter_attribution,
+    "membership_vendor_feed": lambda t: mailings.membership_vendor_feed(t, TODAY),
 }
 
 
