@@ -75,6 +75,7 @@ STEPS = {
     "donation_vendor_feed": lambda t: mailings.donation_vendor_feed(t, TODAY),
     "member_chapter_attribution": attribution.member_chapter_attribution,
     "membership_vendor_feed": lambda t: mailings.membership_vendor_feed(t, TODAY),
+    "merge_duplicate_contacts": lambda t: merge.apply_merge(t, owners(t))["contact"],
 }
 
 
