@@ -76,6 +76,7 @@ STEPS = {
     "member_chapter_attribution": attribution.member_chapter_attribution,
     "membership_vendor_feed": lambda t: mailings.membership_vendor_feed(t, TODAY),
     "merge_duplicate_contacts": lambda t: merge.apply_merge(t, owners(t))["contact"],
+    "postal_renewal_list": lambda t: mailings.postal_renewal_list(t, TODAY),
 }
 
 
