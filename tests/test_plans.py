@@ -77,6 +77,7 @@ STEPS = {
     "membership_vendor_feed": lambda t: mailings.membership_vendor_feed(t, TODAY),
     "merge_duplicate_contacts": lambda t: merge.apply_merge(t, owners(t))["contact"],
     "postal_renewal_list": lambda t: mailings.postal_renewal_list(t, TODAY),
+    "thankyou_letter_contents": lambda t: fulfilment.donation_contents(t, fulfilment.inhouse_donation_queue(t, "a"), TODAY),
 }
 
 
