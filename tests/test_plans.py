@@ -79,6 +79,7 @@ STEPS = {
     "postal_renewal_list": lambda t: mailings.postal_renewal_list(t, TODAY),
     "thankyou_letter_contents": lambda t: fulfilment.donation_contents(t, fulfilment.inhouse_donation_queue(t, "a"), TODAY),
     "vendor_feed_columns": lambda t: mailings.vendor_feed(t, "dues", TODAY),
+    "merge_pair_validation": merge.validate_pairs,
 }
 
 
