@@ -80,6 +80,7 @@ STEPS = {
     "thankyou_letter_contents": lambda t: fulfilment.donation_contents(t, fulfilment.inhouse_donation_queue(t, "a"), TODAY),
     "vendor_feed_columns": lambda t: mailings.vendor_feed(t, "dues", TODAY),
     "merge_pair_validation": merge.validate_pairs,
+    "merge_contact_map": lambda t: merge.validate_pairs(t).filter("status = 'ok'"),
 }
 
 
