@@ -81,6 +81,7 @@ STEPS = {
     "vendor_feed_columns": lambda t: mailings.vendor_feed(t, "dues", TODAY),
     "merge_pair_validation": merge.validate_pairs,
     "merge_contact_map": lambda t: merge.validate_pairs(t).filter("status = 'ok'"),
+    "move_emails": lambda t: merge.moved_emails(t, owners(t)),
 }
 
 
