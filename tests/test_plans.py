@@ -83,6 +83,7 @@ STEPS = {
     "merge_contact_map": lambda t: merge.validate_pairs(t).filter("status = 'ok'"),
     "move_emails": lambda t: merge.moved_emails(t, owners(t)),
     "merge_memberships": lambda t: merge.merged_memberships(t, owners(t)),
+    "merge_memberships_fixed": lambda t: merge.combined_memberships(t, owners(t)),
 }
 
 
