@@ -5,7 +5,7 @@ next id: frequent ids are classes of their own, others share one.  It starts fro
 last id in all learned texts, and attention corrects that by what stands before.  Within a class, ids are as likely
 as their counts after ids like the last one say.  These counts are tables of a fixed size that every pair of
 neighbouring ids enters, so none is left out however large the corpus is.  Attention starts from a sample of texts;
-then every task goes on with windows of its own texts, and the mean of what they learn is the model.
+then every task goes on with all of its own texts, and the mean of what they learn is the model.
 Long texts are read in overlapping windows; each id is scored once, after at least ``WINDOW - STRIDE`` earlier ids
 or all there are.
 """
@@ -28,7 +28,6 @@ WIDTH, INNER = 24, 48
 CLASSES, OWN = 128, 96  # classes in all, and ids that have one of their own
 GROUPS = 512  # kinds of last ids that the likelihoods within a class tell apart
 BLEND = 4.0  # weight, in occurrences, of what is expected without the last id
-EVERY = 32  # one window in so many is learned from after the first sample
 FREQUENT = 200_000  # at most as many words are sent to every task; rarer ones are joined
 BEGIN, END = 1, 2  # ids of the model file that stand before and after a text
 
@@ -182,6 +181,21 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     return line[at], line[at + 1], valid, owner, fresh
 
 
+def all_windows(texts: Iterable[list[np.ndarray]], size: int = 64) -> Iterator[tuple[np.ndarray, ...]]:
+    """Ids, following ids and filled places of every window of every text, ``size`` windows at a time."""
+    rest = None
+    for some in texts:
+        parts = windows(some)[:3]
+        if rest:
+            parts = [np.concatenate(pair) for pair in zip(rest, parts)]
+        full = len(parts[0]) // size * size
+        for at in range(0, full, size):
+            yield tuple(part[at:at + size] for part in parts)
+        rest = [part[full:] for part in parts]
+    if rest and len(rest[0]):
+        yield tuple(rest)
+
+
 class WordIds:
     """SentencePiece ids of words, kept for up to ``most`` distinct words."""
 
@@ -253,21 +267,13 @@ def learn_model(encoded: DataFrame, ids: int, sample: float, steps: int) -> Caus
         own, seen = CausalModel.__new__(CausalModel), 0
         vars(own).update(vars(shared.value), weights={name: w.copy() for name, w in shared.value.weights.items()})
 
-        def chosen() -> Iterator[tuple[np.ndarray, ...]]:
+        def counted() -> Iterator[tuple[np.ndarray, ...]]:
             nonlocal seen
-            waiting, ready = [], 0
-            for batch in batches:
-                for at in range(0, len(batch), 256):
-                    some = windows(_texts(batch.column(0).slice(at, 256)))[:3]
-                    rows = np.arange(at % EVERY, len(some[0]), EVERY)
-                    waiting.append([part[rows] for part in some])
-                    ready += len(rows)
-                    if ready >= 64:
-                        seen += ready
-                        yield tuple(np.concatenate(parts) for parts in zip(*waiting))
-                        waiting, ready = [], 0
-
-        own.learn(chosen(), None, 0.0005)
+            for some in all_windows(_texts(batch.column(0).slice(at, 64)) for batch in batches for at in range(0, len(batch), 64)):
+                seen += len(some[0])
+                yield some
+
+        own.learn(counted(), None, 0.0005)
         if seen:
             flat = np.concatenate([w.ravel() for w in own.weights.values()]).astype(float)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), seen))], ["place", "total", "n"])
@@ -296,7 +302,7 @@ def score_texts(docs: DataFrame, model: bytes, held_out: Column, key: str = "doc
     """Per row: the key, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Words are counted in all rows that are not held out, and so are pairs of SentencePiece ids.  Attention starts
-    from about ``learn_texts`` of these texts and goes on with windows of all.  Both scores are of the lower-cased
+    from about ``learn_texts`` of these texts and goes on with all of them.  Both scores are of the lower-cased
     words and the end.  Null and blank texts have one token, the end.
     Repeated rows are all counted and scored alike.  With nothing to learn from, base_score is 0.
     """

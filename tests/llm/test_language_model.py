@@ -45,6 +45,14 @@ def test_gradients_and_windows():
         w[at] = was
 
 
+def test_every_window_is_learned_from():
+    texts = [np.full(n, 3 + i) for i, n in enumerate((0, 1, 47, 48, 500, 3, 9000))]
+    found = list(lm.all_windows([texts[:3], texts[3:]]))
+    assert {len(ids) for ids, _, _ in found[:-1]} == {64}
+    for got, all_of_them in zip(zip(*found), lm.windows(texts)):
+        assert np.array_equal(np.concatenate(got), all_of_them)
+
+
 def test_likelihoods_add_up_to_one():
     model = small_model()
     for last in (1, 5, 7):
