@@ -42,7 +42,7 @@ def shingle_classes(docs: DataFrame, key: str, text: str, size: int, contents: b
                 nodes = [int(mix(s.sum(keepdims=True) + np.uint64(len(s)))[0].astype(np.int64)) if len(s) else None for s in sets]
                 columns = [nodes, [len(s) for s in sets]]
                 if contents:
-                    columns += [[signature(s) for s in sets], [signature(s, 2, BRIEF_BITS) for s in sets], [s.tobytes() for s in sets]]
+                    columns += [[signature(s) for s in sets], [signature(s, 2, BRIEF_BITS) for s in sets], [packed(s) for s in sets]]
                 arrays = [pa.array(c, f.type) for c, f in zip(columns, fields)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), *arrays], ["doc", *[f.name for f in fields]])
 
@@ -51,23 +51,39 @@ def shingle_classes(docs: DataFrame, key: str, text: str, size: int, contents: b
     return docs.select(F.col(key).alias("doc"), text).mapInArrow(run, schema)
 
 
+def packed(members: np.ndarray) -> bytes:
+    """Sorted 64-bit hashes in about 7.2 bytes each: seven stay as they are, the highest ones rise and so fit in a bitmap."""
+    bitmap = np.zeros(len(members) + 256, bool)
+    bitmap[(members >> np.uint64(56)).astype(np.int64) + np.arange(len(members))] = True
+    return members.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7].tobytes() + np.packbits(bitmap).tobytes()
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` hashes that :func:`packed` was given."""
+    data = np.frombuffer(data, np.uint8)
+    out = np.empty((n, 8), np.uint8)
+    out[:, :7] = data[:7 * n].reshape(n, 7)
+    out[:, 7] = np.flatnonzero(np.unpackbits(data[7 * n:])) - np.arange(n)
+    return out.view("<u8").ravel()
+
+
 def signature(members: np.ndarray, bits: int = 1, most: int = 1 << 62) -> bytes:
     """Parities of the members' hashes in ``bits`` bits for each, rounded up to a power of two from 64 to ``most``."""
     width = min(most, max(64, 1 << int(bits * len(members) - 1).bit_length())) if len(members) else 64
     return np.packbits((np.bincount((members % np.uint64(width)).astype(np.int64), minlength=width) & 1).astype(np.uint8)).tobytes()
 
 
-def most_overlap(one: bytes, other: bytes, sizes: int) -> int:
+def most_overlap(one: bytes, other: bytes, n_one: int, n_other: int) -> int:
     """An upper bound of the overlap: every differing bit stands for a member that only one set has."""
     a, b = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
     width = min(len(a), len(b))
     a, b = (np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in (a, b))
-    return (sizes - int(np.bitwise_count(a ^ b).sum())) // 2
+    return (n_one + n_other - int(np.bitwise_count(a ^ b).sum())) // 2
 
 
-def overlap(one: bytes, other: bytes, sizes: int) -> int:
-    """The size of the intersection of two sorted arrays."""
-    both = np.concatenate([np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)])
+def overlap(one: bytes, other: bytes, n_one: int, n_other: int) -> int:
+    """The size of the intersection of two packed sets."""
+    both = np.concatenate([unpacked(one, n_one), unpacked(other, n_other)])
     both.sort(kind="stable")
     return int((both[1:] == both[:-1]).sum())
 
@@ -153,14 +169,14 @@ def pairs_in_tiles(rows: DataFrame, percent: int, block: int = BLOCK, best: bool
     return dealt.repartition("shingle", "low", "high").sortWithinPartitions(*sides).mapInArrow(run, "a bigint, b bigint")
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, column: str, shared: Callable[[bytes, bytes, int], int], percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, classes: DataFrame, column: str, shared: Callable[[bytes, bytes, int, int], int], percent: int) -> DataFrame:
     """Those pairs whose overlap, as ``shared`` sees it in ``column``, reaches ``percent`` of their union."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.asarray(batch.column(2)) + np.asarray(batch.column(3))
-            ones, others = batch.column(4), batch.column(5)
-            common = np.array([shared(a.as_buffer(), b.as_buffer(), int(n)) for a, b, n in zip(ones, others, sizes)], np.int64)
-            yield batch.select([0, 1]).filter(pa.array(100 * common >= percent * (sizes - common)))
+            n_a, n_b = np.asarray(batch.column(2)), np.asarray(batch.column(3))
+            ends = zip(batch.column(4), batch.column(5), n_a.tolist(), n_b.tolist())
+            common = np.array([shared(a.as_buffer(), b.as_buffer(), *sizes) for a, b, *sizes in ends], np.int64)
+            yield batch.select([0, 1]).filter(pa.array(100 * common >= percent * (n_a + n_b - common)))
 
     side = lambda end: classes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col(column).alias(f"of_{end}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "of_a", "of_b")
@@ -175,8 +191,8 @@ def _rareness(classes: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for members in batch.column(0):
-                np.add.at(counts, (np.frombuffer(members.as_buffer(), np.uint64) >> np.uint64(46)).astype(np.int64), 1)
+            for n, members in zip(batch.column(0).to_pylist(), batch.column(1)):
+                np.add.at(counts, (unpacked(members.as_buffer(), n) >> np.uint64(46)).astype(np.int64), 1)
         used = [i for i in range(0, COUNTERS, SECTION) if counts[i:i + SECTION].any()]
         lot = int(counts.sum()) % 256
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array([lot] * len(used), pa.int64()),
@@ -187,7 +203,7 @@ def _rareness(classes: DataFrame) -> np.ndarray:
         return rows.slice(0, 1).select(["section", "lot"]).append_column("counts", pa.array([total.tobytes()], pa.binary()))
 
     schema = "section bigint, lot bigint, counts binary"
-    parts = classes.select("members").mapInArrow(count, schema).groupBy("section", "lot").applyInArrow(add, schema)
+    parts = classes.select("n", "members").mapInArrow(count, schema).groupBy("section", "lot").applyInArrow(add, schema)
     out = np.zeros(COUNTERS, np.int64)
     for row in parts.groupBy("section").applyInArrow(add, schema).collect():  # COUNTERS numbers at most
         out[row.section:row.section + SECTION] = np.frombuffer(row.counts, np.int64)
@@ -201,7 +217,7 @@ def _tile_rows(classes: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, n, members in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                members = np.frombuffer(members.as_buffer(), np.uint64)
+                members = unpacked(members.as_buffer(), n)
                 rare = n - -(-percent * n // 100) + 1
                 order = np.lexsort((members, counts.value[(members >> np.uint64(46)).astype(np.int64)]))[:rare]
                 yield pa.RecordBatch.from_arrays([pa.array(members[order].view(np.int64)), pa.array(np.full(rare, node)),

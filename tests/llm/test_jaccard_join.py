@@ -59,3 +59,12 @@ def test_blocks_of_a_tile_find_every_pair(spark):
         assert len(set(found)) < len(sets) * (len(sets) - 1) / 2 - len(sets) // 2
         first = {tuple(r) for r in jaccard_join.pairs_in_tiles(df, 75, block, best=True).collect()}
         assert first <= set(found) and {x for pair in first for x in pair} == {x for pair in found for x in pair}
+
+
+def test_packed_sets_are_small_and_complete():
+    draw = np.random.default_rng(5)
+    for n in (1, 2, 500, 4000):
+        members = np.unique(np.append(draw.integers(0, 1 << 64, n - 1, np.uint64), np.uint64((1 << 64) - 1)))
+        data = jaccard_join.packed(members)
+        assert np.array_equal(jaccard_join.unpacked(data, len(members)), members)
+        assert len(data) <= 7.125 * len(members) + 33
