@@ -16,11 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from memberflow.llm.common import add_columns
+from memberflow.llm.common import add_columns, parts
 from memberflow.llm.labelled import fit_logistic, sigmoid
 from memberflow.llm.texts import Words, slices
+from memberflow.session import kept
 
 STEP = 200  # words from one passage to the next; each has twice as many, and shorter texts are one passage
 TURNS = 2  # how often the last category is learned, each time from better chosen passages
@@ -113,33 +115,78 @@ def _likelihood(link: Link, passages: Passages, earlier: np.ndarray) -> np.ndarr
 def fit_chain(sample: DataFrame, categories: list[str], most: int = 400, least_gain: float = 14.0) -> list[Link]:
     """Learns the categories, 0/1 columns of ``sample``, in the given order.
 
-    ``sample`` has a ``text`` column and is read to the driver as slot numbers, so it must be bounded.
-    Without rows every score is a half.
+    ``sample`` has a ``text`` column and a bounded number of rows.  Of their slots only those that a model could choose
+    are read to the driver.  Without rows every score is a half.
     """
     def run(batches):
         for batch in batches:
             for start, end, words in slices(batch.column(0)):
                 found = _beginnings(words)
-                sets = [b"".join(np.append(np.unique(found[:, at:min(at + 2 * STEP, b)]), np.int32(-1)).tobytes() for at in range(a, a + n * STEP, STEP))
+                sets = [np.concatenate([np.append(np.unique(found[:, at:min(at + 2 * STEP, b)]), np.int32(-1)) for at in range(a, a + n * STEP, STEP)])
                         for a, b, n in zip(words.first[:-1], words.first[1:], _passages(words))]
-                yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), *[
-                    batch.column(1 + i).slice(start, end - start).cast(pa.int32()) for i in range(len(categories))]], ["slots", *categories])
+                fold = [int(s.sum() + len(s)) % FOLDS for s in sets]  # copies of a text share a fold
+                yield pa.RecordBatch.from_arrays([pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(fold, pa.int32()), *[
+                    batch.column(1 + i).slice(start, end - start).cast(pa.int32()) for i in range(len(categories))]], ["slots", "fold", *categories])
 
-    rows = sample.select("text", *categories).mapInArrow(run, "slots binary, " + ", ".join(f"`{c}` int" for c in categories)).toArrow()
-    rows = rows.sort_by([("slots", "ascending"), *[(c, "ascending") for c in categories]])
-    return _learn([np.frombuffer(s.as_buffer(), np.int32) for s in rows["slots"]], [rows[c].to_numpy() for c in categories], most, least_gain)
+    schema = "slots binary, fold int, " + ", ".join(f"`{c}` int" for c in categories)
+    passages = kept(sample.select("text", *categories).mapInArrow(run, schema), "passages")
+    shared = sample.sparkSession.sparkContext.broadcast(_telling(passages, len(categories)))
+
+    def choose(batches):
+        telling = np.zeros(SLOTS + 1, bool)
+        telling[shared.value] = telling[-1] = True  # passages keep the -1 at their end
+        for batch in batches:
+            for part in parts(batch, "slots"):
+                sets = [s[telling[s]].tobytes() for s in _sets(part)]
+                yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), *part.columns[1:]], part.schema.names)
+
+    rows = passages.mapInArrow(choose, schema).toArrow()
+    shared.destroy()
+    rows = rows.sort_by([(c, "ascending") for c in rows.column_names])
+    return _learn([np.frombuffer(s.as_buffer(), np.int32) for s in rows["slots"]], rows["fold"].to_numpy(), [rows[c].to_numpy() for c in categories], most, least_gain)
+
+
+def _sets(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The slots of each text's passages, every passage followed by -1."""
+    return [np.frombuffer(s.as_buffer(), np.int32) for s in batch.column(0)]
 
 
-def _learn(texts: list[np.ndarray], labels: list[np.ndarray], most: int, least_gain: float) -> list[Link]:
+def _telling(passages: DataFrame, categories: int) -> np.ndarray:
+    """The slots that :func:`_select` could choose for a category, from all texts or from those outside one fold.
+
+    They occur in more than one passage of the category and in fewer passages outside it.
+    """
+    names = ["slot", "fold", "n", *[f"inside{i}" for i in range(categories)]]
+
+    def count(batches):
+        for batch in batches:
+            for part in parts(batch, "slots"):
+                sets = _sets(part)
+                text = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+                line = np.concatenate(sets).astype(np.int64)
+                text, line = text[line >= 0], line[line >= 0]
+                found, place = np.unique(line * FOLDS + np.asarray(part.column(1))[text], return_inverse=True)
+                inside = [np.bincount(place, np.asarray(part.column(2 + i))[text] > 0, len(found)).astype(np.int64) for i in range(categories)]
+                columns = [found // FOLDS, found % FOLDS, np.bincount(place, minlength=len(found)), *inside]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    sums, wanted = [], F.lit(False)
+    for left_out in (-1, *range(FOLDS)):
+        for name in names[2:]:
+            sums.append(F.sum(F.when(F.col("fold") != left_out, F.col(name)).otherwise(0)).alias(f"{name}_{left_out}"))
+        for name in names[3:]:
+            inside = F.col(f"{name}_{left_out}")
+            wanted |= (inside > 1) & (2 * inside > F.col(f"n_{left_out}"))
+    counts = passages.mapInArrow(count, ", ".join(f"{name} bigint" for name in names)).groupBy("slot").agg(*sums)
+    return counts.where(wanted).select("slot").toArrow()["slot"].to_numpy()
+
+
+def _learn(texts: list[np.ndarray], fold: np.ndarray, labels: list[np.ndarray], most: int, least_gain: float) -> list[Link]:
     """``texts``: the slots of each passage, every passage followed by -1."""
-    fold = np.array([int(t.sum() + len(t)) % FOLDS for t in texts], int)  # copies of a text share a fold
     line = np.concatenate([np.zeros(0, np.int32), *texts])
     ends = line < 0
-    # A slot that occurs once tells nothing.
-    known = ~ends & (np.bincount(line[~ends], minlength=SLOTS).astype(np.int32) > 1)[line]
     owner = np.repeat(np.arange(len(texts), dtype=np.int32), [int((t < 0).sum()) for t in texts])
-    passages = Passages(line[known], np.cumsum(ends, dtype=np.int32)[known], owner)
-    del line, ends, known
+    passages = Passages(line[~ends], np.cumsum(ends, dtype=np.int32)[~ends], owner)
     fold = fold[passages.owner]
     earlier, links = np.zeros((len(fold), 0), np.float32), []
     for y in labels:

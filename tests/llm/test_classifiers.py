@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
 from memberflow.llm import quality, toxicity
 from memberflow.session import kept
@@ -55,6 +57,22 @@ def test_long_texts_are_as_toxic_as_their_worst_passage(spark):
     assert likely[1] < 0.3 <= likely[2], likely
 
 
+def test_only_telling_word_beginnings_are_gathered(spark, monkeypatch):
+    sample = spark.createDataFrame(made_up(300), SCHEMA).selectExpr("text", "1 - quality AS junk", "toxic")
+    gathered, learn = [], toxicity._learn
+
+    def counted(texts, *rest):
+        gathered.append(sum(len(t[t >= 0]) for t in texts))
+        return learn(texts, *rest)
+
+    monkeypatch.setattr(toxicity, "_learn", counted)
+    links = toxicity.fit_chain(sample, ["junk", "toxic"])
+    monkeypatch.setattr(toxicity, "_telling", lambda *_: np.arange(toxicity.SLOTS))
+    for link, whole in zip(links, toxicity.fit_chain(sample, ["junk", "toxic"]), strict=True):
+        assert len(link.slots) and np.array_equal(link.slots, whole.slots) and np.allclose(link.weights, whole.weights)
+    assert gathered[0] < 0.5 * gathered[1], gathered
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, odd_docs, no_docs, tmp_path):
     rows = spark.createDataFrame(made_up(400), SCHEMA)
     folder = str(tmp_path)
