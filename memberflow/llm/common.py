@@ -30,10 +30,11 @@ def parts(batch: pa.RecordBatch, column: str, limit: int = PART_BYTES) -> Iterat
 
 
 def add_columns(docs: DataFrame, text: str, fields: list[T.StructField],
-                prepare: Callable[[], Callable[[pa.Array], list]]) -> DataFrame:
+                prepare: Callable[[], Callable[[pa.Array], list]], limit: int = PART_BYTES) -> DataFrame:
     """``docs`` with ``fields`` computed from its ``text`` column, row by row and without a shuffle.
 
-    ``prepare`` runs once per task and returns the function from a text array to one array per field.
+    ``prepare`` runs once per task and returns the function from a text array to one array per field.  The
+    array has up to ``limit`` bytes, or one longer text.
     A column of ``docs`` that has the name of a new field is replaced.
     """
     names = {f.name.lower() for f in fields}
@@ -44,7 +45,7 @@ def add_columns(docs: DataFrame, text: str, fields: list[T.StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            for part in parts(batch, text):
+            for part in parts(batch, text, limit):
                 values = compute(part.column(part.schema.get_field_index(text)))
                 arrays = [part.column(part.schema.get_field_index(f.name)) for f in others]
                 arrays += [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(values, types)]

@@ -3,6 +3,7 @@
 Each capture is three records: the request, the response (or a revisit of an equal payload) and metadata.
 Request and metadata name the response in ``WARC-Concurrent-To``; reading joins the three by that name and
 gives one nested row per capture.  Spark's text sink writes the archives, so lost tasks leave no half file.
+Payloads are deflated while rows are shuffled, because they make up most of the disk that both ways need.
 """
 
 from __future__ import annotations
@@ -10,11 +11,15 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from memberflow.llm.common import add_columns
 
 END = "\r\n\r\n"  # ends a record, and divides headers from what follows
 DIGITS, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -29,6 +34,21 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*groups), DIGITS, BASE32)
 
 
+def _deflate(payload: bytes | pa.Buffer) -> bytes:
+    return zlib.compress(payload, 1)
+
+
+def _recoded(rows: DataFrame, column: str, change: Callable[[pa.Buffer], bytes]) -> DataFrame:
+    """``rows`` with ``change`` applied to the bytes of ``column``, which becomes binary; nulls stay.
+
+    Few bytes are taken at a time, as inflating can make a thousand times as many of them.
+    """
+    def compute(values: pa.Array) -> list:
+        return [pa.array([change(v.as_buffer()) if v.is_valid else None for v in values], pa.binary())]
+
+    return add_columns(rows, column, [T.StructField(column, T.BinaryType())], lambda: compute, limit=1 << 18)
+
+
 def _record(kind: Column | str, name: Column, headers: list[Column], media: str, block: Column) -> Column:
     kind = F.lit(kind) if isinstance(kind, str) else kind
     lines = [F.concat(F.lit("WARC/1.1\r\nWARC-Type: "), kind), F.concat(F.lit("WARC-Record-ID: "), name), *headers,
@@ -54,7 +74,8 @@ def write_captures(pages: DataFrame, path: str, date: str = "2013-03-31T00:00:00
     name = lambda kind, page, uri, digest: F.concat(
         F.lit("<urn:uuid:"), F.regexp_replace(F.md5(F.concat_ws("\x01", F.lit(kind), page, F.coalesce(uri, F.lit("-")), digest)),
                                               "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
-    rows = rows.join(first, ["digest", "size"], "left")
+    rows = _recoded(_recoded(rows, "html", _deflate).join(first, ["digest", "size"], "left"), "html", zlib.decompress)
+    rows = rows.withColumn("html", F.col("html").cast("string"))
     again = F.col("original").isNotNull() & ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
     response = name("response", F.coalesce("page", F.lit("-")), F.col("uri"), F.col("digest"))
     header = lambda label, value: F.concat(F.lit(f"{label}: "), value)
@@ -119,6 +140,8 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
             for content in batch.column(0):
                 rows, size = [], 0
                 for row in parse_archive(gzip.decompress(content.as_py())):
+                    if "payload" in row:
+                        row["payload"] = _deflate(row["payload"])
                     rows.append(row)
                     size += len(row.get("payload") or b"")
                     if size > 1 << 23:
@@ -136,7 +159,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
         of("payload", "response").alias("r_payload"), of("record_id", "metadata").alias("m_id"),
         F.max(F.when(F.col("kind") == "metadata", F.col("fields")["page_id"])).alias("m_page"),
         F.max(F.when(F.col("kind") == "metadata", F.col("fields")["refers_to"])).alias("m_refers"))
-    return flat.select(
+    return _recoded(flat, "r_payload", zlib.decompress).select(
         "capture_id",
         F.when(F.col("q_id").isNotNull(), F.struct(F.col("q_id").alias("record_id"), F.col("q_uri").alias("uri"))).alias("request"),
         F.when(F.col("r_kind").isNotNull(), F.struct(

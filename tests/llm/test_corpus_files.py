@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import os
+import random
+from pathlib import Path
 
 import numpy as np
 import sentencepiece
@@ -57,6 +59,20 @@ def test_captures_survive_the_archive(spark, tmp_path):
     assert warc.read_captures(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_captures_are_shuffled_in_little_space(spark, tmp_path):
+    # Made-up payloads of random digits: deflating takes half of their size off, what Spark does by itself takes nothing.
+    draw = random.Random(2)
+    pages = [(i, "u", f"{draw.getrandbits(80_000):020000x}") for i in range(100)]
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled = lambda: {f: f.stat().st_size for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+    before = shuffled()
+    warc.write_captures(spark.createDataFrame(pages, "page_id bigint, url string, html string"), str(tmp_path / "all"))
+    rows = warc.read_captures(spark, str(tmp_path / "all")).collect()
+    assert {r.metadata.page_id: r.response.payload.decode() for r in rows} == {page: html for page, _, html in pages}
+    written = sum(size for f, size in shuffled().items() if f not in before)
+    assert 1_000_000 < written < 3_000_000, written
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = [[float(x) for x in np.float32(v)] for v in draw.normal(0, 0.2, (600, 12))]
